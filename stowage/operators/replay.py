@@ -38,7 +38,7 @@ from stowage import schema as S
 from stowage.functions.checks import argument_reason
 from stowage.operators.integrity import distinct_calls
 from stowage.operators.scan import DEFAULT_BUCKET_WIDTH, asof_join, order_bucket, prefix_sum
-from stowage.session import checkpoint_root
+from stowage.session import checkpoint_root, materialize
 from stowage.sources.tables import Inventory
 
 INIT_VERSION = -2   # order of the snapshot's entity rows
@@ -118,11 +118,11 @@ def _resolve_pairs(photo_ev: DataFrame, disk_ev: DataFrame, bucket_width: int) -
     """
     pair_calls = photo_ev.where("op = 'pair'").select("seq", F.col("key").alias("p_key")) \
         .join(disk_ev.where("op = 'pair'").select("seq", F.col("key").alias("d_key")), "seq")
-    status = pair_calls.select("seq", F.lit(None).cast("boolean").alias("ok")).checkpoint()
+    status = pair_calls.select("seq", F.lit(None).cast("boolean").alias("ok")).transform(materialize)
     p_keys = pair_calls.select(F.col("p_key").alias("key")).distinct()
     d_keys = pair_calls.select(F.col("d_key").alias("key")).distinct()
-    p_ev = photo_ev.join(p_keys, "key", "left_semi").select("key", "seq", "op").checkpoint()
-    d_ev = disk_ev.join(d_keys, "key", "left_semi").select("key", "seq", "op").checkpoint()
+    p_ev = photo_ev.join(p_keys, "key", "left_semi").select("key", "seq", "op").transform(materialize)
+    d_ev = disk_ev.join(d_keys, "key", "left_semi").select("key", "seq", "op").transform(materialize)
 
     def side(ev: DataFrame, st: DataFrame) -> DataFrame:
         e = ev.join(st, "seq", "left")
@@ -149,7 +149,7 @@ def _resolve_pairs(photo_ev: DataFrame, disk_ev: DataFrame, bucket_width: int) -
                    .select("seq", F.when(F.col("pp") | F.col("dp"), F.lit(False))
                            .when(F.col("pa") & F.col("da"), F.lit(True)).alias("new_ok")))
         status = (status.join(decided, "seq", "left")
-                  .select("seq", F.coalesce("ok", "new_ok").alias("ok")).checkpoint())
+                  .select("seq", F.coalesce("ok", "new_ok").alias("ok")).transform(materialize))
 
 
 def _entity_outcomes(events: DataFrame, pair_ok: DataFrame, bucket_width: int) -> tuple[DataFrame, DataFrame]:
@@ -159,20 +159,21 @@ def _entity_outcomes(events: DataFrame, pair_ok: DataFrame, bucket_width: int) -
     where the timeline holds the snapshot rows and every call that changed
     the key's state.
     """
-    attrs = [c for c in events.columns if c not in ("key", "seq", "op")]
+    keys = ["ent", "key"] if "ent" in events.columns else ["key"]
+    attrs = [c for c in events.columns if c not in ("key", "seq", "op", "ent")]
     ev = events.join(pair_ok, "seq", "left")
     effective = ev.where((F.col("op") != "pair") | F.col("pair_ok"))
-    setters = effective.select("key", "seq", (F.col("op") != "del").alias("present"))
+    setters = effective.select(*keys, "seq", (F.col("op") != "del").alias("present"))
     probes = effective.where(F.col("seq") > INIT_VERSION)
-    looked = asof_join(probes, setters, ["key"], ["present"], "prior_", bucket_width=bucket_width)
+    looked = asof_join(probes, setters, keys, ["present"], "prior_", bucket_width=bucket_width)
     prior = F.coalesce(F.col("prior_present"), F.lit(False))
     status = (F.when(F.col("op") == "pair", F.lit(S.OK))
               .when(F.col("op") == "add", F.when(prior, F.lit(S.ALREADY_EXISTS)).otherwise(F.lit(S.OK)))
               .otherwise(F.when(prior, F.lit(S.OK)).otherwise(F.lit(S.NOT_EXISTS))))
     judged = looked.withColumn("status", status)
     changes = judged.where(F.col("status") == S.OK).select(
-        "key", "seq", (F.col("op") != "del").alias("present"), *attrs)
-    init = events.where(F.col("seq") == INIT_VERSION).select("key", "seq", F.lit(True).alias("present"), *attrs)
+        *keys, "seq", (F.col("op") != "del").alias("present"), *attrs)
+    init = events.where(F.col("seq") == INIT_VERSION).select(*keys, "seq", F.lit(True).alias("present"), *attrs)
     return judged.where(F.col("op") != "pair").select("seq", "status"), init.unionByName(changes)
 
 
@@ -268,6 +269,22 @@ def _fold_tight_disk(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=[f.name for f in _FOLD_OUT.fields])
 
 
+def _link_probes(calls: DataFrame, pairs: DataFrame, ent: str, deletes: dict[str, DataFrame],
+                 end_seq: int) -> DataFrame:
+    """All questions about one link table's pairs, answered in one pass.
+
+    tag 'call': the link calls themselves; one tag per kind of successful
+    delete (the pairs the deleted entity could be in, probed at the delete);
+    'final': every pair, probed after the last call.
+    """
+    probes = calls.withColumn("tag", F.lit("call"))
+    for tag, (deleted, col) in deletes.items():
+        probes = probes.unionByName(deleted.join(pairs, col).withColumn("tag", F.lit(tag)),
+                                    allowMissingColumns=True)
+    final = pairs.withColumn("seq", F.lit(end_seq).cast("bigint")).withColumn("tag", F.lit("final"))
+    return probes.unionByName(final, allowMissingColumns=True)
+
+
 def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> ReplayResult:
     """Apply every call of ``log`` once, in ascending seq, to the clean inventory ``inv``.
 
@@ -278,168 +295,157 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
     """
     spark = log.sparkSession
     checkpoint_root(spark)
-    calls = prepare_calls(log).checkpoint()
+    calls = prepare_calls(log).transform(materialize)
     valid = calls.where(F.col("reason").isNull())
     end_seq = calls.agg(F.coalesce(F.max("seq"), F.lit(0)) + 1).first()[0]
 
-    # -- entities
+    # -- entities: one as-of pass over all three key spaces
     photo_ev = _entity_events(valid, inv.photo, S.PHOTO)
     disk_ev = _entity_events(valid, inv.disk, S.DISK)
     ram_ev = _entity_events(valid, inv.ram, S.RAM)
     pair_ok = _resolve_pairs(photo_ev, disk_ev, bucket_width)
-    p_status, p_tl = _entity_outcomes(photo_ev, pair_ok, bucket_width)
-    d_status, d_tl = _entity_outcomes(disk_ev, pair_ok, bucket_width)
-    r_status, r_tl = _entity_outcomes(ram_ev, pair_ok.limit(0), bucket_width)
-    p_tl, d_tl, r_tl = p_tl.checkpoint(), d_tl.checkpoint(), r_tl.checkpoint()
+    all_ev = (photo_ev.withColumn("ent", F.lit(S.PHOTO))
+              .unionByName(disk_ev.withColumn("ent", F.lit(S.DISK)), allowMissingColumns=True)
+              .unionByName(ram_ev.withColumn("ent", F.lit(S.RAM)), allowMissingColumns=True))
+    ent_status, ent_tl = _entity_outcomes(all_ev, pair_ok, bucket_width)
+    ent_tl = ent_tl.transform(materialize)
+    ent_status = ent_status.transform(materialize)
+    p_tl, d_tl, r_tl = (ent_tl.where(F.col("ent") == e).drop("ent") for e in (S.PHOTO, S.DISK, S.RAM))
+
+    def ok_deletes(call: str, id_col: str, out_col: str) -> DataFrame:
+        return (ent_status.where(F.col("status") == S.OK).join(valid.select("seq", "call", id_col), "seq")
+                .where(F.col("call") == call).select("seq", F.col(id_col).alias(out_col)))
+
+    del_photos = ok_deletes(S.DELETE_PHOTO, "p_id", "photo_id")
+    del_disks = ok_deletes(S.DELETE_DISK, "d_id", "disk_id")
+    del_rams = ok_deletes(S.DELETE_RAM, "r_id", "ram_id")
 
     # -- attachments
-    link_calls = valid.where(F.col("call").isin(S.ADD_RAM_TO_DISK, S.REMOVE_RAM_FROM_DISK))
-    att = link_calls.select("seq", "call", F.col("r_id").alias("ram_id"), F.col("d_id").alias("disk_id"))
+    att_calls = (valid.where(F.col("call").isin(S.ADD_RAM_TO_DISK, S.REMOVE_RAM_FROM_DISK))
+                 .select("seq", "call", F.col("r_id").alias("ram_id"), F.col("d_id").alias("disk_id")))
+    init_att = inv.ram_on_disk.select("ram_id", "disk_id")
+    att_pairs = att_calls.select("ram_id", "disk_id").unionByName(init_att).distinct()
+    att = _link_probes(att_calls, att_pairs, "ram_id",
+                       {"disk_deleted": (del_disks, "disk_id"), "ram_deleted": (del_rams, "ram_id")}, end_seq)
     att = _state_at(att, r_tl, "ram_id", "e_", [], bucket_width=bucket_width)
-    att = _state_at(att, d_tl, "disk_id", "d_", [], bucket_width=bucket_width).checkpoint()
+    att = _state_at(att, d_tl, "disk_id", "d_", [], bucket_width=bucket_width).transform(materialize)
     att_setters = (
-        att.where((F.col("call") == S.REMOVE_RAM_FROM_DISK) | (F.col("e_present") & F.col("d_present")))
+        att.where((F.col("tag") == "call")
+                  & ((F.col("call") == S.REMOVE_RAM_FROM_DISK) | (F.col("e_present") & F.col("d_present"))))
         .select("ram_id", "disk_id", "seq", (F.col("call") == S.ADD_RAM_TO_DISK).alias("linked"))
-        .unionByName(inv.ram_on_disk.select("ram_id", "disk_id", F.lit(INIT_LINK).cast("bigint").alias("seq"),
-                                            F.lit(True).alias("linked")))
-    ).checkpoint()
-    att = _pair_state(att, att_setters, "ram_id", "seq", bucket_width)
-    att_status = att.select("seq", F.when(F.col("call") == S.ADD_RAM_TO_DISK,
-                                          F.when(~(F.col("e_present") & F.col("d_present")), S.NOT_EXISTS)
-                                          .when(F.col("linked"), S.ALREADY_EXISTS).otherwise(S.OK))
-                            .otherwise(F.when(F.col("linked"), S.OK).otherwise(S.NOT_EXISTS)).alias("status"))
-    att_pairs = att_setters.select("ram_id", "disk_id").distinct()
-
-    def attached_at(probes: DataFrame, at: str) -> DataFrame:
-        pr = _state_at(probes, r_tl, "ram_id", "e_", [], at=at, bucket_width=bucket_width)
-        pr = _state_at(pr, d_tl, "disk_id", "d_", [], at=at, bucket_width=bucket_width)
-        return _pair_state(pr, att_setters, "ram_id", at, bucket_width)
+        .unionByName(init_att.select("ram_id", "disk_id", F.lit(INIT_LINK).cast("bigint").alias("seq"),
+                                     F.lit(True).alias("linked")))
+    )
+    att = _pair_state(att, att_setters, "ram_id", "seq", bucket_width).transform(materialize)
+    att_status = att.where(F.col("tag") == "call").select(
+        "seq", F.when(F.col("call") == S.ADD_RAM_TO_DISK,
+                      F.when(~(F.col("e_present") & F.col("d_present")), S.NOT_EXISTS)
+                      .when(F.col("linked"), S.ALREADY_EXISTS).otherwise(S.OK))
+        .otherwise(F.when(F.col("linked"), S.OK).otherwise(S.NOT_EXISTS)).alias("status"))
+    att_counts = (att.where(F.col("tag").isin("disk_deleted", "ram_deleted") & F.col("linked"))
+                  .groupBy("seq").agg(F.count(F.lit(1)).alias("n_attachments")))
 
     # -- placements
-    pl = (valid.where(F.col("call").isin(S.ADD_PHOTO_TO_DISK, S.REMOVE_PHOTO_FROM_DISK))
-          .select("seq", "call", F.col("p_id").alias("photo_id"), F.col("d_id").alias("disk_id")))
+    pl_calls = (valid.where(F.col("call").isin(S.ADD_PHOTO_TO_DISK, S.REMOVE_PHOTO_FROM_DISK))
+                .select("seq", "call", F.col("p_id").alias("photo_id"), F.col("d_id").alias("disk_id")))
+    init_pl = inv.photo_on_disk.select("photo_id", "disk_id")
+    place_pairs = pl_calls.select("photo_id", "disk_id").unionByName(init_pl).distinct()
+    pl = _link_probes(pl_calls, place_pairs, "photo_id",
+                      {"photo_deleted": (del_photos, "photo_id"), "disk_deleted": (del_disks, "disk_id")},
+                      end_seq)
     pl = _state_at(pl, p_tl, "photo_id", "e_", ["disk_size_needed"], bucket_width=bucket_width)
-    pl = _state_at(pl, d_tl, "disk_id", "d_", ["free_space"], bucket_width=bucket_width)
-    pl = pl.withColumn("size", F.col("e_disk_size_needed").cast("bigint")).checkpoint()
+    pl = _state_at(pl, d_tl, "disk_id", "d_", [], bucket_width=bucket_width)
+    pl = pl.withColumn("size", F.col("e_disk_size_needed").cast("bigint")).transform(materialize)
     # Demand on each disk version: every placement whose photo and disk exist.
     versions = d_tl.where("present").select(F.col("key").alias("disk_id"), F.col("seq").alias("d_epoch"),
                                             F.col("free_space").cast("bigint").alias("f0"))
-    demand = (pl.where((F.col("call") == S.ADD_PHOTO_TO_DISK) & F.col("e_present") & F.col("d_present"))
+    is_call = F.col("tag") == "call"
+    demand = (pl.where(is_call & (F.col("call") == S.ADD_PHOTO_TO_DISK) & F.col("e_present") & F.col("d_present"))
               .groupBy("disk_id", "d_epoch").agg(F.sum("size").alias("demand")))
     versions = (versions.join(demand, ["disk_id", "d_epoch"], "left")
                 .withColumn("tight", F.coalesce(F.col("demand"), F.lit(0)) > F.col("f0"))
-                .select("disk_id", "d_epoch", "f0", "tight")).checkpoint()
-    pl = pl.join(versions.select("disk_id", "d_epoch", "tight"), ["disk_id", "d_epoch"], "left") \
-        .withColumn("tight", F.coalesce("tight", F.lit(False))).checkpoint()
-    fast_pl = pl.where(~F.col("tight"))
+                .select("disk_id", "d_epoch", "f0", "tight")).transform(materialize)
+    pl = (pl.join(versions.select("disk_id", "d_epoch", "tight"), ["disk_id", "d_epoch"], "left")
+          .withColumn("tight", F.coalesce("tight", F.lit(False))))
     place_setters = (
-        fast_pl.where((F.col("call") == S.REMOVE_PHOTO_FROM_DISK) | (F.col("e_present") & F.col("d_present")))
+        pl.where(is_call & ~F.col("tight")
+                 & ((F.col("call") == S.REMOVE_PHOTO_FROM_DISK) | (F.col("e_present") & F.col("d_present"))))
         .select("photo_id", "disk_id", "seq", (F.col("call") == S.ADD_PHOTO_TO_DISK).alias("linked"))
-        .unionByName(inv.photo_on_disk.select("photo_id", "disk_id",
-                                              F.lit(INIT_LINK).cast("bigint").alias("seq"),
-                                              F.lit(True).alias("linked")))
-    ).checkpoint()
-    place_pairs = (pl.select("photo_id", "disk_id").unionByName(inv.photo_on_disk.select("photo_id", "disk_id"))
-                   .distinct().checkpoint())
-
-    def placed_at(probes: DataFrame, at: str) -> DataFrame:
-        """Probes (photo_id, disk_id, at) with photo/disk state, version class and ``linked``."""
-        pr = _state_at(probes, p_tl, "photo_id", "e_", ["disk_size_needed"], at=at, bucket_width=bucket_width)
-        pr = _state_at(pr, d_tl, "disk_id", "d_", [], at=at, bucket_width=bucket_width)
-        pr = pr.join(versions.select("disk_id", "d_epoch", "tight"), ["disk_id", "d_epoch"], "left") \
-            .withColumn("tight", F.coalesce("tight", F.lit(False)))
-        return _pair_state(pr, place_setters, "photo_id", at, bucket_width)
-
-    fast_pl = _pair_state(fast_pl, place_setters, "photo_id", "seq", bucket_width)
-    fast_status = (F.when(F.col("call") == S.ADD_PHOTO_TO_DISK,
-                          F.when(~(F.col("e_present") & F.col("d_present")), S.NOT_EXISTS)
-                          .when(F.col("linked"), S.ALREADY_EXISTS).otherwise(S.OK))
-                   .otherwise(F.when(F.col("linked"), S.OK).otherwise(S.NOT_EXISTS)))
-    fast_pl = fast_pl.withColumn("status", fast_status)
+        .unionByName(init_pl.select("photo_id", "disk_id", F.lit(INIT_LINK).cast("bigint").alias("seq"),
+                                    F.lit(True).alias("linked")))
+    )
+    pl = _pair_state(pl, place_setters, "photo_id", "seq", bucket_width).transform(materialize)
+
+    # Fast disk versions: status from pair state, free space as a running total.
+    fast_calls = pl.where(is_call & ~F.col("tight"))
+    fast_calls = fast_calls.withColumn("status", (
+        F.when(F.col("call") == S.ADD_PHOTO_TO_DISK,
+               F.when(~(F.col("e_present") & F.col("d_present")), S.NOT_EXISTS)
+               .when(F.col("linked"), S.ALREADY_EXISTS).otherwise(S.OK))
+        .otherwise(F.when(F.col("linked"), S.OK).otherwise(S.NOT_EXISTS))))
     delta = (F.when(F.col("status") != S.OK, F.lit(0))
              .when(F.col("call") == S.ADD_PHOTO_TO_DISK, -F.col("size")).otherwise(F.col("size")))
-    fast_deltas = fast_pl.where(F.col("d_present")).select("disk_id", "d_epoch", "seq", delta.alias("delta"))
-
-    # Successful photo deletes, probed against every pair the photo could be in.
-    del_photos = (p_status.join(valid.select("seq", "call", "p_id"), "seq")
-                  .where((F.col("call") == S.DELETE_PHOTO) & (F.col("status") == S.OK))
-                  .select("seq", F.col("p_id").alias("photo_id")))
-    refunds = placed_at(del_photos.join(place_pairs, "photo_id"), "seq").checkpoint()
-    fast_refunds = refunds.where(~F.col("tight") & F.col("linked")).select(
-        "disk_id", "d_epoch", "seq", F.col("e_disk_size_needed").cast("bigint").alias("delta"), "photo_id")
-    all_deltas = fast_deltas.unionByName(fast_refunds.drop("photo_id"))
+    fast_deltas = fast_calls.where(F.col("d_present")).select("disk_id", "d_epoch", "seq", delta.alias("delta"))
+    fast_refunds = pl.where((F.col("tag") == "photo_deleted") & ~F.col("tight") & F.col("linked")).select(
+        "disk_id", "d_epoch", "seq", F.col("size").alias("delta"))
+    all_deltas = fast_deltas.unionByName(fast_refunds)
     running = prefix_sum(all_deltas, "delta", "acc", ["seq"], order_bucket(F.col("seq"), bucket_width),
                          ["disk_id", "d_epoch"])
     running = running.join(versions.select("disk_id", "d_epoch", "f0"), ["disk_id", "d_epoch"])
     fast_free = running.select("seq", "disk_id", (F.col("f0") + F.col("acc")).alias("free_after"))
-    fast_out = (fast_pl.join(fast_free, ["seq", "disk_id"], "left")
+    fast_out = (fast_calls.join(fast_free, ["seq", "disk_id"], "left")
                 .select("seq", "status", F.when(F.col("d_present"), F.col("free_after")).alias("free_space_after")))
 
     # Tight disk versions: fold in seq order, one group per disk version.
-    del_disks = (d_status.join(valid.select("seq", "call", "d_id"), "seq")
-                 .where((F.col("call") == S.DELETE_DISK) & (F.col("status") == S.OK))
-                 .select("seq", F.col("d_id").alias("disk_id")))
-    del_disks = _state_at(del_disks, d_tl, "disk_id", "d_", [], bucket_width=bucket_width).checkpoint()
     tight = versions.where("tight")
-    init_rows = (inv.photo_on_disk.join(inv.photo.select("photo_id", "disk_size_needed"), "photo_id")
+    init_rows = (init_pl.join(inv.photo.select("photo_id", "disk_size_needed"), "photo_id")
                  .select("disk_id", F.lit(INIT_VERSION).cast("bigint").alias("d_epoch"),
                          F.lit(INIT_LINK).cast("bigint").alias("seq"), F.lit("init").alias("ev"), "photo_id",
                          F.col("disk_size_needed").cast("bigint").alias("size"), F.lit(True).alias("p_present")))
-    tight_calls = pl.where(F.col("tight") & F.col("d_present")).select(
+    in_tight = F.col("tight") & F.col("d_present")
+    tight_calls = pl.where(is_call & in_tight).select(
         "disk_id", "d_epoch", "seq",
         F.when(F.col("call") == S.ADD_PHOTO_TO_DISK, "place").otherwise("remove").alias("ev"),
         "photo_id", "size", F.col("e_present").alias("p_present"))
-    tight_refunds = refunds.where(F.col("tight") & F.col("d_present")).select(
-        "disk_id", "d_epoch", "seq", F.lit("refund").alias("ev"), "photo_id",
-        F.col("e_disk_size_needed").cast("bigint").alias("size"), F.lit(True).alias("p_present"))
-    tight_ends = del_disks.where("d_present").select(
+    tight_refunds = pl.where((F.col("tag") == "photo_deleted") & in_tight).select(
+        "disk_id", "d_epoch", "seq", F.lit("refund").alias("ev"), "photo_id", "size",
+        F.lit(True).alias("p_present"))
+    tight_ends = pl.where((F.col("tag") == "disk_deleted") & in_tight).select(
+        "disk_id", "d_epoch", "seq").distinct().select(
         "disk_id", "d_epoch", "seq", F.lit("end").alias("ev"), F.lit(None).cast("bigint").alias("photo_id"),
         F.lit(None).cast("bigint").alias("size"), F.lit(True).alias("p_present"))
     fold_in = (init_rows.unionByName(tight_calls).unionByName(tight_refunds).unionByName(tight_ends)
                .join(tight.select("disk_id", "d_epoch", "f0"), ["disk_id", "d_epoch"]))
-    folded = fold_in.groupBy("disk_id", "d_epoch").applyInPandas(_fold_tight_disk, _FOLD_OUT).checkpoint()
+    folded = fold_in.groupBy("disk_id", "d_epoch").applyInPandas(_fold_tight_disk, _FOLD_OUT) \
+        .transform(materialize)
     tight_out = folded.where(F.col("ev").isin("place", "remove")).select(
         "seq", "status", F.col("free_after").alias("free_space_after"))
-    absent_pl = pl.where(~F.col("d_present")).select(
-        "seq", F.lit(S.NOT_EXISTS).alias("status"), F.lit(None).cast("bigint").alias("free_space_after"))
-    tight_present = pl.where(F.col("tight") & F.col("d_present")).select("seq")
-    pl_out = (fast_out.join(tight_present, "seq", "left_anti").join(absent_pl.select("seq"), "seq", "left_anti")
-              .unionByName(tight_out).unionByName(absent_pl))
+    pl_out = fast_out.unionByName(tight_out)
 
     # -- counts removed by successful deletes
-    n_copies = (refunds.where(~F.col("tight") & F.col("linked")).groupBy("seq").agg(F.count(F.lit(1)).alias("n"))
-                .unionByName(folded.where("ev = 'refund'").groupBy("seq").agg(F.sum("n").alias("n")))
-                .groupBy("seq").agg(F.sum("n").cast("bigint").alias("n_copies")))
-    disk_placements = (placed_at(del_disks.select("seq", "disk_id").join(place_pairs, "disk_id"), "seq")
-                       .where(~F.col("tight") & F.col("linked")).groupBy("seq")
-                       .agg(F.count(F.lit(1)).alias("n"))
+    n_copies = (pl.where((F.col("tag") == "photo_deleted") & ~F.col("tight") & F.col("linked")).select("seq")
+                .unionByName(folded.where("ev = 'refund' AND n > 0").select("seq"))
+                .groupBy("seq").agg(F.count(F.lit(1)).alias("n_copies")))
+    disk_placements = (pl.where((F.col("tag") == "disk_deleted") & ~F.col("tight") & F.col("linked"))
+                       .groupBy("seq").agg(F.count(F.lit(1)).alias("n"))
                        .unionByName(folded.where("ev = 'end'").select("seq", F.col("n")))
-                       .groupBy("seq").agg(F.sum("n").cast("bigint").alias("n_placements")))
-    disk_attachments = (attached_at(del_disks.select("seq", "disk_id").join(att_pairs, "disk_id"), "seq")
-                        .where("linked").groupBy("seq").agg(F.count(F.lit(1)).cast("bigint").alias("n_att_d")))
-    del_rams = (r_status.join(valid.select("seq", "call", "r_id"), "seq")
-                .where((F.col("call") == S.DELETE_RAM) & (F.col("status") == S.OK))
-                .select("seq", F.col("r_id").alias("ram_id")))
-    ram_attachments = (attached_at(del_rams.join(att_pairs, "ram_id"), "seq")
-                       .where("linked").groupBy("seq").agg(F.count(F.lit(1)).cast("bigint").alias("n_att_r")))
+                       .groupBy("seq").agg(F.sum("n").alias("n_placements")))
 
     # -- outcomes
     pair_status = pair_ok.select("seq", F.when(F.col("pair_ok"), S.OK).otherwise(S.ALREADY_EXISTS).alias("status"))
-    statuses = (p_status.unionByName(d_status).unionByName(r_status).unionByName(pair_status)
+    statuses = (ent_status.unionByName(pair_status).unionByName(att_status)
                 .withColumn("free_space_after", F.lit(None).cast("bigint"))
-                .unionByName(att_status.withColumn("free_space_after", F.lit(None).cast("bigint")))
                 .unionByName(pl_out))
     outcomes = (
         calls.select("seq", "call", "requested_at", "reason")
         .join(statuses, "seq", "left")
-        .join(n_copies, "seq", "left").join(disk_placements, "seq", "left")
-        .join(disk_attachments, "seq", "left").join(ram_attachments, "seq", "left")
+        .join(n_copies, "seq", "left").join(disk_placements, "seq", "left").join(att_counts, "seq", "left")
         .select(
             "seq", "call", "requested_at",
             F.when(F.col("reason").isNotNull(), S.BAD_PARAMS).otherwise(F.col("status")).alias("status"),
             F.coalesce("n_copies", F.lit(0)).cast("bigint").alias("n_copies"),
             F.coalesce("n_placements", F.lit(0)).cast("bigint").alias("n_placements"),
-            F.coalesce(F.col("n_att_d"), F.col("n_att_r"), F.lit(0)).cast("bigint").alias("n_attachments"),
+            F.coalesce("n_attachments", F.lit(0)).cast("bigint").alias("n_attachments"),
             "free_space_after",
         )
     )
@@ -447,20 +453,18 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
     # -- final tables
     def final_entities(tl: DataFrame, entity: str) -> DataFrame:
         spec = _ENTITY[entity]
-        last = tl.groupBy("key").agg(F.max_by(F.struct(*[c for c in tl.columns if c != "key"]), "seq").alias("l"))
-        cols = [F.col("key").alias(spec["table_key"])] + [F.col(f"l.{a}").alias(a) for a in spec["attrs"]]
+        attrs = list(spec["attrs"])
+        last = tl.groupBy("key").agg(F.max_by(F.struct("present", *attrs), "seq").alias("l"))
+        cols = [F.col("key").alias(spec["table_key"])] + [F.col(f"l.{a}").alias(a) for a in attrs]
         return last.where("l.present").select(*cols)
 
-    end_probe = F.lit(end_seq).cast("bigint")
-    final_placed = (placed_at(place_pairs.withColumn("at", end_probe), "at")
-                    .where(~F.col("tight") & F.col("linked")).select("photo_id", "disk_id")
+    final_placed = (pl.where((F.col("tag") == "final") & ~F.col("tight") & F.col("linked"))
+                    .select("photo_id", "disk_id")
                     .unionByName(folded.where("ev = 'final_place'").select("photo_id", "disk_id")))
-    final_attached = (attached_at(att_pairs.withColumn("at", end_probe), "at")
-                      .where("linked").select("ram_id", "disk_id"))
-    disk_final = final_entities(d_tl, S.DISK)
+    final_attached = att.where((F.col("tag") == "final") & F.col("linked")).select("ram_id", "disk_id")
     alive = d_tl.groupBy("key").agg(F.max_by(F.struct("seq", "present"), "seq").alias("l")) \
         .where("l.present").select(F.col("key").alias("disk_id"), F.col("l.seq").alias("d_epoch"))
-    fast_totals = (all_deltas.groupBy("disk_id", "d_epoch").agg(F.sum("delta").alias("acc")))
+    fast_totals = all_deltas.groupBy("disk_id", "d_epoch").agg(F.sum("delta").alias("acc"))
     free_final = (alive.join(versions, ["disk_id", "d_epoch"])
                   .join(fast_totals, ["disk_id", "d_epoch"], "left")
                   .join(folded.where("ev = 'final_free'").select("disk_id", "d_epoch",
@@ -468,7 +472,7 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
                         ["disk_id", "d_epoch"], "left")
                   .select("disk_id", F.when(F.col("tight"), F.col("fold_free"))
                           .otherwise(F.col("f0") + F.coalesce("acc", F.lit(0))).alias("free_space")))
-    disk_final = (disk_final.drop("free_space").join(free_final, "disk_id")
+    disk_final = (final_entities(d_tl, S.DISK).drop("free_space").join(free_final, "disk_id")
                   .select("disk_id", "manufacturing_company", "speed", "free_space", "cost_per_byte"))
     final = Inventory(
         photo=final_entities(p_tl, S.PHOTO),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,3 +51,15 @@ def local_session(app: str = "stowage", cores: int = 8, shuffle_partitions: int
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    This cuts the plan's lineage like ``checkpoint()`` but computes the input
+    only once, and the stored copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "stages", f"{label}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
