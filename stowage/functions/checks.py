@@ -107,3 +107,8 @@ def argument_reason(call_col: str = "call") -> Column:
 def call_disk_id() -> Column:
     """The disk a call names: its disk_id argument, else its disk argument's id."""
     return F.coalesce(F.col("disk_id"), F.col("disk.disk_id"))
+
+
+def utc_day(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -279,3 +279,120 @@ def disk_state_after_replay(spark, src):
             .select("disk_id", F.col("free_space").cast("bigint"),
                     F.coalesce("n_photos", F.lit(0)).cast("bigint").alias("n_photos"),
                     F.coalesce("n_rams", F.lit(0)).cast("bigint").alias("n_rams")))
+
+
+# ---------------------------------------------------------------------------
+# loading, saving and the store
+
+def load_inventory_snapshot(spark, src):
+    from stowage.operators.snapshot import snapshot_counts, split_snapshot
+
+    split = split_snapshot(_inv(spark, src))
+    out = new_run_dir(spark, "load_inventory_snapshot")
+    paths = write_inventory(split.clean, os.path.join(out, "clean"))
+    split.quarantine.write.mode("errorifexists").partitionBy("table_name").parquet(os.path.join(out, "quarantine"))
+    clean = Inventory(**{n: spark.read.parquet(p) for n, p in paths.items()})
+    return snapshot_counts(split.counts, clean)
+
+
+def save_inventory_version(spark, src):
+    from stowage.sources.catalog import current_version, save_version, version_counts
+
+    root = os.path.join(new_run_dir(spark, "save_inventory_version"), "versions")
+    save_version(spark, _inv(spark, src), root)
+    return version_counts(spark, current_version(spark, root))
+
+
+def _store(spark, label):
+    out = new_run_dir(spark, label)
+    database = os.path.basename(out).replace("-", "_")
+    return database, os.path.join(out, "store")
+
+
+def clear_inventory_tables(spark, src):
+    from stowage.sources.catalog import clear_tables, import_tables
+
+    database, location = _store(spark, "clear_inventory_tables")
+    import_tables(spark, src, database, location)
+    return clear_tables(spark, database)
+
+
+def drop_inventory_tables(spark, src):
+    from stowage.sources.catalog import drop_tables, import_tables
+
+    database, location = _store(spark, "drop_inventory_tables")
+    import_tables(spark, src, database, location)
+    return drop_tables(spark, database)
+
+
+def jdbc_roundtrip(spark, src):
+    import uuid
+
+    from stowage.operators.snapshot import split_snapshot
+    from stowage.sources.jdbc import roundtrip
+
+    clean = split_snapshot(_inv(spark, src)).clean
+    # An in-memory Derby database lives inside this JVM: reachable by this job only.
+    url = f"jdbc:derby:memory:inventory_{uuid.uuid4().hex[:8]};create=true"
+    return roundtrip(spark, clean, url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+
+
+# Disks at or above a speed with how many photos they hold: a parameterised
+# statement over the registered inventory tables.
+EXAMPLE_SQL = """
+SELECT d.disk_id, d.speed, COUNT(l.photo_id) AS n_links
+FROM disk d LEFT JOIN photo_on_disk l ON l.disk_id = d.disk_id
+WHERE d.speed >= :min_speed
+GROUP BY d.disk_id, d.speed
+"""
+
+
+def run_sql(spark, src, text: str = EXAMPLE_SQL, params: dict | None = None):
+    from stowage.plans.sql import register_inventory, run_sql as run
+
+    register_inventory(_inv(spark, src))
+    df, _ = run(spark, text, params if params is not None else {"min_speed": 5400})
+    return df
+
+
+def ingest_change_requests(spark, src):
+    from stowage.functions.checks import utc_day
+    from stowage.streaming.jobs import _run, distinct_calls_stream, read_log_stream
+
+    read_change_log(spark, src)  # fails on a schema mismatch before any work starts
+    out = new_run_dir(spark, "ingest_change_requests")
+    table = os.path.join(out, "change_log")
+    stream = distinct_calls_stream(read_log_stream(spark, src)).withColumn("day", utc_day(F.col("requested_at")))
+    _run(stream.writeStream.format("parquet").partitionBy("day").option("path", table),
+         os.path.join(out, "checkpoint"))
+    return spark.read.parquet(table).select("seq", "requested_at", "call", "day")
+
+
+NIGHTLY_REPORTS = (
+    "avg_photo_size", "total_ram", "cost_by_description", "photos_fitting_disk",
+    "photos_fitting_disk_and_ram", "company_exclusive", "disk_has_at_least", "disks_with_most_data",
+    "conflicting_disks", "most_available_disks", "close_photos",
+)
+
+
+def nightly_inventory_report(spark, src):
+    from stowage.operators.snapshot import split_snapshot
+
+    out = new_run_dir(spark, "nightly_inventory_report")
+    split = split_snapshot(_inv(spark, src))
+    paths = write_inventory(split.clean, os.path.join(out, "clean"))
+    split.quarantine.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
+    clean = Inventory(**{n: spark.read.parquet(p) for n, p in paths.items()})
+    operators = {
+        "avg_photo_size": A.avg_photo_size, "total_ram": A.total_ram, "cost_by_description": A.cost_by_description,
+        "photos_fitting_disk": fitting.photos_fitting_disk,
+        "photos_fitting_disk_and_ram": fitting.photos_fitting_disk_and_ram,
+        "company_exclusive": A.company_exclusive, "disk_has_at_least": A.disk_has_at_least,
+        "disks_with_most_data": A.disks_with_most_data, "conflicting_disks": A.conflicting_disks,
+        "most_available_disks": fitting.most_available_disks, "close_photos": closeness.close_photos,
+    }
+    rows = []
+    for report in NIGHTLY_REPORTS:
+        written = _write(operators[report](clean), os.path.join(out, "reports", report))
+        rows.append((report, written.count()))
+    return spark.createDataFrame(rows, "report string, n_rows bigint")
