@@ -36,7 +36,9 @@ def prefix_sum(
 
     ``bucket`` must be non-decreasing along ``order`` within a key (for example
     ``order_bucket`` of the first order column).  ``inclusive=False`` sums only
-    the rows strictly before each row.
+    the rows strictly before each row.  The rows are shuffled once, on
+    (keys, bucket); bucket totals come from a map-side combined aggregate and
+    become offsets in a small window over the buckets of each key.
     """
     keys = list(keys)
     part = keys + ["_bkt"]
@@ -47,9 +49,10 @@ def prefix_sum(
     end = 0 if inclusive else -1
     within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     return (
-        df.join(offsets, part)
-        .withColumn(out, F.col("_boff") + F.coalesce(F.sum(value).over(within), F.lit(0)))
-        .drop("_bkt", "_boff")
+        df.withColumn("_run", F.coalesce(F.sum(value).over(within), F.lit(0)))
+        .join(offsets, part)
+        .withColumn(out, F.col("_boff") + F.col("_run"))
+        .drop("_bkt", "_boff", "_run")
     )
 
 
@@ -126,27 +129,34 @@ def asof_join(
     ``strict`` takes setters strictly earlier than the probe; otherwise a setter
     at the probe's own position counts.  Probes with no earlier setter get nulls.
     Setters must have distinct orders per key.  Probes and setters are merged in
-    one frame bucketed by order, so a hot key is spread over its buckets.
+    one frame bucketed by order, so a hot key is spread over its buckets: the
+    rows are shuffled once, on (keys, bucket).  What a bucket inherits from
+    earlier buckets comes from small aggregates (each bucket's last setter and
+    the buckets that hold probes), ordered in one window per key.
     """
     keys = list(keys)
+    part = keys + ["_bkt"]
     out_names = [prefix + v for v in values]
     val = F.struct(*[F.col(v).alias(o) for v, o in zip(values, out_names)])
-    s = setters.select(*keys, (F.col(setter_order).cast("bigint") * 2 + (1 if strict else 0)).alias("_ord"),
-                       val.alias("_val"))
+    s = (setters.select(*keys, (F.col(setter_order).cast("bigint") * 2 + (1 if strict else 0)).alias("_ord"),
+                        val.alias("_val"))
+         .withColumn("_bkt", order_bucket(F.col("_ord"), bucket_width)))
     val_type = s.schema["_val"].dataType
-    p = probes.withColumn("_ord", F.col(probe_order).cast("bigint") * 2 + (0 if strict else 1))
-    u = (p.withColumn("_val", F.lit(None).cast(val_type)).withColumn("_probe", F.lit(True))
-         .unionByName(s.withColumn("_probe", F.lit(False)), allowMissingColumns=True)
+    p = (probes.withColumn("_ord", F.col(probe_order).cast("bigint") * 2 + (0 if strict else 1))
          .withColumn("_bkt", order_bucket(F.col("_ord"), bucket_width)))
-    last_in_bucket = (u.where(~F.col("_probe")).groupBy(*keys, "_bkt")
-                      .agg(F.max_by("_val", "_ord").alias("_blast")))
-    across = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (u.select(*keys, "_bkt").distinct()
-             .join(last_in_bucket, keys + ["_bkt"], "left")
-             .select(*keys, "_bkt", F.last("_blast", ignorenulls=True).over(across).alias("_carry")))
-    within = Window.partitionBy(*keys, "_bkt").orderBy("_ord").rowsBetween(Window.unboundedPreceding, 0)
-    local = u.withColumn("_local", F.last("_val", ignorenulls=True).over(within)).where(F.col("_probe"))
+    # Carry: for each bucket holding probes, the last setter of the buckets before it.
+    summaries = s.groupBy(*part).agg(F.max_by("_val", "_ord").alias("_blast"), F.lit(1).alias("_kind"))
+    probe_buckets = p.select(*part).distinct().select(*part, F.lit(None).cast(val_type).alias("_blast"),
+                                                      F.lit(0).alias("_kind"))
+    upto = Window.partitionBy(*keys).orderBy("_bkt", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    carry = (probe_buckets.unionByName(summaries)
+             .withColumn("_carry", F.last("_blast", ignorenulls=True).over(upto))
+             .where("_kind = 0").select(*part, "_carry"))
+    within = Window.partitionBy(*part).orderBy("_ord").rowsBetween(Window.unboundedPreceding, 0)
+    local = (p.withColumn("_val", F.lit(None).cast(val_type)).withColumn("_probe", F.lit(True))
+             .unionByName(s.withColumn("_probe", F.lit(False)), allowMissingColumns=True)
+             .withColumn("_local", F.last("_val", ignorenulls=True).over(within))
+             .where(F.col("_probe")))
     best = F.coalesce(F.col("_local"), F.col("_carry"))
-    out = local.join(carry, keys + ["_bkt"], "left")
-    out = out.select(*[F.col(c) for c in probes.columns], *[best[o].alias(o) for o in out_names])
-    return out
+    out = local.join(carry, part, "left")
+    return out.select(*[F.col(c) for c in probes.columns], *[best[o].alias(o) for o in out_names])
