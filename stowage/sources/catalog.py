@@ -48,7 +48,7 @@ def clear_tables(spark: SparkSession, database: str) -> DataFrame:
 
 def drop_tables(spark: SparkSession, database: str) -> DataFrame:
     """Drop the five tables and the views in their database; (table_name, existed)."""
-    existed = {n: spark.catalog.tableExists(n, database) for n in S.INVENTORY_TABLES}
+    existed = {n: spark.catalog.tableExists(f"{database}.{n}") for n in S.INVENTORY_TABLES}
     if spark.catalog.databaseExists(database):
         for t in spark.catalog.listTables(database):
             if t.tableType == "VIEW" and not t.isTemporary:
