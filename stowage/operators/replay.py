@@ -298,12 +298,20 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
     calls = prepare_calls(log).transform(materialize)
     valid = calls.where(F.col("reason").isNull())
     end_seq = calls.agg(F.coalesce(F.max("seq"), F.lit(0)) + 1).first()[0]
+    # The call kinds present (at most eleven values) decide which stages can change anything.
+    kinds = {r[0] for r in valid.select("call").distinct().collect()}
+    touches_attachments = bool(kinds & {S.ADD_RAM_TO_DISK, S.REMOVE_RAM_FROM_DISK, S.DELETE_RAM, S.DELETE_DISK})
+    touches_placements = bool(kinds & {S.ADD_PHOTO_TO_DISK, S.REMOVE_PHOTO_FROM_DISK, S.DELETE_PHOTO,
+                                       S.DELETE_DISK})
 
     # -- entities: one as-of pass over all three key spaces
     photo_ev = _entity_events(valid, inv.photo, S.PHOTO)
     disk_ev = _entity_events(valid, inv.disk, S.DISK)
     ram_ev = _entity_events(valid, inv.ram, S.RAM)
-    pair_ok = _resolve_pairs(photo_ev, disk_ev, bucket_width)
+    if S.ADD_DISK_AND_PHOTO in kinds:
+        pair_ok = _resolve_pairs(photo_ev, disk_ev, bucket_width)
+    else:
+        pair_ok = spark.createDataFrame([], "seq bigint, pair_ok boolean")
     all_ev = (photo_ev.withColumn("ent", F.lit(S.PHOTO))
               .unionByName(disk_ev.withColumn("ent", F.lit(S.DISK)), allowMissingColumns=True)
               .unionByName(ram_ev.withColumn("ent", F.lit(S.RAM)), allowMissingColumns=True))
@@ -320,116 +328,144 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
     del_disks = ok_deletes(S.DELETE_DISK, "d_id", "disk_id")
     del_rams = ok_deletes(S.DELETE_RAM, "r_id", "ram_id")
 
-    # -- attachments
-    att_calls = (valid.where(F.col("call").isin(S.ADD_RAM_TO_DISK, S.REMOVE_RAM_FROM_DISK))
-                 .select("seq", "call", F.col("r_id").alias("ram_id"), F.col("d_id").alias("disk_id")))
     init_att = inv.ram_on_disk.select("ram_id", "disk_id")
-    att_pairs = att_calls.select("ram_id", "disk_id").unionByName(init_att).distinct()
-    att = _link_probes(att_calls, att_pairs, "ram_id",
-                       {"disk_deleted": (del_disks, "disk_id"), "ram_deleted": (del_rams, "ram_id")}, end_seq)
-    att = _state_at(att, r_tl, "ram_id", "e_", [], bucket_width=bucket_width)
-    att = _state_at(att, d_tl, "disk_id", "d_", [], bucket_width=bucket_width).transform(materialize)
-    att_setters = (
-        att.where((F.col("tag") == "call")
-                  & ((F.col("call") == S.REMOVE_RAM_FROM_DISK) | (F.col("e_present") & F.col("d_present"))))
-        .select("ram_id", "disk_id", "seq", (F.col("call") == S.ADD_RAM_TO_DISK).alias("linked"))
-        .unionByName(init_att.select("ram_id", "disk_id", F.lit(INIT_LINK).cast("bigint").alias("seq"),
-                                     F.lit(True).alias("linked")))
-    )
-    att = _pair_state(att, att_setters, "ram_id", "seq", bucket_width).transform(materialize)
-    att_status = att.where(F.col("tag") == "call").select(
-        "seq", F.when(F.col("call") == S.ADD_RAM_TO_DISK,
-                      F.when(~(F.col("e_present") & F.col("d_present")), S.NOT_EXISTS)
-                      .when(F.col("linked"), S.ALREADY_EXISTS).otherwise(S.OK))
-        .otherwise(F.when(F.col("linked"), S.OK).otherwise(S.NOT_EXISTS)).alias("status"))
-    att_counts = (att.where(F.col("tag").isin("disk_deleted", "ram_deleted") & F.col("linked"))
-                  .groupBy("seq").agg(F.count(F.lit(1)).alias("n_attachments")))
-
-    # -- placements
-    pl_calls = (valid.where(F.col("call").isin(S.ADD_PHOTO_TO_DISK, S.REMOVE_PHOTO_FROM_DISK))
-                .select("seq", "call", F.col("p_id").alias("photo_id"), F.col("d_id").alias("disk_id")))
     init_pl = inv.photo_on_disk.select("photo_id", "disk_id")
-    place_pairs = pl_calls.select("photo_id", "disk_id").unionByName(init_pl).distinct()
-    pl = _link_probes(pl_calls, place_pairs, "photo_id",
-                      {"photo_deleted": (del_photos, "photo_id"), "disk_deleted": (del_disks, "disk_id")},
-                      end_seq)
-    pl = _state_at(pl, p_tl, "photo_id", "e_", ["disk_size_needed"], bucket_width=bucket_width)
-    pl = _state_at(pl, d_tl, "disk_id", "d_", [], bucket_width=bucket_width)
-    pl = pl.withColumn("size", F.col("e_disk_size_needed").cast("bigint")).transform(materialize)
-    # Demand on each disk version: every placement whose photo and disk exist.
-    versions = d_tl.where("present").select(F.col("key").alias("disk_id"), F.col("seq").alias("d_epoch"),
-                                            F.col("free_space").cast("bigint").alias("f0"))
-    is_call = F.col("tag") == "call"
-    demand = (pl.where(is_call & (F.col("call") == S.ADD_PHOTO_TO_DISK) & F.col("e_present") & F.col("d_present"))
-              .groupBy("disk_id", "d_epoch").agg(F.sum("size").alias("demand")))
-    versions = (versions.join(demand, ["disk_id", "d_epoch"], "left")
-                .withColumn("tight", F.coalesce(F.col("demand"), F.lit(0)) > F.col("f0"))
-                .select("disk_id", "d_epoch", "f0", "tight")).transform(materialize)
-    pl = (pl.join(versions.select("disk_id", "d_epoch", "tight"), ["disk_id", "d_epoch"], "left")
-          .withColumn("tight", F.coalesce("tight", F.lit(False))))
-    place_setters = (
-        pl.where(is_call & ~F.col("tight")
-                 & ((F.col("call") == S.REMOVE_PHOTO_FROM_DISK) | (F.col("e_present") & F.col("d_present"))))
-        .select("photo_id", "disk_id", "seq", (F.col("call") == S.ADD_PHOTO_TO_DISK).alias("linked"))
-        .unionByName(init_pl.select("photo_id", "disk_id", F.lit(INIT_LINK).cast("bigint").alias("seq"),
-                                    F.lit(True).alias("linked")))
-    )
-    pl = _pair_state(pl, place_setters, "photo_id", "seq", bucket_width).transform(materialize)
-
-    # Fast disk versions: status from pair state, free space as a running total.
-    fast_calls = pl.where(is_call & ~F.col("tight"))
-    fast_calls = fast_calls.withColumn("status", (
-        F.when(F.col("call") == S.ADD_PHOTO_TO_DISK,
-               F.when(~(F.col("e_present") & F.col("d_present")), S.NOT_EXISTS)
-               .when(F.col("linked"), S.ALREADY_EXISTS).otherwise(S.OK))
-        .otherwise(F.when(F.col("linked"), S.OK).otherwise(S.NOT_EXISTS))))
-    delta = (F.when(F.col("status") != S.OK, F.lit(0))
-             .when(F.col("call") == S.ADD_PHOTO_TO_DISK, -F.col("size")).otherwise(F.col("size")))
-    fast_deltas = fast_calls.where(F.col("d_present")).select("disk_id", "d_epoch", "seq", delta.alias("delta"))
-    fast_refunds = pl.where((F.col("tag") == "photo_deleted") & ~F.col("tight") & F.col("linked")).select(
-        "disk_id", "d_epoch", "seq", F.col("size").alias("delta"))
-    all_deltas = fast_deltas.unionByName(fast_refunds)
-    running = prefix_sum(all_deltas, "delta", "acc", ["seq"], order_bucket(F.col("seq"), bucket_width),
-                         ["disk_id", "d_epoch"])
-    running = running.join(versions.select("disk_id", "d_epoch", "f0"), ["disk_id", "d_epoch"])
-    fast_free = running.select("seq", "disk_id", (F.col("f0") + F.col("acc")).alias("free_after"))
-    fast_out = (fast_calls.join(fast_free, ["seq", "disk_id"], "left")
-                .select("seq", "status", F.when(F.col("d_present"), F.col("free_after")).alias("free_space_after")))
-
-    # Tight disk versions: fold in seq order, one group per disk version.
-    tight = versions.where("tight")
-    init_rows = (init_pl.join(inv.photo.select("photo_id", "disk_size_needed"), "photo_id")
-                 .select("disk_id", F.lit(INIT_VERSION).cast("bigint").alias("d_epoch"),
-                         F.lit(INIT_LINK).cast("bigint").alias("seq"), F.lit("init").alias("ev"), "photo_id",
-                         F.col("disk_size_needed").cast("bigint").alias("size"), F.lit(True).alias("p_present")))
-    in_tight = F.col("tight") & F.col("d_present")
-    tight_calls = pl.where(is_call & in_tight).select(
-        "disk_id", "d_epoch", "seq",
-        F.when(F.col("call") == S.ADD_PHOTO_TO_DISK, "place").otherwise("remove").alias("ev"),
-        "photo_id", "size", F.col("e_present").alias("p_present"))
-    tight_refunds = pl.where((F.col("tag") == "photo_deleted") & in_tight).select(
-        "disk_id", "d_epoch", "seq", F.lit("refund").alias("ev"), "photo_id", "size",
-        F.lit(True).alias("p_present"))
-    tight_ends = pl.where((F.col("tag") == "disk_deleted") & in_tight).select(
-        "disk_id", "d_epoch", "seq").distinct().select(
-        "disk_id", "d_epoch", "seq", F.lit("end").alias("ev"), F.lit(None).cast("bigint").alias("photo_id"),
-        F.lit(None).cast("bigint").alias("size"), F.lit(True).alias("p_present"))
-    fold_in = (init_rows.unionByName(tight_calls).unionByName(tight_refunds).unionByName(tight_ends)
-               .join(tight.select("disk_id", "d_epoch", "f0"), ["disk_id", "d_epoch"]))
-    folded = fold_in.groupBy("disk_id", "d_epoch").applyInPandas(_fold_tight_disk, _FOLD_OUT) \
-        .transform(materialize)
-    tight_out = folded.where(F.col("ev").isin("place", "remove")).select(
-        "seq", "status", F.col("free_after").alias("free_space_after"))
-    pl_out = fast_out.unionByName(tight_out)
-
-    # -- counts removed by successful deletes
-    n_copies = (pl.where((F.col("tag") == "photo_deleted") & ~F.col("tight") & F.col("linked")).select("seq")
-                .unionByName(folded.where("ev = 'refund' AND n > 0").select("seq"))
-                .groupBy("seq").agg(F.count(F.lit(1)).alias("n_copies")))
-    disk_placements = (pl.where((F.col("tag") == "disk_deleted") & ~F.col("tight") & F.col("linked"))
-                       .groupBy("seq").agg(F.count(F.lit(1)).alias("n"))
-                       .unionByName(folded.where("ev = 'end'").select("seq", F.col("n")))
-                       .groupBy("seq").agg(F.sum("n").alias("n_placements")))
+    if touches_attachments:
+        # -- attachments
+        att_calls = (valid.where(F.col("call").isin(S.ADD_RAM_TO_DISK, S.REMOVE_RAM_FROM_DISK))
+                     .select("seq", "call", F.col("r_id").alias("ram_id"), F.col("d_id").alias("disk_id")))
+        att_pairs = att_calls.select("ram_id", "disk_id").unionByName(init_att).distinct()
+        att = _link_probes(att_calls, att_pairs, "ram_id",
+                           {"disk_deleted": (del_disks, "disk_id"), "ram_deleted": (del_rams, "ram_id")}, end_seq)
+        att = _state_at(att, r_tl, "ram_id", "e_", [], bucket_width=bucket_width)
+        att = _state_at(att, d_tl, "disk_id", "d_", [], bucket_width=bucket_width).transform(materialize)
+        att_setters = (
+            att.where((F.col("tag") == "call")
+                      & ((F.col("call") == S.REMOVE_RAM_FROM_DISK) | (F.col("e_present") & F.col("d_present"))))
+            .select("ram_id", "disk_id", "seq", (F.col("call") == S.ADD_RAM_TO_DISK).alias("linked"))
+            .unionByName(init_att.select("ram_id", "disk_id", F.lit(INIT_LINK).cast("bigint").alias("seq"),
+                                         F.lit(True).alias("linked")))
+        )
+        att = _pair_state(att, att_setters, "ram_id", "seq", bucket_width).transform(materialize)
+        att_status = att.where(F.col("tag") == "call").select(
+            "seq", F.when(F.col("call") == S.ADD_RAM_TO_DISK,
+                          F.when(~(F.col("e_present") & F.col("d_present")), S.NOT_EXISTS)
+                          .when(F.col("linked"), S.ALREADY_EXISTS).otherwise(S.OK))
+            .otherwise(F.when(F.col("linked"), S.OK).otherwise(S.NOT_EXISTS)).alias("status"))
+        att_counts = (att.where(F.col("tag").isin("disk_deleted", "ram_deleted") & F.col("linked"))
+                      .groupBy("seq").agg(F.count(F.lit(1)).alias("n_attachments")))
+
+        final_attached = att.where((F.col("tag") == "final") & F.col("linked")).select("ram_id", "disk_id")
+    else:
+        att_status = spark.createDataFrame([], "seq bigint, status string")
+        att_counts = spark.createDataFrame([], "seq bigint, n_attachments bigint")
+        final_attached = init_att
+
+    if touches_placements:
+        # -- placements
+        pl_calls = (valid.where(F.col("call").isin(S.ADD_PHOTO_TO_DISK, S.REMOVE_PHOTO_FROM_DISK))
+                    .select("seq", "call", F.col("p_id").alias("photo_id"), F.col("d_id").alias("disk_id")))
+        place_pairs = pl_calls.select("photo_id", "disk_id").unionByName(init_pl).distinct()
+        pl = _link_probes(pl_calls, place_pairs, "photo_id",
+                          {"photo_deleted": (del_photos, "photo_id"), "disk_deleted": (del_disks, "disk_id")},
+                          end_seq)
+        pl = _state_at(pl, p_tl, "photo_id", "e_", ["disk_size_needed"], bucket_width=bucket_width)
+        pl = _state_at(pl, d_tl, "disk_id", "d_", [], bucket_width=bucket_width)
+        pl = pl.withColumn("size", F.col("e_disk_size_needed").cast("bigint")).transform(materialize)
+        # Demand on each disk version: every placement whose photo and disk exist.
+        versions = d_tl.where("present").select(F.col("key").alias("disk_id"), F.col("seq").alias("d_epoch"),
+                                                F.col("free_space").cast("bigint").alias("f0"))
+        is_call = F.col("tag") == "call"
+        demand = (pl.where(is_call & (F.col("call") == S.ADD_PHOTO_TO_DISK) & F.col("e_present") & F.col("d_present"))
+                  .groupBy("disk_id", "d_epoch").agg(F.sum("size").alias("demand")))
+        versions = (versions.join(demand, ["disk_id", "d_epoch"], "left")
+                    .withColumn("tight", F.coalesce(F.col("demand"), F.lit(0)) > F.col("f0"))
+                    .select("disk_id", "d_epoch", "f0", "tight")).transform(materialize)
+        pl = (pl.join(versions.select("disk_id", "d_epoch", "tight"), ["disk_id", "d_epoch"], "left")
+              .withColumn("tight", F.coalesce("tight", F.lit(False))))
+        place_setters = (
+            pl.where(is_call & ~F.col("tight")
+                     & ((F.col("call") == S.REMOVE_PHOTO_FROM_DISK) | (F.col("e_present") & F.col("d_present"))))
+            .select("photo_id", "disk_id", "seq", (F.col("call") == S.ADD_PHOTO_TO_DISK).alias("linked"))
+            .unionByName(init_pl.select("photo_id", "disk_id", F.lit(INIT_LINK).cast("bigint").alias("seq"),
+                                        F.lit(True).alias("linked")))
+        )
+        pl = _pair_state(pl, place_setters, "photo_id", "seq", bucket_width).transform(materialize)
+
+        # Fast disk versions: status from pair state, free space as a running total.
+        fast_calls = pl.where(is_call & ~F.col("tight"))
+        fast_calls = fast_calls.withColumn("status", (
+            F.when(F.col("call") == S.ADD_PHOTO_TO_DISK,
+                   F.when(~(F.col("e_present") & F.col("d_present")), S.NOT_EXISTS)
+                   .when(F.col("linked"), S.ALREADY_EXISTS).otherwise(S.OK))
+            .otherwise(F.when(F.col("linked"), S.OK).otherwise(S.NOT_EXISTS))))
+        delta = (F.when(F.col("status") != S.OK, F.lit(0))
+                 .when(F.col("call") == S.ADD_PHOTO_TO_DISK, -F.col("size")).otherwise(F.col("size")))
+        fast_deltas = fast_calls.where(F.col("d_present")).select("disk_id", "d_epoch", "seq", delta.alias("delta"))
+        fast_refunds = pl.where((F.col("tag") == "photo_deleted") & ~F.col("tight") & F.col("linked")).select(
+            "disk_id", "d_epoch", "seq", F.col("size").alias("delta"))
+        all_deltas = fast_deltas.unionByName(fast_refunds)
+        running = prefix_sum(all_deltas, "delta", "acc", ["seq"], order_bucket(F.col("seq"), bucket_width),
+                             ["disk_id", "d_epoch"])
+        running = running.join(versions.select("disk_id", "d_epoch", "f0"), ["disk_id", "d_epoch"])
+        fast_free = running.select("seq", "disk_id", (F.col("f0") + F.col("acc")).alias("free_after"))
+        fast_out = (fast_calls.join(fast_free, ["seq", "disk_id"], "left")
+                    .select("seq", "status", F.when(F.col("d_present"), F.col("free_after")).alias("free_space_after")))
+
+        # Tight disk versions: fold in seq order, one group per disk version.
+        tight = versions.where("tight")
+        init_rows = (init_pl.join(inv.photo.select("photo_id", "disk_size_needed"), "photo_id")
+                     .select("disk_id", F.lit(INIT_VERSION).cast("bigint").alias("d_epoch"),
+                             F.lit(INIT_LINK).cast("bigint").alias("seq"), F.lit("init").alias("ev"), "photo_id",
+                             F.col("disk_size_needed").cast("bigint").alias("size"), F.lit(True).alias("p_present")))
+        in_tight = F.col("tight") & F.col("d_present")
+        tight_calls = pl.where(is_call & in_tight).select(
+            "disk_id", "d_epoch", "seq",
+            F.when(F.col("call") == S.ADD_PHOTO_TO_DISK, "place").otherwise("remove").alias("ev"),
+            "photo_id", "size", F.col("e_present").alias("p_present"))
+        tight_refunds = pl.where((F.col("tag") == "photo_deleted") & in_tight).select(
+            "disk_id", "d_epoch", "seq", F.lit("refund").alias("ev"), "photo_id", "size",
+            F.lit(True).alias("p_present"))
+        tight_ends = pl.where((F.col("tag") == "disk_deleted") & in_tight).select(
+            "disk_id", "d_epoch", "seq").distinct().select(
+            "disk_id", "d_epoch", "seq", F.lit("end").alias("ev"), F.lit(None).cast("bigint").alias("photo_id"),
+            F.lit(None).cast("bigint").alias("size"), F.lit(True).alias("p_present"))
+        fold_in = (init_rows.unionByName(tight_calls).unionByName(tight_refunds).unionByName(tight_ends)
+                   .join(tight.select("disk_id", "d_epoch", "f0"), ["disk_id", "d_epoch"]))
+        folded = fold_in.groupBy("disk_id", "d_epoch").applyInPandas(_fold_tight_disk, _FOLD_OUT) \
+            .transform(materialize)
+        tight_out = folded.where(F.col("ev").isin("place", "remove")).select(
+            "seq", "status", F.col("free_after").alias("free_space_after"))
+        pl_out = fast_out.unionByName(tight_out)
+
+        # -- counts removed by successful deletes
+        n_copies = (pl.where((F.col("tag") == "photo_deleted") & ~F.col("tight") & F.col("linked")).select("seq")
+                    .unionByName(folded.where("ev = 'refund' AND n > 0").select("seq"))
+                    .groupBy("seq").agg(F.count(F.lit(1)).alias("n_copies")))
+        disk_placements = (pl.where((F.col("tag") == "disk_deleted") & ~F.col("tight") & F.col("linked"))
+                           .groupBy("seq").agg(F.count(F.lit(1)).alias("n"))
+                           .unionByName(folded.where("ev = 'end'").select("seq", F.col("n")))
+                           .groupBy("seq").agg(F.sum("n").alias("n_placements")))
+
+        final_placed = (pl.where((F.col("tag") == "final") & ~F.col("tight") & F.col("linked"))
+                        .select("photo_id", "disk_id")
+                        .unionByName(folded.where("ev = 'final_place'").select("photo_id", "disk_id")))
+        alive = d_tl.groupBy("key").agg(F.max_by(F.struct("seq", "present"), "seq").alias("l")) \
+            .where("l.present").select(F.col("key").alias("disk_id"), F.col("l.seq").alias("d_epoch"))
+        fast_totals = all_deltas.groupBy("disk_id", "d_epoch").agg(F.sum("delta").alias("acc"))
+        free_final = (alive.join(versions, ["disk_id", "d_epoch"])
+                      .join(fast_totals, ["disk_id", "d_epoch"], "left")
+                      .join(folded.where("ev = 'final_free'").select("disk_id", "d_epoch",
+                                                                     F.col("free_after").alias("fold_free")),
+                            ["disk_id", "d_epoch"], "left")
+                      .select("disk_id", F.when(F.col("tight"), F.col("fold_free"))
+                              .otherwise(F.col("f0") + F.coalesce("acc", F.lit(0))).alias("free_space")))
+    else:
+        pl_out = spark.createDataFrame([], "seq bigint, status string, free_space_after bigint")
+        n_copies = spark.createDataFrame([], "seq bigint, n_copies bigint")
+        disk_placements = spark.createDataFrame([], "seq bigint, n_placements bigint")
+        final_placed = init_pl
+        free_final = None
 
     # -- outcomes
     pair_status = pair_ok.select("seq", F.when(F.col("pair_ok"), S.OK).otherwise(S.ALREADY_EXISTS).alias("status"))
@@ -458,22 +494,10 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
         cols = [F.col("key").alias(spec["table_key"])] + [F.col(f"l.{a}").alias(a) for a in attrs]
         return last.where("l.present").select(*cols)
 
-    final_placed = (pl.where((F.col("tag") == "final") & ~F.col("tight") & F.col("linked"))
-                    .select("photo_id", "disk_id")
-                    .unionByName(folded.where("ev = 'final_place'").select("photo_id", "disk_id")))
-    final_attached = att.where((F.col("tag") == "final") & F.col("linked")).select("ram_id", "disk_id")
-    alive = d_tl.groupBy("key").agg(F.max_by(F.struct("seq", "present"), "seq").alias("l")) \
-        .where("l.present").select(F.col("key").alias("disk_id"), F.col("l.seq").alias("d_epoch"))
-    fast_totals = all_deltas.groupBy("disk_id", "d_epoch").agg(F.sum("delta").alias("acc"))
-    free_final = (alive.join(versions, ["disk_id", "d_epoch"])
-                  .join(fast_totals, ["disk_id", "d_epoch"], "left")
-                  .join(folded.where("ev = 'final_free'").select("disk_id", "d_epoch",
-                                                                 F.col("free_after").alias("fold_free")),
-                        ["disk_id", "d_epoch"], "left")
-                  .select("disk_id", F.when(F.col("tight"), F.col("fold_free"))
-                          .otherwise(F.col("f0") + F.coalesce("acc", F.lit(0))).alias("free_space")))
-    disk_final = (final_entities(d_tl, S.DISK).drop("free_space").join(free_final, "disk_id")
-                  .select("disk_id", "manufacturing_company", "speed", "free_space", "cost_per_byte"))
+    disk_final = final_entities(d_tl, S.DISK).withColumn("free_space", F.col("free_space").cast("bigint"))
+    if free_final is not None:
+        disk_final = disk_final.drop("free_space").join(free_final, "disk_id")
+    disk_final = disk_final.select("disk_id", "manufacturing_company", "speed", "free_space", "cost_per_byte")
     final = Inventory(
         photo=final_entities(p_tl, S.PHOTO),
         disk=disk_final,

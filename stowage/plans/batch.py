@@ -19,7 +19,7 @@ from stowage.operators import analytics as A
 from stowage.operators import closeness, fitting, integrity, lookups, requests
 from stowage.operators.clean import clean_attachments, clean_inventory, clean_placements
 from stowage.operators.replay import replay
-from stowage.session import new_run_dir
+from stowage.session import new_run_dir, stage_scope
 from stowage.sources.tables import Inventory, read_change_log, read_inventory, read_lookups, write_inventory
 
 
@@ -203,10 +203,11 @@ def _replay_job(spark: SparkSession, src: str, label: str, calls: tuple[str, ...
     log = read_change_log(spark, src)
     if calls is not None:
         log = log.where(F.col("call").isin(*calls))
-    result = replay(inv, log)
     out = new_run_dir(spark, label)
-    write_inventory(result.inventory, os.path.join(out, "tables"))
-    stored = _write(result.outcomes, os.path.join(out, "outcomes"))
+    with stage_scope(spark):
+        result = replay(inv, log)
+        write_inventory(result.inventory, os.path.join(out, "tables"))
+        stored = _write(result.outcomes, os.path.join(out, "outcomes"))
     return stored.select(*columns)
 
 
@@ -269,9 +270,10 @@ def change_outcome_summary(spark, src):
 
 def disk_state_after_replay(spark, src):
     inv = clean_inventory(_inv(spark, src))
-    result = replay(inv, read_change_log(spark, src))
     out = new_run_dir(spark, "disk_state_after_replay")
-    paths = write_inventory(result.inventory, os.path.join(out, "tables"))
+    with stage_scope(spark):
+        result = replay(inv, read_change_log(spark, src))
+        paths = write_inventory(result.inventory, os.path.join(out, "tables"))
     disk = spark.read.parquet(paths[S.DISK])
     placed = spark.read.parquet(paths[S.PHOTO_ON_DISK]).groupBy("disk_id").agg(F.count(F.lit(1)).alias("n_photos"))
     rams = spark.read.parquet(paths[S.RAM_ON_DISK]).groupBy("disk_id").agg(F.count(F.lit(1)).alias("n_rams"))

@@ -29,15 +29,16 @@ from stowage import schema as S
 from stowage.functions.checks import argument_reason, call_disk_id, utc_day
 from stowage.operators.lookups import lookup_any
 from stowage.session import checkpoint_root, new_run_dir
+from stowage.sources import fs
 
 # Calls arrive at most hours late; a week of watermark keeps every one of them.
 LATENESS = "7 days"
 
 
-def stream_path(src: str, name: str) -> str:
+def stream_path(spark: SparkSession, src: str, name: str) -> str:
     """Streaming source path for a table: its folder, or its single file as a one-file glob."""
     folder = os.path.join(src, name)
-    if os.path.isdir(folder):
+    if fs.exists(spark, folder):
         return folder
     # A character class makes the path a glob that matches exactly this file.
     return os.path.join(src, f"{name}.parque[t]")
@@ -48,7 +49,7 @@ def read_log_stream(spark: SparkSession, src: str, name: str = S.CHANGE_REQUESTS
     reader = spark.readStream.schema(S.SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(stream_path(src, name))
+    return reader.parquet(stream_path(spark, src, name))
 
 
 def distinct_calls_stream(stream: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def _batch_folder_writer(out: str, partition_by: list[str] | None = None):
 
 
 def _read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    if not os.path.isdir(out) or not any(n.startswith("batch_id=") for n in os.listdir(out)):
+    if not any(n.startswith("batch_id=") for n in fs.list_names(spark, out)):
         return spark.createDataFrame([], schema + ", batch_id bigint")
     return spark.read.parquet(out)
 

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from stowage import schema as S
 from stowage.operators.replay import replay
+from stowage.session import stage_scope
+from stowage.sources import fs
 from stowage.sources.tables import Inventory, write_inventory
 from stowage.streaming.jobs import _read_batches, _run, read_log_stream
 
@@ -35,29 +37,25 @@ class OutOfOrderCall(RuntimeError):
     """A call arrived after a call with a higher seq had been applied."""
 
 
-def _versions(state: str) -> list[int]:
-    if not os.path.isdir(state):
-        return []
+def _versions(spark: SparkSession, state: str) -> list[int]:
     found = []
-    for name in os.listdir(state):
-        if name.startswith("v=") and os.path.exists(os.path.join(state, name, _MARK)):
+    for name in fs.list_names(spark, state):
+        if name.startswith("v=") and fs.exists(spark, os.path.join(state, name, _MARK)):
             found.append(int(name[2:]))
     return sorted(found)
 
 
 def _load(spark: SparkSession, state: str, version: int) -> tuple[Inventory, int]:
     folder = os.path.join(state, f"v={version}")
-    with open(os.path.join(folder, _MARK)) as fh:
-        applied = json.load(fh)["max_seq"]
+    applied = json.loads(fs.read_text(spark, os.path.join(folder, _MARK)))["max_seq"]
     inv = Inventory(**{n: spark.read.parquet(os.path.join(folder, n)) for n in S.INVENTORY_TABLES})
     return inv, applied
 
 
-def _commit(inv: Inventory, state: str, version: int, max_seq: int) -> None:
+def _commit(spark: SparkSession, inv: Inventory, state: str, version: int, max_seq: int) -> None:
     folder = os.path.join(state, f"v={version}")
     write_inventory(inv, folder, mode="overwrite")
-    with open(os.path.join(folder, _MARK), "w") as fh:
-        json.dump({"max_seq": max_seq}, fh)
+    fs.publish_text(spark, os.path.join(folder, _MARK), json.dumps({"max_seq": max_seq}))
 
 
 def run_change_log(spark: SparkSession, src: str, work: str, start: Inventory,
@@ -66,14 +64,16 @@ def run_change_log(spark: SparkSession, src: str, work: str, start: Inventory,
     """Apply the streamed log to ``start`` (a clean inventory); returns (outcomes, current tables)."""
     state = os.path.join(work, "state")
     outcomes_dir = os.path.join(work, "outcomes")
-    if not _versions(state):
-        _commit(start, state, -1, -1)
+    if not _versions(spark, state):
+        _commit(spark, start, state, -1, -1)
     stream = read_log_stream(spark, src, files_per_trigger=files_per_trigger)
     if calls is not None:
         stream = stream.where(F.col("call").isin(*calls))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(state) if v < batch_id]
+        if batch_id in _versions(spark, state):
+            return  # applied before a restart; its version is already published
+        earlier = [v for v in _versions(spark, state) if v < batch_id]
         inv, applied = _load(spark, state, earlier[-1])
         batch = batch.persist()
         repeats = batch.where(F.col("seq") <= applied).select("seq").distinct()
@@ -84,20 +84,21 @@ def run_change_log(spark: SparkSession, src: str, work: str, start: Inventory,
         new = batch.where(F.col("seq") > applied)
         top = new.agg(F.max("seq")).first()[0]
         if top is None:
-            _commit(inv, state, batch_id, applied)
+            _commit(spark, inv, state, batch_id, applied)
             batch.unpersist()
             return
-        result = replay(inv, new)
-        result.outcomes.select("seq", "call", "requested_at", "status", "n_copies", "n_placements",
-                               "n_attachments", "free_space_after") \
-            .write.mode("overwrite").parquet(os.path.join(outcomes_dir, f"batch_id={batch_id}"))
-        _commit(result.inventory, state, batch_id, int(top))
+        with stage_scope(spark):
+            result = replay(inv, new)
+            result.outcomes.select("seq", "call", "requested_at", "status", "n_copies", "n_placements",
+                                   "n_attachments", "free_space_after") \
+                .write.mode("overwrite").parquet(os.path.join(outcomes_dir, f"batch_id={batch_id}"))
+            _commit(spark, result.inventory, state, batch_id, int(top))
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(work, "checkpoint"))
-    last = _versions(state)[-1]
+    last = _versions(spark, state)[-1]
     inv, _ = _load(spark, state, last)
-    committed = [v for v in _versions(state) if v >= 0]
+    committed = [v for v in _versions(spark, state) if v >= 0]
     outcomes = _read_batches(spark, outcomes_dir,
                              "seq bigint, call string, requested_at timestamp, status string, n_copies bigint, "
                              "n_placements bigint, n_attachments bigint, free_space_after bigint")
