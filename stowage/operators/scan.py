@@ -1,4 +1,4 @@
-"""Running totals and positions that stay parallel when one key is hot.
+"""Running totals and as-of lookups that stay parallel when one key is hot.
 
 A plain ``sum().over(Window.partitionBy(key).orderBy(o))`` puts every row of a
 key in one task; with a key that holds a third of all rows that task is the
@@ -56,63 +56,6 @@ def prefix_sum(
     )
 
 
-def last_before(
-    df: DataFrame,
-    values: Sequence[str],
-    out_prefix: str,
-    order: str,
-    keys: Sequence[str],
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
-    inclusive: bool = False,
-) -> DataFrame:
-    """As-of lookup: for each row, the last non-null ``values`` earlier in ``order`` per key.
-
-    Rows that carry a value (setters) and rows that ask (probes) share one frame;
-    a probe has nulls in ``values``.  The result adds ``<out_prefix><value>``
-    columns holding the latest setter's values strictly before the row (or up to
-    and including it with ``inclusive=True``).  ``order`` must be unique per key.
-    """
-    keys = list(keys)
-    marker = values[0]
-    df = df.withColumn("_bkt", order_bucket(F.col(order), bucket_width))
-    packed = F.struct(*[F.col(v) for v in values])
-    setters = (
-        df.where(F.col(marker).isNotNull())
-        .groupBy(*keys, "_bkt")
-        .agg(F.max_by(packed, F.col(order)).alias("_blast"))
-    )
-    end = 0 if inclusive else -1
-    within = Window.partitionBy(*keys, "_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
-    # A bucket with no setter still needs the carry from the buckets before it.
-    all_buckets = df.select(*keys, "_bkt").distinct()
-    carry_w = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    carry_all = (
-        all_buckets.join(setters, keys + ["_bkt"], "left")
-        .withColumn("_carry", F.last("_blast", ignorenulls=True).over(carry_w))
-        .select(*keys, "_bkt", "_carry")
-    )
-    local = df.withColumn("_local", F.last(F.when(F.col(marker).isNotNull(), packed), ignorenulls=True)
-                          .over(within))
-    joined = local.join(carry_all, keys + ["_bkt"], "left")
-    best = F.coalesce(F.col("_local"), F.col("_carry"))
-    out = joined
-    for v in values:
-        out = out.withColumn(out_prefix + v, best[v])
-    return out.drop("_bkt", "_local", "_carry")
-
-
-def positions(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    out: str,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
-) -> DataFrame:
-    """1-based position of each row within its key by an integral, unique ``order``."""
-    return prefix_sum(df.withColumn("_one", F.lit(1)), "_one", out, [order],
-                      order_bucket(F.col(order), bucket_width), keys).drop("_one")
-
-
 def asof_join(
     probes: DataFrame,
     setters: DataFrame,

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from stowage import schema as S
 from stowage.functions.checks import argument_reason, call_disk_id, utc_day
 from stowage.operators.lookups import lookup_any
-from stowage.session import checkpoint_root, new_run_dir
 from stowage.sources import fs
 
 # Calls arrive at most hours late; a week of watermark keeps every one of them.
@@ -145,10 +144,3 @@ def run_lookups(spark: SparkSession, src: str, work: str, photo: DataFrame, disk
     out = os.path.join(work, "answers")
     _run(answers.writeStream.format("parquet").option("path", out), os.path.join(work, "checkpoint"))
     return spark.read.parquet(out)
-
-
-def work_dir(spark: SparkSession, label: str, work: str | None) -> str:
-    if work is not None:
-        return work
-    checkpoint_root(spark)
-    return new_run_dir(spark, label)
