@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ from stowage.operators.scan import order_bucket, prefix_sum
 
 LANE_MEGABYTES = 12
 LEAST_PIECE = 256
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -33,9 +34,10 @@ _encoders: dict[str, "WordEncoder"] = {}
 class WordEncoder:
     """Token ids of texts, word by word.
 
-    For tokenizers that drop white space and never join characters across it,
-    a text's ids are those of its words in order.  Words repeat a lot, so their
-    ids are remembered.
+    For tokenizers that drop white space, ignore case and split punctuation from
+    letters, a text's ids are those of its words in order.  Words repeat a lot,
+    so their ids are remembered; once there are too many, only those met since
+    the last time are kept.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -44,17 +46,28 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> np.ndarray:
-        words = text.split()
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        # Special tokens are matched before the case is dropped.
+        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(set(words).difference(self.known))
-        for k in range(0, len(new), 50_000):
-            part = new[k:k + 50_000]
-            found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+            self.known, self.older = {}, self.known
+        new = set().union(*words).difference(self.known)
+        seen = [w for w in new if w in self.older]
+        self.known.update((w, self.older[w]) for w in seen)
+        new.difference_update(seen)
+        ended = [w for w in new if w[-1] in b".," and w[-2:-1].isalpha()]
+        self._learn(new.difference(ended).union(w[:-1] for w in ended).union((b".", b",")).difference(self.known))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<u4") for w in words]
+
+    def _learn(self, words: set[bytes]) -> None:
+        listed = list(words)
+        for k in range(0, len(listed), 10_000):
+            part = listed[k:k + 10_000]
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, found))
 
 
 def encoder(tokenizer_file: str) -> WordEncoder:
@@ -70,9 +83,9 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer_file)
         for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                part = batch.slice(k, 256)
-                ids = [np.append(own.encode(t), np.uint32(end_id)) for t in text_bytes(part["text"])]
+            for k in range(0, batch.num_rows, 1024):
+                part = batch.slice(k, 1024)
+                ids = [np.append(x, np.uint32(end_id)) for x in own.encode(list(text_bytes(part["text"])))]
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], part["source"],
                     pa.array([_packed(x) for x in ids], pa.binary()), pa.array([len(x) for x in ids], pa.int64()),
