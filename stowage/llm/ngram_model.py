@@ -15,8 +15,8 @@ so the failure arc of ``v`` weighs ``prior / (c(v) + prior)``.
 The automaton grows with the corpus and is never held in one place.  Documents
 are dealt into blocks.  Each block asks for the counts of its own words and
 pairs, and gets just the part of the automaton that its texts can reach.  Keys
-are 64-bit hashes.  They travel as sorted arrays cut by value range, and the
-answers hold only counts in the order of the keys that were asked.
+are 64-bit hashes.  They travel as sorted arrays cut by value range, compressed
+as differences, and the answers hold only counts in the order of the keys asked.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from stowage.llm.common import saved, spread, text_bytes, words_of
 
 BLOCK_MEGABYTES = 12
-RANGE_MEGABYTES = 32
+RANGE_MEGABYTES = 16
 END = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -58,6 +58,18 @@ def _pair_keys(words: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Unsigned integers, compressed with the bytes of equal weight side by side."""
+    planes = np.ascontiguousarray(values.astype("<u8")).view(np.uint8).reshape(-1, 8).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _opened(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
 def _ranges(keys: np.ndarray, n: int) -> np.ndarray:
     """Where sorted keys cross into each of ``n`` equal value ranges."""
     bounds = np.array([(k << 64) // n for k in range(1, n)], np.uint64)
@@ -73,9 +85,10 @@ def _asked(rows: pa.Table, n_ranges: int) -> pa.Table:
         every = np.concatenate([keys_of(x) for x in texts])
         weight = np.repeat(np.array(trains, np.int64), [len(x) for x in texts])
         keys, place = np.unique(every, return_inverse=True)
-        counts = np.bincount(place, weight, len(keys)).astype(np.uint32)
+        counts = np.bincount(place, weight, len(keys))
+        del every, weight, place
         cuts = _ranges(keys, n_ranges)
-        out += [(order, k, keys[a:b].tobytes(), counts[a:b].tobytes())
+        out += [(order, k, _squeezed(np.diff(keys[a:b], prepend=np.uint64(0))), _squeezed(counts[a:b]))
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
     block = rows["block"][0].as_py()
     orders, ranges, keys, counts = zip(*out)
@@ -86,12 +99,12 @@ def _asked(rows: pa.Table, n_ranges: int) -> pa.Table:
 
 def _answered(rows: pa.Table) -> pa.Table:
     """Corpus counts for every block that asked in one range, and the range's own totals."""
-    keys = [np.frombuffer(x.as_py(), np.uint64) for x in rows["keys"]]
+    keys = [np.cumsum(_opened(x.as_py())) for x in rows["keys"]]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in rows["counts"]])
+    counts = np.concatenate([_opened(x.as_py()) for x in rows["counts"]])
     totals = np.bincount(place, counts, len(distinct)).astype(np.uint64)
     cuts = np.cumsum([0, *map(len, keys)])
-    answers = [totals[place[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
+    answers = [_squeezed(totals[place[a:b]]) for a, b in zip(cuts, cuts[1:])]
     n = len(answers)
     return pa.table({
         "block": rows["block"], "order": rows["order"], "range": rows["range"], "totals": pa.array(answers, pa.binary()),
@@ -123,7 +136,7 @@ def _scored(rows: pa.Table, answers: pa.Table, n: int, v: int, prior: float) ->
     answers = answers.sort_by([("order", "ascending"), ("range", "ascending")])
     parts = {1: [], 2: []}
     for order, totals in zip(answers["order"].to_pylist(), answers["totals"]):
-        parts[order].append(np.frombuffer(totals.as_py(), np.uint64))
+        parts[order].append(_opened(totals.as_py()))
     word_counts, pair_counts = (np.concatenate(parts[k]).astype(np.float64) for k in (1, 2))
 
     keys, word_at = np.unique(words, return_inverse=True)
