@@ -26,7 +26,7 @@ from stowage.operators.scan import order_bucket, prefix_sum
 
 LANE_MEGABYTES = 12
 LEAST_PIECE = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 _encoders: dict[str, "WordEncoder"] = {}
 
