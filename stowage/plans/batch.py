@@ -106,10 +106,6 @@ def close_photos(spark, src):
     return closeness.close_photos(_inv(spark, src))
 
 
-def approx_close_photos(spark, src):
-    return closeness.approx_close_photos(_inv(spark, src))
-
-
 # ---------------------------------------------------------------------------
 # lookups
 
@@ -353,28 +349,16 @@ def run_sql(spark, src, text: str = EXAMPLE_SQL, params: dict | None = None):
     from stowage.plans.sql import register_inventory, run_sql as run
 
     register_inventory(_inv(spark, src))
-    df, _ = run(spark, text, params if params is not None else {"min_speed": 5400})
-    return df
+    return run(spark, text, params if params is not None else {"min_speed": 5400})
 
 
-def ingest_change_requests(spark, src):
-    from stowage.functions.checks import utc_day
-    from stowage.streaming.jobs import _run, distinct_calls_stream, read_log_stream
+def ingest_change_requests(spark, src, work: str | None = None):
+    """Every delivered call once, by day; with the same ``work`` folder a stopped run goes on."""
+    from stowage.streaming.jobs import store_calls
 
     read_change_log(spark, src)  # fails on a schema mismatch before any work starts
-    out = new_run_dir(spark, "ingest_change_requests")
-    table = os.path.join(out, "change_log")
-    stream = distinct_calls_stream(read_log_stream(spark, src)).withColumn("day", utc_day(F.col("requested_at")))
-    _run(stream.writeStream.format("parquet").partitionBy("day").option("path", table),
-         os.path.join(out, "checkpoint"))
-    return spark.read.parquet(table).select("seq", "requested_at", "call", "day")
-
-
-NIGHTLY_REPORTS = (
-    "avg_photo_size", "total_ram", "cost_by_description", "photos_fitting_disk",
-    "photos_fitting_disk_and_ram", "company_exclusive", "disk_has_at_least", "disks_with_most_data",
-    "conflicting_disks", "most_available_disks", "close_photos",
-)
+    calls = store_calls(spark, src, work or new_run_dir(spark, "ingest_change_requests"))
+    return calls.select("seq", "requested_at", "call", "day")
 
 
 def nightly_inventory_report(spark, src):

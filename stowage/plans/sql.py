@@ -16,7 +16,6 @@ def register_inventory(inv: Inventory, prefix: str = "") -> None:
         df.createOrReplaceTempView(prefix + name)
 
 
-def run_sql(spark: SparkSession, text: str, params: dict | None = None) -> tuple[DataFrame, int]:
-    """Rows of the statement and their number."""
-    df = spark.sql(text, args=params or {})
-    return df, df.count()
+def run_sql(spark: SparkSession, text: str, params: dict | None = None) -> DataFrame:
+    """Rows of the statement; ``count()`` on the result gives their number."""
+    return spark.sql(text, args=params or {})

@@ -12,10 +12,9 @@ sinks that a restart cannot duplicate:
 (``availableNow``) and return the sink's contents; a later call with the same
 checkpoint resumes where the previous one stopped.
 
-Repeated deliveries of a seq are identical rows.  They are dropped with
-``dropDuplicatesWithinWatermark`` on seq, with a watermark on request time
-far wider than the log's lateness, so the dedup state stays bounded while
-no late call is lost.
+Repeated deliveries of a seq are identical rows, so they share a day.  Each
+micro-batch is compared with the stored calls of its own days only, which needs
+neither growing state nor a limit on how late a call may arrive.
 """
 
 from __future__ import annotations
@@ -24,14 +23,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowage import schema as S
 from stowage.functions.checks import argument_reason, call_disk_id, utc_day
 from stowage.operators.lookups import lookup_any
 from stowage.sources import fs
 
-# Calls arrive at most hours late; a week of watermark keeps every one of them.
-LATENESS = "7 days"
+# What the stored calls have besides the log's columns; all but the reason are partitions.
+_ADDED = (StructType().add("reason", "string").add("batch_id", "long").add("malformed", "boolean")
+          .add("day", "date"))
 
 
 def stream_path(spark: SparkSession, src: str, name: str) -> str:
@@ -51,89 +52,70 @@ def read_log_stream(spark: SparkSession, src: str, name: str = S.CHANGE_REQUESTS
     return reader.parquet(stream_path(spark, src, name))
 
 
-def distinct_calls_stream(stream: DataFrame) -> DataFrame:
-    """Each seq once, across micro-batches and restarts."""
-    return stream.withWatermark("requested_at", LATENESS).dropDuplicatesWithinWatermark(["seq"])
-
-
 def _run(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
-def _batch_folder_writer(out: str, partition_by: list[str] | None = None):
-    """foreachBatch function writing each batch to ``<out>/batch_id=<n>``, replacing a re-run."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(os.path.join(out, f"batch_id={batch_id}"))
-    return write
-
-
 def _read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     if not any(n.startswith("batch_id=") for n in fs.list_names(spark, out)):
         return spark.createDataFrame([], schema + ", batch_id bigint")
     return spark.read.parquet(out)
 
 
-def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Under update output, the row of the latest batch is a key's current value."""
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in df.columns if c not in keys]), "batch_id")
-                                   .alias("l"))
-    return latest.select(*keys, "l.*").drop("batch_id")
+def _stored_calls(spark: SparkSession, table: str) -> DataFrame:
+    schema = StructType([*S.SCHEMAS[S.CHANGE_REQUESTS].fields, *_ADDED.fields])
+    return spark.read.schema(schema).parquet(table)
+
+
+def store_calls(spark: SparkSession, src: str, work: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Every call exactly once, however late or often it is delivered.
+
+    The table below ``work`` is partitioned by batch, by whether the call's
+    arguments are malformed (``reason`` says why) and by day.  A later run with
+    the same ``work`` goes on where the last one stopped.
+    """
+    table = os.path.join(work, "calls")
+
+    def add(df: DataFrame, batch_id: int) -> None:
+        new = df.dropDuplicates(["seq"]).withColumn("day", utc_day(F.col("requested_at")))
+        if fs.exists(spark, table):
+            days = [r.day for r in new.select("day").distinct().collect()]
+            known = _stored_calls(df.sparkSession, table).where(
+                (F.col("batch_id") != batch_id) & F.col("day").isin(days)).select("seq")
+            new = new.join(known, "seq", "left_anti")
+        judged = new.withColumn("reason", argument_reason()).withColumn("malformed", F.col("reason").isNotNull())
+        judged.write.mode("overwrite").partitionBy("malformed", "day").parquet(os.path.join(table, f"batch_id={batch_id}"))
+
+    _run(read_log_stream(spark, src, files_per_trigger=files_per_trigger).writeStream.foreachBatch(add),
+         os.path.join(work, "checkpoint"))
+    return _stored_calls(spark, table)
 
 
 # ---------------------------------------------------------------------------
 
 def run_validate_requests(spark: SparkSession, src: str, work: str, files_per_trigger: int | None = None
                           ) -> tuple[DataFrame, DataFrame]:
-    """Route each call to ``valid`` or ``quarantine`` (with its reason); returns both sinks."""
-    calls = distinct_calls_stream(read_log_stream(spark, src, files_per_trigger=files_per_trigger))
-    judged = calls.withColumn("reason", argument_reason())
-    valid_out, bad_out = os.path.join(work, "valid"), os.path.join(work, "quarantine")
-
-    def route(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        df.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite") \
-            .parquet(os.path.join(valid_out, f"batch_id={batch_id}"))
-        df.where(F.col("reason").isNotNull()).write.mode("overwrite") \
-            .parquet(os.path.join(bad_out, f"batch_id={batch_id}"))
-        df.unpersist()
-
-    _run(judged.writeStream.foreachBatch(route), os.path.join(work, "checkpoint"))
-    schema = "seq bigint, requested_at timestamp, call string"
-    return _read_batches(spark, valid_out, schema), _read_batches(spark, bad_out, schema + ", reason string")
+    """Route each call to the valid or the quarantined part of the stored calls; returns both."""
+    calls = store_calls(spark, src, work, files_per_trigger)
+    return calls.where("not malformed").drop("reason"), calls.where("malformed")
 
 
 def run_request_counts(spark: SparkSession, src: str, work: str, files_per_trigger: int | None = None
                        ) -> DataFrame:
-    """(window_start, call, n_calls) per UTC hour; late calls update their hour."""
-    calls = distinct_calls_stream(read_log_stream(spark, src, files_per_trigger=files_per_trigger))
-    counts = (calls.groupBy(F.window("requested_at", "1 hour"), "call")
-              .agg(F.count(F.lit(1)).alias("n_calls"))
-              .select(F.col("window.start").alias("window_start"), "call", "n_calls"))
-    out = os.path.join(work, "updates")
-    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_folder_writer(out)),
-         os.path.join(work, "checkpoint"))
-    rows = _read_batches(spark, out, "window_start timestamp, call string, n_calls bigint")
-    return _latest_per_key(rows, ["window_start", "call"])
+    """(window_start, call, n_calls) per UTC hour; late calls count in their hour."""
+    calls = store_calls(spark, src, work, files_per_trigger)
+    return (calls.groupBy(F.window("requested_at", "1 hour"), "call").agg(F.count(F.lit(1)).alias("n_calls"))
+            .select(F.col("window.start").alias("window_start"), "call", "n_calls"))
 
 
 def run_disk_call_counts(spark: SparkSession, src: str, work: str, files_per_trigger: int | None = None
                          ) -> DataFrame:
     """(disk_id, day, n_calls, n_placements) for every disk named by a call."""
-    calls = distinct_calls_stream(read_log_stream(spark, src, files_per_trigger=files_per_trigger))
-    counts = (calls.withColumn("target", call_disk_id()).where(F.col("target").isNotNull())
-              .groupBy(F.col("target").alias("disk_id"), F.window("requested_at", "1 day"))
-              .agg(F.count(F.lit(1)).alias("n_calls"),
-                   F.count(F.when(F.col("call") == S.ADD_PHOTO_TO_DISK, 1)).alias("n_placements"))
-              .select("disk_id", utc_day(F.col("window.start")).alias("day"), "n_calls", "n_placements"))
-    out = os.path.join(work, "updates")
-    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_folder_writer(out)),
-         os.path.join(work, "checkpoint"))
-    rows = _read_batches(spark, out, "disk_id bigint, day date, n_calls bigint, n_placements bigint")
-    return _latest_per_key(rows, ["disk_id", "day"])
+    calls = store_calls(spark, src, work, files_per_trigger)
+    return (calls.withColumn("disk_id", call_disk_id()).where(F.col("disk_id").isNotNull()).groupBy("disk_id", "day")
+            .agg(F.count(F.lit(1)).alias("n_calls"),
+                 F.count(F.when(F.col("call") == S.ADD_PHOTO_TO_DISK, 1)).alias("n_placements")))
 
 
 def run_lookups(spark: SparkSession, src: str, work: str, photo: DataFrame, disk: DataFrame, ram: DataFrame,

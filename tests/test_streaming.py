@@ -7,6 +7,7 @@ restarted on the same checkpoint when the rest arrive.
 
 import os
 import shutil
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -92,3 +93,24 @@ def test_change_log_stream_matches_batch(spark, data_dir, scratch):
         assert sorted(tables.table(name).collect()) == sorted(batch.inventory.table(name).collect())
     assert sorted((r.disk_id, r.free_space) for r in tables.disk.collect()) == \
         sorted((r.disk_id, r.free_space) for r in batch.inventory.disk.collect())
+
+
+def test_calls_count_however_late_they_arrive(spark, scratch):
+    """Made-up calls: one stamped 20 days before the others arrives last, with a repeat of an earlier one."""
+    def call(seq, day):
+        return (seq, datetime(2026, 3, day, 10), S.DELETE_DISK, None, None, None, 7, None)
+
+    root, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    first, late = os.path.join(scratch, "first"), os.path.join(scratch, "late")
+    for path, rows in ((first, [call(2, 25), call(3, 26), call(3, 26)]), (late, [call(1, 5), call(2, 25)])):
+        spark.createDataFrame(rows, S.CHANGE_REQUESTS_SCHEMA).coalesce(1).write.parquet(path)
+    for arrived in (1, 2):
+        _arrive([first, late], os.path.join(root, S.CHANGE_REQUESTS), arrived)
+        counts = {name: run(spark, root, os.path.join(work, name)).collect() for name, run in {
+            "hours": J.run_request_counts, "disks": J.run_disk_call_counts, "calls": J.store_calls}.items()}
+        valid, bad = J.run_validate_requests(spark, root, os.path.join(work, "valid"))
+        assert sorted(r.seq for r in valid.collect()) == ([2, 3] if arrived == 1 else [1, 2, 3])
+        assert bad.count() == 0
+    assert sorted((r.window_start.day, r.n_calls) for r in counts["hours"]) == [(5, 1), (25, 1), (26, 1)]
+    assert sorted((r.disk_id, r.day.day, r.n_calls) for r in counts["disks"]) == [(7, 5, 1), (7, 25, 1), (7, 26, 1)]
+    assert sorted(r.seq for r in counts["calls"]) == [1, 2, 3]
