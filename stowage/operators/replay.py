@@ -363,8 +363,12 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
 
     if touches_placements:
         # -- placements
-        pl_calls = (valid.where(F.col("call").isin(S.ADD_PHOTO_TO_DISK, S.REMOVE_PHOTO_FROM_DISK))
-                    .select("seq", "call", F.col("p_id").alias("photo_id"), F.col("d_id").alias("disk_id")))
+        # A malformed call changes nothing but still reports its disk's free space, so it
+        # takes part with a photo id that no photo has.
+        photo_id = F.when(F.col("reason").isNull(), F.col("p_id")).otherwise(-F.col("seq"))
+        pl_calls = (calls.where(F.col("call").isin(S.ADD_PHOTO_TO_DISK, S.REMOVE_PHOTO_FROM_DISK)
+                                & (F.col("reason").isNull() | F.col("d_id").isNotNull()))
+                    .select("seq", "call", photo_id.alias("photo_id"), F.col("d_id").alias("disk_id")))
         place_pairs = pl_calls.select("photo_id", "disk_id").unionByName(init_pl).distinct()
         pl = _link_probes(pl_calls, place_pairs, "photo_id",
                           {"photo_deleted": (del_photos, "photo_id"), "disk_deleted": (del_disks, "disk_id")},

@@ -133,8 +133,6 @@ def replay_model(photo, disk, ram, pod, rod, calls):
             if _bad_id(pid) or _bad_id(did):
                 res["status"] = BAD_PARAMS
             else:
-                if did in disks:
-                    res["free_space_after"] = disks[did]["free_space"]
                 if pid not in photos or did not in disks:
                     res["status"] = NOT_EXISTS
                 elif (pid, did) in placed:
@@ -144,7 +142,7 @@ def replay_model(photo, disk, ram, pod, rod, calls):
                 else:
                     placed.add((pid, did))
                     disks[did]["free_space"] -= photos[pid]["disk_size_needed"]
-                    res.update(status=OK, free_space_after=disks[did]["free_space"])
+                    res["status"] = OK
         elif call == "remove_photo_from_disk":
             if _bad_id(pid) or _bad_id(did):
                 res["status"] = BAD_PARAMS
@@ -155,8 +153,6 @@ def replay_model(photo, disk, ram, pod, rod, calls):
                     res["status"] = OK
                 else:
                     res["status"] = NOT_EXISTS
-                if did in disks:
-                    res["free_space_after"] = disks[did]["free_space"]
         elif call == "add_ram_to_disk":
             if _bad_id(rid) or _bad_id(did):
                 res["status"] = BAD_PARAMS
@@ -175,5 +171,7 @@ def replay_model(photo, disk, ram, pod, rod, calls):
                 res["status"] = OK
             else:
                 res["status"] = NOT_EXISTS
+        if call in ("add_photo_to_disk", "remove_photo_from_disk") and did in disks:
+            res["free_space_after"] = disks[did]["free_space"]
         out[seq] = (call, res)
     return out, (photos, disks, rams, placed, attached)
