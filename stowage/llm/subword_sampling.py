@@ -24,15 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-CACHED_WORDS = 150_000
+CACHED_WORDS = 250_000
 _UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 _PRIME = np.uint64(0x100000001B3)
 
 _lattices: dict[str, "Lattices"] = {}
 
 
-def _uniform(*parts: np.ndarray | int) -> np.ndarray:
-    """Numbers in (0, 1) that depend on nothing but the given integers."""
+def _mixed(*parts: np.ndarray | int) -> np.ndarray:
+    """64-bit hashes of the given integers."""
     x = np.uint64(0)
     with np.errstate(over="ignore"):
         for part in parts:
@@ -40,7 +40,12 @@ def _uniform(*parts: np.ndarray | int) -> np.ndarray:
             x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
             x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
             x = x ^ (x >> np.uint64(31))
-    return ((x >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0 ** -52
+    return x
+
+
+def _uniform(*parts: np.ndarray | int) -> np.ndarray:
+    """Numbers in (0, 1) that depend on nothing but the given integers."""
+    return ((_mixed(*parts) >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0 ** -52
 
 
 class Lattices:
@@ -77,7 +82,7 @@ class Lattices:
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.first, self.edge_to, self.edge_id = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.first, self.edge_to, self.edge_id = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
         self.log_prob, self.running = np.empty(0), np.empty(0)
 
     @staticmethod
@@ -145,8 +150,8 @@ class Lattices:
         self.known.update(zip(words, (starts + nodes).tolist()))
         has_edges = to_end > 0
         self.first = np.concatenate([self.first, np.where(has_edges, first + edges, -1)])
-        self.edge_to = np.concatenate([self.edge_to, target + nodes])
-        self.edge_id = np.concatenate([self.edge_id, piece])
+        self.edge_to = np.concatenate([self.edge_to, (target + nodes).astype(np.int32)])
+        self.edge_id = np.concatenate([self.edge_id, piece.astype(np.int32)])
         self.log_prob = np.concatenate([self.log_prob, log_prob])
         self.running = np.concatenate([self.running, running])
 
@@ -163,15 +168,16 @@ class Lattices:
     def walk(self, node: np.ndarray, *key: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path from each node to its word's end: the walkers' numbers and edges, in order."""
         who = np.arange(len(node))
+        noise = np.broadcast_to(_mixed(*key), who.shape)
         walkers, edges = [], []
         step = 0
         while True:
             edge = self.first[node]
             live = edge >= 0
-            who, edge, key = who[live], edge[live], tuple(k[live] if isinstance(k, np.ndarray) else k for k in key)
+            who, edge, noise = who[live], edge[live], noise[live]
             if not len(who):
                 break
-            u = np.broadcast_to(_uniform(*key, step), who.shape)
+            u = _uniform(noise, step)
             late = np.flatnonzero(self.running[edge] < u)
             while len(late):
                 edge[late] += 1
@@ -201,7 +207,7 @@ class Lattices:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that piece ids stand for."""
-        text = b"".join([self.pieces[i] for i in ids.tolist()]).decode("utf-8", "replace")
+        text = b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text.replace(BLANK, " ").removeprefix(" ")
 
 
@@ -295,8 +301,8 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, see
             _lattices[model_file] = Lattices(model_file)
         own = _lattices[model_file]
         for batch in batches:
-            for k in range(0, batch.num_rows, 128):
-                part = batch.slice(k, 128)
+            for k in range(0, batch.num_rows, 512):
+                part = batch.slice(k, 512)
                 yield _sampled(own, part["doc_id"].to_pylist(), part["text"].to_pylist(), samples, seed)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, SEGMENTATIONS)
