@@ -269,20 +269,35 @@ def _fold_tight_disk(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=[f.name for f in _FOLD_OUT.fields])
 
 
-def _link_probes(calls: DataFrame, pairs: DataFrame, ent: str, deletes: dict[str, DataFrame],
-                 end_seq: int) -> DataFrame:
-    """All questions about one link table's pairs, answered in one pass.
+def _link_probes(calls: DataFrame, pairs: DataFrame, ent: str, del_entities: DataFrame, del_disks: DataFrame,
+                 e_tl: DataFrame, d_tl: DataFrame, attrs: list[str], bucket_width: int) -> DataFrame:
+    """All questions about one link table's pairs, with the state of both entities at that time.
 
-    tag 'call': the link calls themselves; one tag per kind of successful
-    delete (the pairs the deleted entity could be in, probed at the delete);
-    'final': every pair, probed after the last call.
+    tag 'call': the link calls themselves; 'deleted' and 'disk_deleted': the
+    pairs that a deleted entity or disk could be in, probed at the delete.  A
+    deleted disk's state is looked up once and then given to its pairs.
     """
-    probes = calls.withColumn("tag", F.lit("call"))
-    for tag, (deleted, col) in deletes.items():
-        probes = probes.unionByName(deleted.join(pairs, col).withColumn("tag", F.lit(tag)),
-                                    allowMissingColumns=True)
-    final = pairs.withColumn("seq", F.lit(end_seq).cast("bigint")).withColumn("tag", F.lit("final"))
-    return probes.unionByName(final, allowMissingColumns=True)
+    asked = calls.withColumn("tag", F.lit("call")).unionByName(
+        del_entities.join(pairs, ent).withColumn("tag", F.lit("deleted")), allowMissingColumns=True)
+    asked = _state_at(asked, d_tl, "disk_id", "d_", [], bucket_width=bucket_width)
+    ended = (_state_at(del_disks, d_tl, "disk_id", "d_", [], bucket_width=bucket_width)
+             .join(pairs, "disk_id").withColumn("tag", F.lit("disk_deleted")))
+    return _state_at(asked.unionByName(ended, allowMissingColumns=True), e_tl, ent, "e_", attrs,
+                     bucket_width=bucket_width)
+
+
+def _current(timeline: DataFrame, key: str, epoch: str) -> DataFrame:
+    """The keys present after the last call and when their current versions began."""
+    return (timeline.groupBy("key").agg(F.max("seq").alias(epoch), F.max_by("present", "seq").alias("_present"))
+            .where("_present").select(F.col("key").alias(key), epoch))
+
+
+def _final_links(setters: DataFrame, ent: str, entities: DataFrame, disks: DataFrame) -> DataFrame:
+    """Pairs whose last change was a link made after both current versions began."""
+    last = (setters.groupBy(ent, "disk_id").agg(F.max("seq").alias("_at"), F.max_by("linked", "seq").alias("_linked"))
+            .where("_linked"))
+    return (last.join(entities, ent).join(disks, "disk_id")
+            .where((F.col("_at") > F.col("e_epoch")) & (F.col("_at") > F.col("d_epoch"))).select(ent, "disk_id"))
 
 
 def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> ReplayResult:
@@ -297,7 +312,6 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
     checkpoint_root(spark)
     calls = prepare_calls(log).transform(materialize)
     valid = calls.where(F.col("reason").isNull())
-    end_seq = calls.agg(F.coalesce(F.max("seq"), F.lit(0)) + 1).first()[0]
     # The call kinds present (at most eleven values) decide which stages can change anything.
     kinds = {r[0] for r in valid.select("call").distinct().collect()}
     touches_attachments = bool(kinds & {S.ADD_RAM_TO_DISK, S.REMOVE_RAM_FROM_DISK, S.DELETE_RAM, S.DELETE_DISK})
@@ -335,10 +349,8 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
         att_calls = (valid.where(F.col("call").isin(S.ADD_RAM_TO_DISK, S.REMOVE_RAM_FROM_DISK))
                      .select("seq", "call", F.col("r_id").alias("ram_id"), F.col("d_id").alias("disk_id")))
         att_pairs = att_calls.select("ram_id", "disk_id").unionByName(init_att).distinct()
-        att = _link_probes(att_calls, att_pairs, "ram_id",
-                           {"disk_deleted": (del_disks, "disk_id"), "ram_deleted": (del_rams, "ram_id")}, end_seq)
-        att = _state_at(att, r_tl, "ram_id", "e_", [], bucket_width=bucket_width)
-        att = _state_at(att, d_tl, "disk_id", "d_", [], bucket_width=bucket_width).transform(materialize)
+        att = _link_probes(att_calls, att_pairs, "ram_id", del_rams, del_disks, r_tl, d_tl, [],
+                           bucket_width).transform(materialize)
         att_setters = (
             att.where((F.col("tag") == "call")
                       & ((F.col("call") == S.REMOVE_RAM_FROM_DISK) | (F.col("e_present") & F.col("d_present"))))
@@ -352,10 +364,11 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
                           F.when(~(F.col("e_present") & F.col("d_present")), S.NOT_EXISTS)
                           .when(F.col("linked"), S.ALREADY_EXISTS).otherwise(S.OK))
             .otherwise(F.when(F.col("linked"), S.OK).otherwise(S.NOT_EXISTS)).alias("status"))
-        att_counts = (att.where(F.col("tag").isin("disk_deleted", "ram_deleted") & F.col("linked"))
+        att_counts = (att.where(F.col("tag").isin("disk_deleted", "deleted") & F.col("linked"))
                       .groupBy("seq").agg(F.count(F.lit(1)).alias("n_attachments")))
 
-        final_attached = att.where((F.col("tag") == "final") & F.col("linked")).select("ram_id", "disk_id")
+        final_attached = _final_links(att_setters, "ram_id", _current(r_tl, "ram_id", "e_epoch"),
+                                      _current(d_tl, "disk_id", "d_epoch"))
     else:
         att_status = spark.createDataFrame([], "seq bigint, status string")
         att_counts = spark.createDataFrame([], "seq bigint, n_attachments bigint")
@@ -370,11 +383,8 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
                                 & (F.col("reason").isNull() | F.col("d_id").isNotNull()))
                     .select("seq", "call", photo_id.alias("photo_id"), F.col("d_id").alias("disk_id")))
         place_pairs = pl_calls.select("photo_id", "disk_id").unionByName(init_pl).distinct()
-        pl = _link_probes(pl_calls, place_pairs, "photo_id",
-                          {"photo_deleted": (del_photos, "photo_id"), "disk_deleted": (del_disks, "disk_id")},
-                          end_seq)
-        pl = _state_at(pl, p_tl, "photo_id", "e_", ["disk_size_needed"], bucket_width=bucket_width)
-        pl = _state_at(pl, d_tl, "disk_id", "d_", [], bucket_width=bucket_width)
+        pl = _link_probes(pl_calls, place_pairs, "photo_id", del_photos, del_disks, p_tl, d_tl, ["disk_size_needed"],
+                          bucket_width)
         pl = pl.withColumn("size", F.col("e_disk_size_needed").cast("bigint")).transform(materialize)
         # Demand on each disk version: every placement whose photo and disk exist.
         versions = d_tl.where("present").select(F.col("key").alias("disk_id"), F.col("seq").alias("d_epoch"),
@@ -394,6 +404,7 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
             .unionByName(init_pl.select("photo_id", "disk_id", F.lit(INIT_LINK).cast("bigint").alias("seq"),
                                         F.lit(True).alias("linked")))
         )
+        place_setters = place_setters.transform(materialize)
         pl = _pair_state(pl, place_setters, "photo_id", "seq", bucket_width).transform(materialize)
 
         # Fast disk versions: status from pair state, free space as a running total.
@@ -406,7 +417,7 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
         delta = (F.when(F.col("status") != S.OK, F.lit(0))
                  .when(F.col("call") == S.ADD_PHOTO_TO_DISK, -F.col("size")).otherwise(F.col("size")))
         fast_deltas = fast_calls.where(F.col("d_present")).select("disk_id", "d_epoch", "seq", delta.alias("delta"))
-        fast_refunds = pl.where((F.col("tag") == "photo_deleted") & ~F.col("tight") & F.col("linked")).select(
+        fast_refunds = pl.where((F.col("tag") == "deleted") & ~F.col("tight") & F.col("linked")).select(
             "disk_id", "d_epoch", "seq", F.col("size").alias("delta"))
         all_deltas = fast_deltas.unionByName(fast_refunds)
         running = prefix_sum(all_deltas, "delta", "acc", ["seq"], order_bucket(F.col("seq"), bucket_width),
@@ -427,7 +438,7 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
             "disk_id", "d_epoch", "seq",
             F.when(F.col("call") == S.ADD_PHOTO_TO_DISK, "place").otherwise("remove").alias("ev"),
             "photo_id", "size", F.col("e_present").alias("p_present"))
-        tight_refunds = pl.where((F.col("tag") == "photo_deleted") & in_tight).select(
+        tight_refunds = pl.where((F.col("tag") == "deleted") & in_tight).select(
             "disk_id", "d_epoch", "seq", F.lit("refund").alias("ev"), "photo_id", "size",
             F.lit(True).alias("p_present"))
         tight_ends = pl.where((F.col("tag") == "disk_deleted") & in_tight).select(
@@ -443,7 +454,7 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
         pl_out = fast_out.unionByName(tight_out)
 
         # -- counts removed by successful deletes
-        n_copies = (pl.where((F.col("tag") == "photo_deleted") & ~F.col("tight") & F.col("linked")).select("seq")
+        n_copies = (pl.where((F.col("tag") == "deleted") & ~F.col("tight") & F.col("linked")).select("seq")
                     .unionByName(folded.where("ev = 'refund' AND n > 0").select("seq"))
                     .groupBy("seq").agg(F.count(F.lit(1)).alias("n_copies")))
         disk_placements = (pl.where((F.col("tag") == "disk_deleted") & ~F.col("tight") & F.col("linked"))
@@ -451,11 +462,10 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
                            .unionByName(folded.where("ev = 'end'").select("seq", F.col("n")))
                            .groupBy("seq").agg(F.sum("n").alias("n_placements")))
 
-        final_placed = (pl.where((F.col("tag") == "final") & ~F.col("tight") & F.col("linked"))
-                        .select("photo_id", "disk_id")
+        alive = _current(d_tl, "disk_id", "d_epoch")
+        roomy = alive.join(versions.where("NOT tight").select("disk_id", "d_epoch"), ["disk_id", "d_epoch"])
+        final_placed = (_final_links(place_setters, "photo_id", _current(p_tl, "photo_id", "e_epoch"), roomy)
                         .unionByName(folded.where("ev = 'final_place'").select("photo_id", "disk_id")))
-        alive = d_tl.groupBy("key").agg(F.max_by(F.struct("seq", "present"), "seq").alias("l")) \
-            .where("l.present").select(F.col("key").alias("disk_id"), F.col("l.seq").alias("d_epoch"))
         fast_totals = all_deltas.groupBy("disk_id", "d_epoch").agg(F.sum("delta").alias("acc"))
         free_final = (alive.join(versions, ["disk_id", "d_epoch"])
                       .join(fast_totals, ["disk_id", "d_epoch"], "left")

@@ -10,6 +10,7 @@ the returned rows are exactly the stored ones.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,13 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
     return df.sparkSession.read.parquet(path)
 
 
+def _stored_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The written result of an operator that stores stages, without those stages."""
+    out = new_run_dir(spark, label)
+    with stage_scope(spark):
+        return _write(build(), os.path.join(out, "result"))
+
+
 # ---------------------------------------------------------------------------
 # analytics over the clean snapshot
 
@@ -83,7 +91,8 @@ def photos_fitting_disk(spark, src, k: int = 5):
 
 
 def photos_fitting_disk_and_ram(spark, src, k: int = 5):
-    return fitting.photos_fitting_disk_and_ram(_inv(spark, src), k)
+    return _stored_result(spark, "photos_fitting_disk_and_ram",
+                          lambda: fitting.photos_fitting_disk_and_ram(_inv(spark, src), k))
 
 
 def most_available_disks(spark, src, k: int = 5):
@@ -91,7 +100,8 @@ def most_available_disks(spark, src, k: int = 5):
 
 
 def most_available_disks_all(spark, src):
-    return fitting.most_available_disks_all(_inv(spark, src))
+    return _stored_result(spark, "most_available_disks_all",
+                          lambda: fitting.most_available_disks_all(_inv(spark, src)))
 
 
 def approx_most_available_disks(spark, src):
@@ -103,7 +113,7 @@ def disk_dashboard(spark, src):
 
 
 def close_photos(spark, src):
-    return closeness.close_photos(_inv(spark, src))
+    return _stored_result(spark, "close_photos", lambda: closeness.close_photos(_inv(spark, src)))
 
 
 # ---------------------------------------------------------------------------
@@ -293,10 +303,11 @@ def load_inventory_snapshot(spark, src):
     return snapshot_counts(split.counts, clean)
 
 
-def save_inventory_version(spark, src):
+def save_inventory_version(spark, src, root: str | None = None):
+    """Save the tables as the next version below ``root``; a stopped save is completed by the next run."""
     from stowage.sources.catalog import current_version, save_version, version_counts
 
-    root = os.path.join(new_run_dir(spark, "save_inventory_version"), "versions")
+    root = root or os.path.join(new_run_dir(spark, "save_inventory_version"), "versions")
     save_version(spark, _inv(spark, src), root)
     return version_counts(spark, current_version(spark, root))
 
@@ -378,7 +389,8 @@ def nightly_inventory_report(spark, src):
         "most_available_disks": fitting.most_available_disks, "close_photos": closeness.close_photos,
     }
     rows = []
-    for report in NIGHTLY_REPORTS:
-        written = _write(operators[report](clean), os.path.join(out, "reports", report))
+    for report, operator in operators.items():
+        with stage_scope(spark):
+            written = _write(operator(clean), os.path.join(out, "reports", report))
         rows.append((report, written.count()))
     return spark.createDataFrame(rows, "report string, n_rows bigint")

@@ -6,6 +6,7 @@ import contextlib
 import os
 import tempfile
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,11 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A new, empty folder for one run of a job, below the checkpoint root."""
-    path = os.path.join(checkpoint_root(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=False)
-    return path
+    """A new folder name for one run of a job, below the checkpoint root; the first write creates it."""
+    return os.path.join(checkpoint_root(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def local_session(app: str = "stowage", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -63,12 +61,15 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "stages", f"{label}-{uuid.uuid4().hex[:12]}")
     df.write.parquet(path)
-    for scope in _SCOPES:
+    scope = _SCOPE.get()
+    if scope is not None:
         scope.append(path)
     return spark.read.parquet(path)
 
 
-_SCOPES: list[list[str]] = []
+# The stage folders of the innermost open scope.  Each thread has its own, so jobs that run
+# side by side never remove each other's stages.
+_SCOPE: ContextVar[list[str] | None] = ContextVar("stage_scope", default=None)
 
 
 @contextlib.contextmanager
@@ -79,11 +80,11 @@ def stage_scope(spark: SparkSession):
     stages that fed them are no longer read.
     """
     made: list[str] = []
-    _SCOPES.append(made)
+    outer = _SCOPE.set(made)
     try:
         yield made
     finally:
-        _SCOPES.remove(made)
+        _SCOPE.reset(outer)
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:
