@@ -47,10 +47,20 @@ INIT_LINK = -1      # order of the snapshot's link rows
 
 @dataclass(frozen=True)
 class ReplayResult:
-    """Outcomes, one row per seq, and the inventory after the last call."""
+    """What the calls did.
+
+    ``outcomes`` has one row per seq and ``inventory`` the tables after the last
+    call.  ``timeline`` (ent, key, seq, present, attributes) has every entity row
+    of the snapshot and every change of an entity; ``free_space`` (disk_id, seq,
+    free_after) every call that may have changed a disk's room; ``disk_versions``
+    one row per unbroken stay of a disk.
+    """
 
     outcomes: DataFrame
     inventory: Inventory
+    timeline: DataFrame
+    free_space: DataFrame
+    disk_versions: DataFrame
 
 
 # ---------------------------------------------------------------------------
@@ -467,19 +477,25 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
         final_placed = (_final_links(place_setters, "photo_id", _current(p_tl, "photo_id", "e_epoch"), roomy)
                         .unionByName(folded.where("ev = 'final_place'").select("photo_id", "disk_id")))
         fast_totals = all_deltas.groupBy("disk_id", "d_epoch").agg(F.sum("delta").alias("acc"))
-        free_final = (alive.join(versions, ["disk_id", "d_epoch"])
-                      .join(fast_totals, ["disk_id", "d_epoch"], "left")
-                      .join(folded.where("ev = 'final_free'").select("disk_id", "d_epoch",
-                                                                     F.col("free_after").alias("fold_free")),
-                            ["disk_id", "d_epoch"], "left")
-                      .select("disk_id", F.when(F.col("tight"), F.col("fold_free"))
-                              .otherwise(F.col("f0") + F.coalesce("acc", F.lit(0))).alias("free_space")))
+        fold_free = folded.where("ev IN ('final_free', 'end')").select("disk_id", "d_epoch",
+                                                                      F.col("free_after").alias("fold_free"))
+        version_free = (versions.join(fast_totals, ["disk_id", "d_epoch"], "left")
+                        .join(fold_free, ["disk_id", "d_epoch"], "left")
+                        .select("disk_id", "d_epoch", "f0", F.when(F.col("tight"), F.col("fold_free"))
+                                .otherwise(F.col("f0") + F.coalesce("acc", F.lit(0))).alias("free_space")))
+        free_final = alive.join(version_free, ["disk_id", "d_epoch"]).select("disk_id", "free_space")
+        free_history = fast_free.select("disk_id", "seq", "free_after").unionByName(
+            folded.where("ev IN ('place', 'remove', 'refund')").select("disk_id", "seq", "free_after"))
     else:
         pl_out = spark.createDataFrame([], "seq bigint, status string, free_space_after bigint")
         n_copies = spark.createDataFrame([], "seq bigint, n_copies bigint")
         disk_placements = spark.createDataFrame([], "seq bigint, n_placements bigint")
         final_placed = init_pl
         free_final = None
+        free_history = spark.createDataFrame([], "disk_id bigint, seq bigint, free_after bigint")
+        version_free = (d_tl.where("present").select(F.col("key").alias("disk_id"), F.col("seq").alias("d_epoch"),
+                                                     F.col("free_space").cast("bigint").alias("f0"))
+                        .withColumn("free_space", F.col("f0")))
 
     # -- outcomes
     pair_status = pair_ok.select("seq", F.when(F.col("pair_ok"), S.OK).otherwise(S.ALREADY_EXISTS).alias("status"))
@@ -519,4 +535,12 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
         photo_on_disk=final_placed,
         ram_on_disk=final_attached,
     )
-    return ReplayResult(outcomes, final)
+    ends = _state_at(del_disks, d_tl, "disk_id", "d_", [], bucket_width=bucket_width).select(
+        "disk_id", "d_epoch", F.col("seq").alias("deleted_seq"))
+    numbered = prefix_sum(version_free.withColumn("_one", F.lit(1)), "_one", "version", ["d_epoch"],
+                          order_bucket(F.col("d_epoch"), bucket_width), ["disk_id"])
+    disk_versions = numbered.join(ends, ["disk_id", "d_epoch"], "left").select(
+        "disk_id", F.col("version").cast("int").alias("version"),
+        F.when(F.col("d_epoch") != INIT_VERSION, F.col("d_epoch")).alias("added_seq"), "deleted_seq",
+        F.col("f0").alias("start_free_space"), F.col("free_space").alias("final_free_space"))
+    return ReplayResult(outcomes, final, ent_tl, free_history, disk_versions)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stowage import schema as S
 from stowage.operators import analytics as A
-from stowage.operators import closeness, fitting, integrity, lookups, requests
+from stowage.operators import closeness, fitting, history, integrity, lookups, requests
 from stowage.operators.clean import clean_attachments, clean_inventory, clean_placements
 from stowage.operators.replay import replay
 from stowage.session import new_run_dir, stage_scope
@@ -289,6 +289,37 @@ def disk_state_after_replay(spark, src):
                     F.coalesce("n_rams", F.lit(0)).cast("bigint").alias("n_rams")))
 
 
+def disk_version_history(spark, src):
+    """When each stay of a disk began and ended, and its free space then."""
+    return _stored_result(spark, "disk_version_history", lambda: replay(
+        clean_inventory(_inv(spark, src)), read_change_log(spark, src)).disk_versions)
+
+
+def replay_change_log_at(spark, src, at_seq: int | None = None):
+    """All rows of the inventory right after one call, by default the middle one of the log."""
+    inv, log = clean_inventory(_inv(spark, src)), read_change_log(spark, src)
+    at_seq = history.middle_seq(log) if at_seq is None else at_seq
+    out = new_run_dir(spark, "replay_change_log_at")
+    with stage_scope(spark):
+        state = replay(inv, log.where(F.col("seq") <= F.lit(at_seq))).inventory
+        paths = write_inventory(state, os.path.join(out, "tables"))
+    return history.list_rows(Inventory(**{n: spark.read.parquet(p) for n, p in paths.items()}))
+
+
+def export_inventory_changes(spark, src):
+    """What a copy of the snapshot must insert, delete and update to match the replayed inventory."""
+    inv = clean_inventory(_inv(spark, src))
+    return _stored_result(spark, "export_inventory_changes", lambda: history.net_changes(
+        inv, replay(inv, read_change_log(spark, src)).inventory))
+
+
+def lookups_at_request_time(spark, src):
+    """Every lookup's answer as of the moment it was made."""
+    log = read_change_log(spark, src)
+    return _stored_result(spark, "lookups_at_request_time", lambda: history.lookups_at_request_time(
+        read_lookups(spark, src), log, replay(clean_inventory(_inv(spark, src)), log)))
+
+
 # ---------------------------------------------------------------------------
 # loading, saving and the store
 
@@ -318,6 +349,16 @@ def _store(spark, label):
     return database, os.path.join(out, "store")
 
 
+def create_inventory_tables(spark, src):
+    """Create the five tables empty, then import the rows that pass validation."""
+    from stowage.operators.snapshot import split_snapshot
+    from stowage.sources.catalog import create_tables, describe_import
+
+    database, location = _store(spark, "create_inventory_tables")
+    create_tables(spark, database, location)
+    return describe_import(spark, database, split_snapshot(_inv(spark, src)).clean)
+
+
 def clear_inventory_tables(spark, src):
     from stowage.sources.catalog import clear_tables, import_tables
 

@@ -24,6 +24,30 @@ def _q(database: str, name: str) -> str:
     return f"`{database}`.`{name}`"
 
 
+def create_tables(spark: SparkSession, database: str, location: str) -> None:
+    """Create the five tables without rows; fails, changing nothing, if one of them exists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    existing = [n for n in S.INVENTORY_TABLES if spark.catalog.tableExists(f"{database}.{n}")]
+    if existing:
+        raise ValueError(f"tables exist already in {database}: {', '.join(existing)}")
+    for name in S.INVENTORY_TABLES:
+        spark.catalog.createTable(f"{database}.{name}", source="parquet", schema=S.SCHEMAS[name])
+
+
+def describe_import(spark: SparkSession, database: str, inv: Inventory) -> DataFrame:
+    """Append ``inv`` to the created tables; one row per column with row counts before and after."""
+    rows = []
+    for name, df in inv.items():
+        table = f"{database}.{name}"
+        created = spark.table(table).count()
+        df.select(*S.SCHEMAS[name].names).write.insertInto(table)
+        imported = spark.table(table).count()
+        rows += [(name, f.name, i, f.dataType.simpleString(), created, imported)
+                 for i, f in enumerate(spark.table(table).schema, 1)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string, "
+                                       "n_created bigint, n_imported bigint")
+
+
 def import_tables(spark: SparkSession, src: str, database: str, location: str) -> None:
     """Copy the five exported tables, as they are, into managed tables of ``database``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
