@@ -1,6 +1,6 @@
 """Checks on logged change calls that do not apply them.
 
-* ``validate_requests``: a call's own arguments, without looking at stored state.
+* ``judge_requests``: a call's own arguments, without looking at stored state.
 * ``classify_requests``: the constraint each call would break if it ran alone
   against the clean snapshot.
 * ``count_deletions``: what each delete call would remove, as a dry run.
@@ -21,11 +21,9 @@ from stowage.operators.replay import prepare_calls
 from stowage.sources.tables import Inventory
 
 
-def validate_requests(log: DataFrame) -> DataFrame:
-    """(seq, call, valid, reason) for every distinct seq of the log."""
-    return distinct_calls(log).select(
-        "seq", "call", argument_reason().alias("reason")
-    ).select("seq", "call", F.col("reason").isNull().alias("valid"), "reason")
+def judge_requests(log: DataFrame) -> DataFrame:
+    """Every distinct call of the log with ``valid`` and the ``reason`` why not."""
+    return distinct_calls(log).withColumn("reason", argument_reason()).withColumn("valid", F.col("reason").isNull())
 
 
 def _with_snapshot_facts(calls: DataFrame, inv: Inventory) -> DataFrame:
@@ -82,7 +80,7 @@ def classify_requests(inv: Inventory, log: DataFrame) -> DataFrame:
 
 def count_deletions(inv: Inventory, log: DataFrame) -> DataFrame:
     """(seq, call, n_entity, n_links) for every delete call, against the clean snapshot."""
-    calls = (prepare_calls(log).where(F.col("call").isin(S.DELETE_PHOTO, S.DELETE_DISK, S.DELETE_RAM))
+    calls = (prepare_calls(log.where(F.col("call").isin(S.DELETE_PHOTO, S.DELETE_DISK, S.DELETE_RAM)))
              .select("seq", "call",
                      F.when(F.col("call") == S.DELETE_PHOTO, F.col("p_id"))
                      .when(F.col("call") == S.DELETE_DISK, F.col("d_id"))

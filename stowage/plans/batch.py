@@ -184,13 +184,10 @@ def cascade_update(spark, src):
 # change requests
 
 def validate_change_requests(spark, src):
-    checked = requests.validate_requests(read_change_log(spark, src))
-    out = new_run_dir(spark, "validate_change_requests")
-    log = read_change_log(spark, src).dropDuplicates(["seq"])
-    judged = log.join(checked.select("seq", "valid", "reason"), "seq")
-    _write(judged.where("valid").drop("valid", "reason"), os.path.join(out, "valid"))
-    _write(judged.where("NOT valid").drop("valid"), os.path.join(out, "quarantine"))
-    return _write(checked, os.path.join(out, "verdicts"))
+    """Every call once with its verdict, stored apart by whether it is valid."""
+    judged = requests.judge_requests(read_change_log(spark, src))
+    stored = _write(judged, os.path.join(new_run_dir(spark, "validate_change_requests"), "calls"), ["valid"])
+    return stored.select("seq", "call", F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
 def classify_requests(spark, src):
@@ -329,9 +326,9 @@ def load_inventory_snapshot(spark, src):
     split = split_snapshot(_inv(spark, src))
     out = new_run_dir(spark, "load_inventory_snapshot")
     paths = write_inventory(split.clean, os.path.join(out, "clean"))
-    split.quarantine.write.mode("errorifexists").partitionBy("table_name").parquet(os.path.join(out, "quarantine"))
+    split.quarantine.write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
     clean = Inventory(**{n: spark.read.parquet(p) for n, p in paths.items()})
-    return snapshot_counts(split.counts, clean)
+    return snapshot_counts(split.counts, clean, spark.read.parquet(os.path.join(out, "quarantine")))
 
 
 def save_inventory_version(spark, src, root: str | None = None):

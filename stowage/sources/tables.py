@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stowage import schema as S
+from stowage.sources import fs
 
 
 class SchemaMismatch(ValueError):
@@ -25,9 +26,7 @@ class SchemaMismatch(ValueError):
 def table_path(root: str, name: str) -> str:
     """Path of one table below a folder: ``<root>/<name>.parquet`` or ``<root>/<name>``."""
     single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    return single if fs.exists(SparkSession.active(), single) else os.path.join(root, name)
 
 
 def _strip_nullability(dt: T.DataType) -> str:

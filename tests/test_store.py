@@ -9,7 +9,7 @@ from inventory_builder import inventory, write_tables
 from stowage import schema as S
 from stowage.operators.snapshot import snapshot_counts, split_snapshot
 from stowage.sources import catalog
-from stowage.sources.tables import SchemaMismatch, read_inventory, read_table
+from stowage.sources.tables import SchemaMismatch, read_inventory, read_table, table_path
 
 
 def test_read_fails_on_type_change(spark, scratch):
@@ -19,6 +19,14 @@ def test_read_fails_on_type_change(spark, scratch):
         read_table(spark, scratch, S.PHOTO)
 
 
+def test_tables_are_found_as_files_and_folders(spark, scratch):
+    for name in ("photo", "disk.parquet"):
+        spark.range(1).write.parquet(os.path.join(scratch, name))
+    for root in (scratch, f"file://{scratch}"):
+        assert table_path(root, "photo") == f"{root}/photo"
+        assert table_path(root, "disk") == f"{root}/disk.parquet"
+
+
 def test_read_fails_on_extra_column(spark, scratch):
     extra = spark.createDataFrame([(1, 2, 3)], "ram_id bigint, disk_id bigint, spare int")
     extra.write.parquet(os.path.join(scratch, "ram_on_disk"))
@@ -84,7 +92,7 @@ def test_snapshot_split(spark):
     )
     split = split_snapshot(inv)
     counts = {r.table_name: (r.n_read, r.n_kept, r.n_quarantined)
-              for r in snapshot_counts(split.counts, split.clean).collect()}
+              for r in snapshot_counts(split.counts, split.clean, split.quarantine).collect()}
     assert counts == {"photo": (5, 1, 4), "disk": (1, 1, 0), "ram": (1, 1, 0), "photo_on_disk": (6, 1, 5),
                       "ram_on_disk": (2, 1, 1)}
     reasons = {(r.table_name, r.reason) for r in split.quarantine.collect()}

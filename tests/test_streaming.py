@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stowage import schema as S
 from stowage.operators.clean import clean_inventory
 from stowage.operators.replay import replay
-from stowage.operators.requests import validate_requests
+from stowage.operators.requests import judge_requests
 from stowage.sources.tables import read_change_log, read_inventory
 from stowage.streaming import jobs as J
 from stowage.streaming.replay_stream import run_change_log
@@ -55,7 +55,7 @@ def test_validate_stream_restart(spark, data_dir, scratch):
     _arrive(paths, inbox, 4)
     valid, bad = J.run_validate_requests(spark, root, work, files_per_trigger=1)
     got = sorted([(r.seq, True, None) for r in valid.collect()] + [(r.seq, False, r.reason) for r in bad.collect()])
-    exp = sorted((r.seq, r.valid, r.reason) for r in validate_requests(read_change_log(spark, src)).collect())
+    exp = sorted((r.seq, r.valid, r.reason) for r in judge_requests(read_change_log(spark, src)).collect())
     assert got == exp
 
 
