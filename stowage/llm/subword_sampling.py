@@ -14,6 +14,7 @@ per word.  These are built once per distinct word.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 
@@ -27,25 +28,40 @@ BLANK = "▁"
 CACHED_WORDS = 250_000
 _UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 _PRIME = np.uint64(0x100000001B3)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 _lattices: dict[str, "Lattices"] = {}
 
 
+def _scrambled(x: np.ndarray) -> np.ndarray:
+    """64-bit hashes of 64-bit numbers."""
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
+
+
 def _mixed(*parts: np.ndarray | int) -> np.ndarray:
     """64-bit hashes of the given integers."""
-    x = np.uint64(0)
-    with np.errstate(over="ignore"):
-        for part in parts:
-            x = (x ^ np.asarray(part).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-            x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-            x = x ^ (x >> np.uint64(31))
+    x = np.zeros(1, np.uint64)
+    for part in parts:
+        x = _scrambled((x ^ np.asarray(part).astype(np.uint64)) * _STEP)
     return x
 
 
-def _uniform(*parts: np.ndarray | int) -> np.ndarray:
-    """Numbers in (0, 1) that depend on nothing but the given integers."""
-    return ((_mixed(*parts) >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0 ** -52
+def _uniform(hashes: np.ndarray) -> np.ndarray:
+    """Numbers in (0, 1) from 64-bit hashes."""
+    return ((hashes >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0 ** -52
+
+
+def _extended(have: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """``have`` with ``more`` put after its first ``used`` entries; it doubles when full."""
+    if used + len(more) > len(have):
+        have = np.concatenate([have[:used], np.empty(used + len(more), have.dtype)])
+    have[used:used + len(more)] = more
+    return have
 
 
 class Lattices:
@@ -65,23 +81,28 @@ class Lattices:
             if model.is_byte(i):
                 byte = int(model.id_to_piece(i)[1:-1], 16)
                 self.byte_ids[byte], self.pieces[i] = i, bytes([byte])
+        self.pieces = [p.replace(BLANK.encode(), b" ") for p in self.pieces]
         # Merges score minus their rank; unused pieces score far below all of them.
-        self.by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        usable = [(model.id_to_piece(i), i, -np.log(2 - model.get_score(i))) for i in plain if model.get_score(i) > -1e8
-                  or not model.id_to_piece(i).strip(BLANK)]
-        for length in {len(p) for p, *_ in usable}:
-            own = [x for x in usable if len(x[0]) == length]
+        usable = {model.id_to_piece(i): (i, max(-np.log(2 - model.get_score(i)), -12.0)) for i in plain
+                  if model.get_score(i) > -1e8 or not model.id_to_piece(i).strip(BLANK)}
+        # For each length the pieces' beginnings: hash, piece id (-1: no piece), weight, whether longer ones exist.
+        self.by_length: list[tuple[np.ndarray, ...]] = []
+        for length in range(1, max(map(len, usable)) + 1):
+            longer = {p[:length] for p in usable if len(p) > length}
+            own = sorted(longer.union(p for p in usable if len(p) == length))
             keys = np.zeros(len(own), np.uint64)
-            for column in self._points("".join(p for p, *_ in own)).reshape(-1, length).T:
+            for column in self._points("".join(own)).reshape(-1, length).T:
                 keys = keys * _PRIME + column + np.uint64(1)
             order = np.argsort(keys)
-            self.by_length[length] = (keys[order], np.array([i for _, i, _ in own])[order],
-                                      np.maximum(np.array([w for *_, w in own])[order], -12))
+            found = [usable.get(p, (-1, 0.0)) for p in own]
+            self.by_length.append((keys[order], np.array([i for i, _ in found])[order],
+                                   np.array([w for _, w in found])[order], np.array([p in longer for p in own])[order]))
         self.byte_weight = -14.0
         self.clear()
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
+        self.n_nodes = self.n_edges = 0
         self.first, self.edge_to, self.edge_id = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
         self.log_prob, self.running = np.empty(0), np.empty(0)
 
@@ -101,28 +122,29 @@ class Lattices:
         points = self._points(text)
         sources, targets, ids, weights = [], [], [], []
         at, mixed, lone = place, np.zeros(len(text), np.uint64), place
-        for length in range(1, max(self.by_length) + 1):
+        for length, (keys, piece_ids, piece_weights, goes_on) in enumerate(self.by_length, 1):
             inside = room[at] >= length  # only pieces that end within their word
             at = at[inside]
             mixed = mixed[inside] * _PRIME + points[at + length - 1] + np.uint64(1)
-            if length not in self.by_length:
-                continue
-            keys, piece_ids, piece_weights = self.by_length[length]
             found = np.searchsorted(keys, mixed).clip(max=len(keys) - 1)
-            hit = keys[found] == mixed
-            found, start = found[hit], node[at[hit]]
+            begun = keys[found] == mixed
+            whole = begun & (piece_ids[found] >= 0)
+            if length == 1:
+                lone = at[~whole]
+            start = node[at[whole]]
             sources.append(start)
             targets.append(start + length)
-            ids.append(piece_ids[found])
-            weights.append(piece_weights[found])
-            if length == 1:
-                lone = at[~hit]
+            ids.append(piece_ids[found[whole]])
+            weights.append(piece_weights[found[whole]])
+            begun &= goes_on[found]
+            at, mixed = at[begun], mixed[begun]
         points = points[lone].astype(np.int64)
         sources.append(node[lone])
         targets.append(node[lone] + 1)
-        ids.append(-1 - points)  # a character spelled in bytes
+        ids.append(np.where(points < 128, self.byte_ids[points % 128], -1 - points))  # spelled in bytes
         weights.append(self.byte_weight * (1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)))
-        source, target, piece, weight = map(np.concatenate, (sources, targets, ids, weights))
+        # Long pieces are the likeliest, so a draw finds its edge soonest if they come first.
+        source, target, piece, weight = (np.concatenate(x[::-1]) for x in (sources, targets, ids, weights))
 
         n_nodes = len(text) + len(words)
         to_end = np.zeros(n_nodes, np.int64)
@@ -138,6 +160,7 @@ class Lattices:
             starts = np.flatnonzero(np.r_[True, np.diff(source[some]) > 0])
             below[source[some[starts]]] = np.logaddexp.reduceat(weight[some] + below[target[some]], starts)
         log_prob = weight + below[target] - below[source]
+        log_prob[np.abs(log_prob) < 1e-12] = 0  # the only edge of its node
         total = np.cumsum(np.exp(log_prob))
         first = np.searchsorted(source, np.arange(n_nodes))
         before = np.concatenate(([0.0], total))[first]
@@ -145,15 +168,15 @@ class Lattices:
         last = np.flatnonzero(np.r_[np.diff(source) > 0, True])
         running[last] = 2.0
 
-        nodes, edges = len(self.first), len(self.edge_to)
+        nodes, edges = self.n_nodes, self.n_edges
         starts = np.cumsum(lengths + 1) - lengths - 1
         self.known.update(zip(words, (starts + nodes).tolist()))
-        has_edges = to_end > 0
-        self.first = np.concatenate([self.first, np.where(has_edges, first + edges, -1)])
-        self.edge_to = np.concatenate([self.edge_to, (target + nodes).astype(np.int32)])
-        self.edge_id = np.concatenate([self.edge_id, piece.astype(np.int32)])
-        self.log_prob = np.concatenate([self.log_prob, log_prob])
-        self.running = np.concatenate([self.running, running])
+        self.first = _extended(self.first, nodes, np.where(to_end > 0, first + edges, -1))
+        self.edge_to = _extended(self.edge_to, edges, target + nodes)
+        self.edge_id = _extended(self.edge_id, edges, piece)
+        self.log_prob = _extended(self.log_prob, edges, log_prob)
+        self.running = _extended(self.running, edges, running)
+        self.n_nodes, self.n_edges = nodes + n_nodes, edges + len(piece)
 
     def nodes_of(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The first lattice node of every word of every text."""
@@ -165,32 +188,33 @@ class Lattices:
             self.add(new)
         return [np.fromiter(map(self.known.__getitem__, t), np.int64, len(t)) for t in texts]
 
-    def walk(self, node: np.ndarray, *key: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """Draw a path from each node to its word's end: the walkers' numbers and edges, in order."""
-        who = np.arange(len(node))
-        noise = np.broadcast_to(_mixed(*key), who.shape)
-        walkers, edges = [], []
-        step = 0
+    def walk(self, node: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Draw a path from each node to its word's end, given a hash for each.
+
+        Returns the edges of all paths, one path after the other, and where
+        each path begins, with the end of the last.
+        """
+        who, lengths = np.arange(len(node)), np.zeros(len(node), np.int64)
+        steps = []
         while True:
             edge = self.first[node]
-            live = edge >= 0
-            who, edge, noise = who[live], edge[live], noise[live]
+            live = np.flatnonzero(edge >= 0)
+            who, edge, noise = who[live], edge[live], noise[live] + _STEP
             if not len(who):
                 break
-            u = _uniform(noise, step)
+            u = _uniform(_scrambled(noise))
             late = np.flatnonzero(self.running[edge] < u)
             while len(late):
                 edge[late] += 1
                 late = late[self.running[edge[late]] < u[late]]
-            walkers.append(who)
-            edges.append(edge)
+            steps.append((who, edge))
+            lengths[who] = len(steps)
             node = self.edge_to[edge]
-            step += 1
-        if not edges:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        walkers_all, edges_all = np.concatenate(walkers), np.concatenate(edges)
-        order = np.argsort(walkers_all, kind="stable")
-        return walkers_all[order], edges_all[order]
+        begins = np.concatenate(([0], np.cumsum(lengths)))
+        path = np.empty(begins[-1], np.int64)
+        for step, (who, edge) in enumerate(steps):
+            path[begins[who] + step] = edge
+        return path, begins
 
     def ids_of(self, edges: np.ndarray) -> np.ndarray:
         """Piece ids of a path, characters without a piece spelled in bytes."""
@@ -207,8 +231,7 @@ class Lattices:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that piece ids stand for."""
-        text = b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text.replace(BLANK, " ").removeprefix(" ")
+        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
 def units(text: str) -> list[str]:
@@ -216,60 +239,69 @@ def units(text: str) -> list[str]:
     return _UNIT.findall(BLANK + text.replace(" ", BLANK)) if text else []
 
 
-def _cut_gumbel(log_mass: np.ndarray, most: float, u: np.ndarray) -> np.ndarray:
+def _cut_gumbel(log_mass: float, most: float, u: float) -> float:
     """The largest of Gumbel draws with this total log-mass, given that it is at most ``most``."""
-    return log_mass - np.log(np.exp(log_mass - most) - np.log(u))
+    return float(log_mass - np.logaddexp(log_mass - most, np.log(-np.log(u))))
 
 
-def search(lattices: Lattices, paths: list[tuple[np.ndarray, np.ndarray]], key: int, seed: int):
-    """Best-first search for as many different segmentations as there are ``paths``.
+def search(lattices: Lattices, drawn: list[tuple[np.ndarray, np.ndarray]], key: int, seed: int):
+    """Best-first search for as many different segmentations as there are paths ``drawn``.
 
-    ``paths`` holds independent draws for all words of one text: the word and
-    the edge of every step.  The first is the best segmentation.  Each further
-    one leaves an earlier one at some step, takes another edge there, and goes
-    on freely.  Returns the edges of each and the threshold that the next one
-    would have reached.
+    ``drawn`` holds independent paths through all words of one text, and where
+    each word begins in them.  The first is the best segmentation.  All others
+    leave it at some step; those that do so within a stretch of steps form one
+    part of the lattice.  The part with the best value is opened at a step and
+    an edge drawn by their shares, the path goes on freely from there, and
+    what is left of the part is cut into smaller ones.  Returns the edges and
+    log-probability of each segmentation, and the value of the next best one.
     """
-    value = -np.log(-np.log(_uniform(key, seed, 0, 1 << 40)))
-    word, edge = paths[0]
-    found, branches, taken = [], [], {}
+    noise = map(float, _uniform(_mixed(key, seed, 1 << 41, np.arange(8 * len(drawn)))))
+    value = float(-np.log(-np.log(next(noise))))
+    found: list[tuple[np.ndarray, float]] = []
+    logs: list[tuple[np.ndarray, np.ndarray]] = []  # of each path: log-probability before each step, words' first steps
+    parts: list[tuple[float, int, int, int, tuple[int, ...]]] = []  # minus value, path, its steps, edges used up there
+
+    def offer(path: int, start: int, end: int, used: tuple[int, ...] = ()) -> None:
+        before = logs[path][0]
+        if used:
+            left = [e for e in _edges_at(lattices, used[0]) if e not in used]
+            mass = before[start] + np.logaddexp.reduce(lattices.log_prob[left]) if left else -np.inf
+        else:
+            share = -np.expm1(before[end] - before[start])
+            mass = before[start] + np.log(share) if share > 0 else -np.inf
+        if mass > -np.inf:
+            heapq.heappush(parts, (-_cut_gumbel(mass, value, next(noise)), path, start, end, used))
+
+    edges, words = drawn[0]
     free_from = 0
-    for k in range(len(paths)):
-        log_prob = lattices.log_prob[edge]
-        found.append((edge, float(log_prob.sum())))
-        # What else could have been chosen at every step since this path left its elder.
-        before = np.concatenate(([0.0], np.cumsum(log_prob)))[:-1]
-        with np.errstate(divide="ignore"):
-            rest = np.log(np.where(log_prob < -1e-12, -np.expm1(log_prob), 0))
-        mass = (before + rest)[free_from:]
-        draws = _cut_gumbel(mass, value, _uniform(key, seed, k, np.arange(free_from, len(edge)) + (1 << 41)))
-        draws[~np.isfinite(mass)] = -np.inf
-        branches.append((draws, free_from, word, edge, before))
-        best = max(range(len(branches)), key=lambda b: branches[b][0].max(initial=-np.inf))
-        draws, offset, old_word, old_edge, old_before = branches[best]
-        value = float(draws.max(initial=-np.inf))
-        if k + 1 == len(paths) or value == -np.inf:
-            break
-        step = int(draws.argmax()) + offset
-        used = taken.setdefault((best, step), {int(old_edge[step])})
-        # Another edge of the same node, by its share of what is left there.
-        node_edges = _edges_at(lattices, int(old_edge[step]))
-        left = np.array([e for e in node_edges if e not in used])
+    while True:
+        before = np.concatenate(([0.0], np.cumsum(lattices.log_prob[edges])))
+        found.append((edges, float(before[-1])))
+        logs.append((before, words))
+        offer(len(found) - 1, free_from, len(edges))
+        if len(found) == len(drawn) or not parts:
+            return found, -parts[0][0] if parts else -np.inf
+        value, path, start, end, used = heapq.heappop(parts)
+        value = -value
+        old, (before, words) = found[path][0], logs[path]
+        step = start
+        if not used:
+            fall = before[start] - before[start + 1:end + 1]
+            wanted = -np.log1p(next(noise) * np.expm1(-fall[-1]))
+            step += int(np.searchsorted(fall, min(wanted, np.nextafter(fall[-1], 0)), side="right"))
+            offer(path, start, step)
+            offer(path, step + 1, end)
+            used = (int(old[step]),)
+        left = [e for e in _edges_at(lattices, used[0]) if e not in used]
         share = np.cumsum(np.exp(lattices.log_prob[left]))
-        pick = int(left[min(np.searchsorted(share, _uniform(key, seed, k, 1 << 42) * share[-1]), len(left) - 1)])
-        used.add(pick)
-        left = left[left != pick]
-        draws[step - offset] = _cut_gumbel(
-            np.array(old_before[step] + np.log(np.exp(lattices.log_prob[left]).sum())), value,
-            _uniform(key, seed, k, 1 << 43)) if len(left) else -np.inf
-        own = int(old_word[step])
-        _, tail = lattices.walk(lattices.edge_to[[pick]], key, seed, k, (1 << 44) + own)
-        new_word, new_edge = paths[k + 1]
-        later = np.searchsorted(new_word, own, side="right")
-        word = np.concatenate([old_word[:step], np.full(1 + len(tail), own), new_word[later:]])
-        edge = np.concatenate([old_edge[:step], [pick], tail, new_edge[later:]])
+        pick = left[min(int(np.searchsorted(share, next(noise) * share[-1])), len(left) - 1)]
+        offer(path, step, step + 1, (*used, pick))
+        word = int(np.searchsorted(words, step, side="right"))  # the first word after the step
+        tail, _ = lattices.walk(lattices.edge_to[[pick]], _mixed(key, seed, len(found), 1 << 42))
+        later, later_words = drawn[len(found)]
+        edges = np.concatenate([old[:step], [pick], tail, later[later_words[word]:]])
+        words = np.concatenate([words[:word], later_words[word:] + (step + 1 + len(tail) - later_words[word])])
         free_from = step + 1
-    return found, value
 
 
 def _edges_at(lattices: Lattices, edge: int) -> range:
@@ -313,19 +345,18 @@ def _sampled(own: Lattices, doc_ids: list, texts: list, samples: int, seed: int)
     nodes = own.nodes_of([units(t) for t in texts])
     lengths = np.array([len(x) for x in nodes])
     keys = np.array([(d or 0) % (1 << 63) for d in doc_ids], np.int64)
-    flat, key = np.concatenate(nodes), np.repeat(keys, lengths)
-    starts = np.cumsum(lengths) - lengths
-    word = np.arange(len(flat)) - np.repeat(starts, lengths)
-    drawn = []
-    for k in range(samples):
-        who, edge = own.walk(flat, key, seed, k, word)
-        drawn.append((np.searchsorted(who, np.append(starts, len(flat))), word[who] if len(who) else who, edge))
+    flat, starts = np.concatenate(nodes), np.concatenate(([0], np.cumsum(lengths)))
+    word = (np.arange(len(flat)) - np.repeat(starts[:-1], lengths)).astype(np.uint64) * _STEP
+    drawn = [own.walk(flat, _scrambled(np.repeat(_mixed(keys, seed, k), lengths) + word)) for k in range(samples)]
     rows = []
     for d, (doc_id, text) in enumerate(zip(doc_ids, texts)):
         if not text:
             rows.append((doc_id, 0, b"", 0.0, 0.0, True))
             continue
-        paths = [(w[cut[d]:cut[d + 1]], e[cut[d]:cut[d + 1]]) for cut, w, e in drawn]
+        paths = []
+        for path, begins in drawn:
+            words = begins[starts[d]:starts[d + 1] + 1]
+            paths.append((path[words[0]:words[-1]], words - words[0]))
         found, threshold = search(own, paths, int(keys[d]), seed)
         for k, (edges, log_prob) in enumerate(found):
             ids = own.ids_of(edges)

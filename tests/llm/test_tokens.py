@@ -42,6 +42,14 @@ def test_samples_follow_the_lattice_without_replacement():
             assert abs(pairs[a, b] / n - want) < 5 * (want / n) ** 0.5 + 1e-3
 
 
+def test_all_segmentations_are_found_before_the_search_ends():
+    own = subword_sampling.Lattices(PIECES)
+    for key in range(20):
+        rows = subword_sampling._sampled(own, [key], ["on it"], 500, 3).to_pylist()
+        assert len({r["ids"] for r in rows}) == len(rows) < 500
+        assert abs(sum(exp(r["log_prob"]) for r in rows) - 1) < 1e-9
+
+
 def test_packing_places_every_token_once(spark, monkeypatch):
     monkeypatch.setattr(packing, "spread", lambda *_: 3)
     rng = np.random.default_rng(0)
