@@ -53,7 +53,8 @@ class ReplayResult:
     call.  ``timeline`` (ent, key, seq, present, attributes) has every entity row
     of the snapshot and every change of an entity; ``free_space`` (disk_id, seq,
     free_after) every call that may have changed a disk's room; ``disk_versions``
-    one row per unbroken stay of a disk.
+    one row per unbroken stay of a disk.  ``placements`` (photo_id, disk_id, seq,
+    call) has every copy of a photo that a call placed or took away.
     """
 
     outcomes: DataFrame
@@ -61,6 +62,7 @@ class ReplayResult:
     timeline: DataFrame
     free_space: DataFrame
     disk_versions: DataFrame
+    placements: DataFrame
 
 
 # ---------------------------------------------------------------------------
@@ -230,8 +232,9 @@ def _fold_tight_disk(pdf: pd.DataFrame) -> pd.DataFrame:
 
     Rows: ev in 'init' (placed in the snapshot), 'place', 'remove', 'refund'
     (a successful delete of a photo that may be on this disk), 'end' (the disk
-    is deleted).  Emits a row per call, per refund, the count at 'end', and
-    the final placements and free space if the version is still alive.
+    is deleted).  Emits a row per call, per refund, the count at 'end' with a
+    row per copy 'dropped' there, and the final placements and free space if
+    the version is still alive.
     """
     pdf = pdf.sort_values(["seq"], kind="stable")
     disk_id = int(pdf["disk_id"].iloc[0])
@@ -271,6 +274,7 @@ def _fold_tight_disk(pdf: pd.DataFrame) -> pd.DataFrame:
             out.append((disk_id, epoch, int(seq), ev, pid, None, free, int(hit)))
         elif ev == "end":
             out.append((disk_id, epoch, int(seq), ev, None, None, free, len(placed)))
+            out += [(disk_id, epoch, int(seq), "dropped", pid, None, None, 0) for pid in placed]
             ended = True
     if not ended:
         for pid in placed:
@@ -486,7 +490,18 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
         free_final = alive.join(version_free, ["disk_id", "d_epoch"]).select("disk_id", "free_space")
         free_history = fast_free.select("disk_id", "seq", "free_after").unionByName(
             folded.where("ev IN ('place', 'remove', 'refund')").select("disk_id", "seq", "free_after"))
+        fold_call = (F.when(F.col("ev") == "place", S.ADD_PHOTO_TO_DISK)
+                     .when(F.col("ev") == "remove", S.REMOVE_PHOTO_FROM_DISK)
+                     .when(F.col("ev") == "refund", S.DELETE_PHOTO).otherwise(S.DELETE_DISK))
+        placements = (
+            fast_calls.where(F.col("status") == S.OK).select("photo_id", "disk_id", "seq", "call")
+            .unionByName(pl.where(~is_call & ~F.col("tight") & F.col("linked")).select(
+                "photo_id", "disk_id", "seq",
+                F.when(F.col("tag") == "deleted", S.DELETE_PHOTO).otherwise(S.DELETE_DISK).alias("call")))
+            .unionByName(folded.where((F.col("status") == S.OK) | F.expr("ev = 'dropped' OR ev = 'refund' AND n > 0"))
+                         .select("photo_id", "disk_id", "seq", fold_call.alias("call"))))
     else:
+        placements = spark.createDataFrame([], "photo_id bigint, disk_id bigint, seq bigint, call string")
         pl_out = spark.createDataFrame([], "seq bigint, status string, free_space_after bigint")
         n_copies = spark.createDataFrame([], "seq bigint, n_copies bigint")
         disk_placements = spark.createDataFrame([], "seq bigint, n_placements bigint")
@@ -543,4 +558,4 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
         "disk_id", F.col("version").cast("int").alias("version"),
         F.when(F.col("d_epoch") != INIT_VERSION, F.col("d_epoch")).alias("added_seq"), "deleted_seq",
         F.col("f0").alias("start_free_space"), F.col("free_space").alias("final_free_space"))
-    return ReplayResult(outcomes, final, ent_tl, free_history, disk_versions)
+    return ReplayResult(outcomes, final, ent_tl, free_history, disk_versions, placements)

@@ -317,6 +317,13 @@ def lookups_at_request_time(spark, src):
         read_lookups(spark, src), log, replay(clean_inventory(_inv(spark, src)), log)))
 
 
+def last_copy_losses(spark, src):
+    """Each time a photo lost its last stored copy while the log was applied."""
+    inv = clean_inventory(_inv(spark, src))
+    return _stored_result(spark, "last_copy_losses", lambda: history.last_copy_losses(
+        inv, replay(inv, read_change_log(spark, src))))
+
+
 # ---------------------------------------------------------------------------
 # loading, saving and the store
 

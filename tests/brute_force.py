@@ -47,12 +47,15 @@ def clean_state(photo, disk, ram, pod, rod):
 
 
 def replay_model(photo, disk, ram, pod, rod, calls):
-    """Returns (outcomes by seq, final state).  ``calls`` are row dicts of the change log."""
+    """Returns (outcomes by seq, final state, losses of a photo's last copy).
+
+    ``calls`` are row dicts of the change log; a loss is (seq, photo id, call, disk id).
+    """
     photos, disks, rams, placed, attached = clean_state(photo, disk, ram, pod, rod)
     by_seq = {}
     for c in calls:
         by_seq.setdefault(c["seq"], c)
-    out = {}
+    out, losses = {}, []
     for seq in sorted(by_seq):
         c = by_seq[seq]
         call = c["call"]
@@ -117,6 +120,8 @@ def replay_model(photo, disk, ram, pod, rod, calls):
                 gp = [pr for pr in placed if pr[1] == did]
                 ga = [pr for pr in attached if pr[1] == did]
                 placed.difference_update(gp)
+                stored = {pr[0] for pr in placed}
+                losses += [(seq, pr[0], call, did) for pr in gp if pr[0] not in stored]
                 attached.difference_update(ga)
                 res.update(status=OK, n_placements=len(gp), n_attachments=len(ga))
         elif call == "delete_ram":
@@ -149,6 +154,8 @@ def replay_model(photo, disk, ram, pod, rod, calls):
             else:
                 if (pid, did) in placed:
                     placed.discard((pid, did))
+                    if not any(pr[0] == pid for pr in placed):
+                        losses.append((seq, pid, call, did))
                     disks[did]["free_space"] += photos[pid]["disk_size_needed"]
                     res["status"] = OK
                 else:
@@ -174,4 +181,4 @@ def replay_model(photo, disk, ram, pod, rod, calls):
         if call in ("add_photo_to_disk", "remove_photo_from_disk") and did in disks:
             res["free_space_after"] = disks[did]["free_space"]
         out[seq] = (call, res)
-    return out, (photos, disks, rams, placed, attached)
+    return out, (photos, disks, rams, placed, attached), losses
