@@ -22,6 +22,7 @@ from stowage.operators.clean import clean_attachments, clean_inventory, clean_pl
 from stowage.operators.replay import replay
 from stowage.session import new_run_dir, stage_scope
 from stowage.sources.tables import Inventory, read_change_log, read_inventory, read_lookups, write_inventory
+from stowage.streaming.replay_stream import resume_change_log
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -260,8 +261,11 @@ def detach_rams(spark, src):
     return _replay_job(spark, src, "detach_rams", (S.REMOVE_RAM_FROM_DISK,), ["seq", "status"])
 
 
-def replay_change_log(spark, src):
-    return _replay_job(spark, src, "replay_change_log", None, ["seq", "call", "status"])
+def replay_change_log(spark, src, work: str | None = None):
+    """Outcome of every logged call; with a lasting ``work`` folder a stopped run goes on where it was."""
+    outcomes, _ = resume_change_log(spark, read_change_log(spark, src), work or new_run_dir(spark, "replay_change_log"),
+                                    clean_inventory(_inv(spark, src)))
+    return outcomes.select("seq", "call", "status")
 
 
 def change_outcome_summary(spark, src):

@@ -13,6 +13,9 @@ stops half-way is simply re-run over the same previous version, and its
 folders are overwritten.  Calls enter the log in ascending seq; a delivery
 whose seq is not above the last applied one is a repeat and is skipped,
 after checking that it was indeed applied before.
+
+``resume_change_log`` applies a log that is already complete in the same way,
+in steps of ``SEQS_PER_STEP``, so that a stopped run goes on after its last step.
 """
 
 from __future__ import annotations
@@ -31,6 +34,9 @@ from stowage.sources.tables import Inventory, write_inventory
 from stowage.streaming.jobs import _read_batches, _run, read_log_stream
 
 _MARK = "_APPLIED"
+SEQS_PER_STEP = 1_000_000_000
+_OUTCOMES = ("seq bigint, call string, requested_at timestamp, status string, n_copies bigint, "
+             "n_placements bigint, n_attachments bigint, free_space_after bigint")
 
 
 class OutOfOrderCall(RuntimeError):
@@ -76,32 +82,71 @@ def run_change_log(spark: SparkSession, src: str, work: str, start: Inventory,
         earlier = [v for v in _versions(spark, state) if v < batch_id]
         inv, applied = _load(spark, state, earlier[-1])
         batch = batch.persist()
-        repeats = batch.where(F.col("seq") <= applied).select("seq").distinct()
-        if applied >= 0 and not repeats.isEmpty():
-            done = _read_batches(spark, outcomes_dir, "seq bigint").select("seq")
-            if not repeats.join(done, "seq", "left_anti").isEmpty():
-                raise OutOfOrderCall("a call arrived below the last applied seq")
+        _check_repeats(spark, outcomes_dir, batch, applied)
         new = batch.where(F.col("seq") > applied)
         top = new.agg(F.max("seq")).first()[0]
         if top is None:
             _commit(spark, inv, state, batch_id, applied)
             batch.unpersist()
             return
-        with stage_scope(spark):
-            result = replay(inv, new)
-            result.outcomes.select("seq", "call", "requested_at", "status", "n_copies", "n_placements",
-                                   "n_attachments", "free_space_after") \
-                .write.mode("overwrite").parquet(os.path.join(outcomes_dir, f"batch_id={batch_id}"))
-            _commit(spark, result.inventory, state, batch_id, int(top))
+        _apply_calls(spark, work, inv, new, batch_id, int(top))
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(work, "checkpoint"))
-    last = _versions(spark, state)[-1]
-    inv, _ = _load(spark, state, last)
-    committed = [v for v in _versions(spark, state) if v >= 0]
-    outcomes = _read_batches(spark, outcomes_dir,
-                             "seq bigint, call string, requested_at timestamp, status string, n_copies bigint, "
-                             "n_placements bigint, n_attachments bigint, free_space_after bigint")
+    return _applied_so_far(spark, work)
+
+
+def resume_change_log(spark: SparkSession, log: DataFrame, work: str, start: Inventory,
+                      seqs_per_step: int = SEQS_PER_STEP) -> tuple[DataFrame, Inventory]:
+    """Apply the calls of ``log`` that ``work`` doesn't hold yet; returns (all outcomes, current tables).
+
+    ``start``, a clean inventory, is where the first run begins.
+    """
+    state = os.path.join(work, "state")
+    versions = _versions(spark, state)
+    version, inv, applied = -1, start, -1
+    if versions:
+        version = versions[-1]
+        inv, applied = _load(spark, state, version)
+        _check_repeats(spark, os.path.join(work, "outcomes"), log, applied)
+    while True:
+        first = log.where(F.col("seq") > applied).agg(F.min("seq")).first()[0]
+        if first is None and version >= 0:
+            return _applied_so_far(spark, work)
+        first = 0 if first is None else first  # an empty log is one empty step
+        step = log.where((F.col("seq") >= first) & (F.col("seq") < first + seqs_per_step))
+        applied = max(applied, step.agg(F.max("seq")).first()[0] or 0)
+        version += 1
+        _apply_calls(spark, work, inv, step, version, applied)
+        inv, _ = _load(spark, state, version)
+
+
+def _check_repeats(spark: SparkSession, outcomes_dir: str, calls: DataFrame, applied: int) -> None:
+    """Fail if a call at or below the last applied seq was never applied."""
+    repeats = calls.where(F.col("seq") <= applied).select("seq").distinct()
+    if applied >= 0 and not repeats.isEmpty():
+        done = _read_batches(spark, outcomes_dir, "seq bigint").select("seq")
+        if not repeats.join(done, "seq", "left_anti").isEmpty():
+            raise OutOfOrderCall("a call arrived below the last applied seq")
+
+
+def _apply_calls(spark: SparkSession, work: str, inv: Inventory, calls: DataFrame, version: int, top: int) -> None:
+    """Apply ``calls``, the highest of which is ``top``, to ``inv`` and publish the result as ``version``."""
+    with stage_scope(spark):
+        result = replay(inv, calls)
+        result.outcomes.select("seq", "call", "requested_at", "status", "n_copies", "n_placements",
+                               "n_attachments", "free_space_after") \
+            .write.mode("overwrite").parquet(os.path.join(work, "outcomes", f"batch_id={version}"))
+        _commit(spark, result.inventory, os.path.join(work, "state"), version, top)
+
+
+def _applied_so_far(spark: SparkSession, work: str) -> tuple[DataFrame, Inventory]:
+    """The outcomes of all published versions, and the tables of the last."""
+    state = os.path.join(work, "state")
+    versions = _versions(spark, state)
+    inv, _ = _load(spark, state, versions[-1])
+    committed = [v for v in versions if v >= 0]
+    outcomes = _read_batches(spark, os.path.join(work, "outcomes"), _OUTCOMES)
     if committed:
         outcomes = outcomes.where(F.col("batch_id").isin(committed))
     return outcomes.drop("batch_id"), inv

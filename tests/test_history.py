@@ -4,11 +4,15 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from inventory_builder import T0, call, inventory, log, rows, write_tables
 from stowage import schema as S
+from stowage.operators.clean import clean_inventory
 from stowage.plans import batch
 from stowage.sources import catalog
+from stowage.sources.tables import read_change_log, read_inventory
+from stowage.streaming import replay_stream
 
 
 def _photo(i, size=4):
@@ -83,6 +87,30 @@ def test_lookups_see_the_past(spark, source):
     }
 
 
+def test_stopped_replay_goes_on_after_its_last_step(spark, source, scratch, monkeypatch):
+    calls, start = read_change_log(spark, source), clean_inventory(read_inventory(spark, source))
+    whole = rows(batch.replay_change_log(spark, source), "seq", "status")
+    assert len(whole) == 7
+    publish = replay_stream._commit
+
+    def stop_at_second(spark, inv, state, version, max_seq):
+        if version == 1:
+            raise KeyboardInterrupt
+        publish(spark, inv, state, version, max_seq)
+
+    monkeypatch.setattr(replay_stream, "_commit", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        replay_stream.resume_change_log(spark, calls, scratch, start, seqs_per_step=4)
+    monkeypatch.setattr(replay_stream, "_commit", publish)
+    outcomes, inv = replay_stream.resume_change_log(spark, calls, scratch, start, seqs_per_step=4)
+    assert rows(outcomes, "seq", "status") == whole
+    assert rows(inv.disk, "disk_id", "free_space") == [(10, 50), (11, 5)]
+    assert rows(batch.replay_change_log(spark, source, scratch), "seq", "status") == whole
+    late = calls.where("seq = 7").withColumn("seq", F.lit(0).cast("long"))
+    with pytest.raises(replay_stream.OutOfOrderCall):
+        replay_stream.resume_change_log(spark, calls.union(late), scratch, start)
+
+
 def test_tables_are_created_empty_once(spark, source, scratch):
     found = rows(batch.create_inventory_tables(spark, source), "table_name", "position", "column_name", "data_type",
                  "n_created", "n_imported")
