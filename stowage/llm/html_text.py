@@ -4,9 +4,9 @@ Menus, footers, adverts, comments and the like are cut out where the markup
 names them.  Every element left gets a density: its characters per tag, lowered
 where many of them are link text.  The subtree whose children have the largest
 sum of densities holds the main text.  The least density on the way from it up
-to the body is the threshold for its surroundings: next to the chosen subtree,
-neighbours at least as dense belong to the text as well.  An article or main
-element around the chosen subtree is taken whole.
+to the body is the threshold for the rest of the page: wherever an element is at
+least as dense, the subtree with the largest sum in it belongs to the text as
+well.  An article or main element around a chosen subtree is taken whole.
 """
 
 from __future__ import annotations
@@ -148,7 +148,7 @@ def _implied(at: Node, tag: str) -> Node:
     return node.parent if node.parent is not None else at
 
 
-def _measure(nodes: list[Node]) -> None:
+def _count(nodes: list[Node]) -> None:
     for node in reversed(nodes):
         own = sum(len(x) - x.count(" ") for x in node.parts if isinstance(x, str))
         node.chars += own
@@ -160,6 +160,9 @@ def _measure(nodes: list[Node]) -> None:
             up.tags += node.tags + 1
             up.link_chars += node.link_chars
             up.link_tags += node.link_tags
+
+
+def _measure(nodes: list[Node]) -> None:
     body = nodes[0]
     linked = body.link_chars / max(body.chars, 1)
     for node in nodes:
@@ -173,39 +176,50 @@ def _measure(nodes: list[Node]) -> None:
         node.parent.total += node.density
 
 
-def _write(node: Node, out: list[str]) -> None:
-    """The text below a node in page order, with a blank at both ends of every block."""
-    waiting: list = [node]
+def _weight(node: Node) -> tuple[float, int]:
+    return (node.total if node.parent is None else node.total or node.density), -node.tags
+
+
+def _chosen(nodes: list[Node]) -> set[Node]:
+    """The subtrees that hold the main text."""
+    peaks = {node: node for node in nodes}
+    for node in reversed(nodes[1:]):
+        peaks[node.parent] = max(peaks[node.parent], peaks[node], key=_weight)
+    best = node = max(nodes, key=_weight)
+    threshold = best.density
+    while node is not None:
+        threshold = min(threshold, node.density)
+        node = node.parent
+    articles: dict[Node | None, Node | None] = {None: None}
+    for node in nodes:
+        articles[node] = articles[node.parent] or (node if node.tag in ("article", "main") else None)
+    dense = [peaks[node] for node in nodes[1:] if node.chars and node.density >= threshold]
+    return {articles[node] or node for node in (best, *dense)}
+
+
+def _write(body: Node, chosen: set[Node]) -> str:
+    """The chosen subtrees and the loose text beside them in page order, with a blank at both ends of every block."""
+    beside = {node.parent for node in chosen}
+    out: list[str] = []
+    waiting: list = [(body, body in chosen)]
     while waiting:
-        x = waiting.pop()
+        x, inside = waiting.pop()
         if isinstance(x, str):
             out.append(x)
             continue
         parts = x.parts if x.tag in INLINE else [" ", *x.parts, " "]
-        waiting.extend(reversed(parts))
+        loose = inside or x in beside
+        waiting.extend((part, inside or part in chosen) for part in reversed(parts)
+                       if loose or not isinstance(part, str) or part == " ")
+    return "".join(out)
 
 
 def main_text(page: str) -> str:
     """The main text of one page, with single blanks; empty if it has none."""
     body, nodes = parse(page)
+    _count(nodes)
     _measure(nodes)
-    best = max(nodes, key=lambda n: (n.total or n.density if n is not body else n.total, -n.tags))
-    threshold, node, article = best.density, best, None
-    while node is not None:
-        threshold = min(threshold, node.density)
-        article = node if node.tag in ("article", "main") else article
-        node = node.parent
-    out: list[str] = []
-    if article is not None or best is body:
-        _write(article or body, out)
-    else:
-        around = best.parent
-        for part in around.parts:
-            if part is best or isinstance(part, Node) and part.density >= threshold:
-                _write(part, out)
-            elif isinstance(part, str):
-                out.append(part)
-    return " ".join("".join(out).split())
+    return " ".join(_write(body, _chosen(nodes)).split())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -73,6 +73,22 @@ def test_main_text(page, text):
     assert html_text.main_text(page or "") == text
 
 
+def _paragraphs(name, n, chars=250):
+    return "".join(f"<p>{(name + str(i) + ' text ') * (chars // 10)}</p>" for i in range(n))
+
+
+def _plain(markup):
+    return " ".join(re.sub("<[^>]*>", " ", markup).split())
+
+
+@pytest.mark.parametrize("second", [5, 3])
+def test_text_in_several_wrapped_sections(second):
+    one, two = _paragraphs("one", 5), _paragraphs("two", second)
+    links = "<div><ul>" + "<li><a href=x>Some other page</a>" * 9 + "</ul></div>"
+    page = f"<body><section><div>{one}</div></section>{links}<section><div>{two}</div></section></body>"
+    assert html_text.main_text(page) == _plain(one + two)
+
+
 def test_pages_with_odd_rows(spark):
     rows = [(1, "u", "<p>a b</p>", "x"), (1, "u", "<p>a b</p>", "x"), (2, None, None, None), (None, "v", "<p>c" * 2000, "y")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars string")
