@@ -7,6 +7,9 @@ sum of densities holds the main text.  The least density on the way from it up
 to the body is the threshold for the rest of the page: wherever an element is at
 least as dense, the subtree with the largest sum in it belongs to the text as
 well.  An article or main element around a chosen subtree is taken whole.
+
+A form may be a small part of a page, such as a search box, or wrap all of it.
+Small forms are cut out, unless most of the page's text stands in them.
 """
 
 from __future__ import annotations
@@ -33,7 +36,9 @@ RAW = frozenset("script style textarea title noscript template iframe".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text.
-ASIDE = frozenset("nav footer header aside form button select dialog menu head svg object video audio canvas".split())
+ASIDE = frozenset("nav footer header aside button select dialog menu head svg object video audio canvas".split())
+#: A form is small if it has fewer characters outside links than this, and less than this share of the page's.
+FORM_CHARS, FORM_SHARE = 500, 0.25
 #: Words in class, id and role that name such parts of a page.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu "
@@ -162,6 +167,39 @@ def _count(nodes: list[Node]) -> None:
             up.link_tags += node.link_tags
 
 
+def _without_small_forms(nodes: list[Node]) -> list[Node]:
+    """Cut small forms without an article or main element out of a counted tree, if most text is elsewhere."""
+    wrapping = set()
+    for node in nodes:
+        if node.tag in ("article", "main"):
+            while node is not None and node not in wrapping:
+                wrapping.add(node)
+                node = node.parent
+    plain = {node: node.chars - node.link_chars for node in nodes if node.tag == "form" or node.parent is None}
+    page = plain.pop(nodes[0])
+    small = {node for node, n in plain.items()
+             if node not in wrapping and (n < min(FORM_CHARS, FORM_SHARE * page) or not n)}
+    if 2 * sum(plain[node] for node in small) > page:
+        return nodes
+    gone, left = set(), []
+    for node in nodes:
+        if node.parent in gone:
+            gone.add(node)
+        elif node in small:
+            gone.add(node)
+            up = node.parent
+            up.parts[up.parts.index(node)] = " "
+            while up is not None:
+                up.chars -= node.chars
+                up.tags -= node.tags + 1
+                up.link_chars -= node.link_chars
+                up.link_tags -= node.link_tags
+                up = up.parent
+        else:
+            left.append(node)
+    return left
+
+
 def _measure(nodes: list[Node]) -> None:
     body = nodes[0]
     linked = body.link_chars / max(body.chars, 1)
@@ -218,6 +256,7 @@ def main_text(page: str) -> str:
     """The main text of one page, with single blanks; empty if it has none."""
     body, nodes = parse(page)
     _count(nodes)
+    nodes = _without_small_forms(nodes)
     _measure(nodes)
     return " ".join(_write(body, _chosen(nodes)).split())
 

@@ -89,6 +89,17 @@ def test_text_in_several_wrapped_sections(second):
     assert html_text.main_text(page) == _plain(one + two)
 
 
+def test_forms_around_text_and_small_forms():
+    text = _paragraphs("story", 4)
+    search = "<form action=find><label>Find a page</label><input name=q><button>Go</button></form>"
+    whole = "<body><form id=form1><input type=hidden name=state>{}<select><option>Choice</select></form></body>"
+    assert html_text.main_text(whole.format(f"<div>{text}</div>")) == _plain(text)
+    assert html_text.main_text(whole.format("<article><p>Short story.</p></article>")) == "Short story."
+    assert html_text.main_text(f"<body><div>{text}{search}</div></body>") == _plain(text)
+    offers = [f"<form><div>{_paragraphs(name, 3)}</div><button>Order</button></form>" for name in "abcdef"]
+    assert html_text.main_text("".join(offers)) == _plain("".join(offers).replace("Order", ""))
+
+
 def test_pages_with_odd_rows(spark):
     rows = [(1, "u", "<p>a b</p>", "x"), (1, "u", "<p>a b</p>", "x"), (2, None, None, None), (None, "v", "<p>c" * 2000, "y")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars string")
