@@ -58,6 +58,24 @@ def test_license_notices(spark):
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_wrapped_notices_and_full_licenses(spark):
+    full = {name: text for name, (text,) in license_scan.full_texts().items()}
+    prose = "\n".join(f"line {i} tells of thing{i} and of place{i}" for i in range(60))
+    rows = [(1, f"{prose}\nThis work is licensed under the GNU General\nPublic License, version 3.\n{prose}"),
+            (2, f"{prose}\nRedistribution and use in source and binary forms, with or\nwithout modification, are permitted "
+                f"provided that the following conditions are met:\n{prose}"),
+            (3, prose), (5, "Released under the MIT License.\n" * 2), (4, f"This code is released under the MIT License and\n{prose}")]
+    names = sorted(full)
+    rows += [(10 + i, f"{prose}\n{full[name]}\n{prose}") for i, name in enumerate(names)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {
+        (1, "GPL-3.0"), (2, "BSD-3-Clause"), (4, "MIT"), (5, "MIT"), *((10 + i, name) for i, name in enumerate(names))}
+    assert all(r.similarity == 1 for r in found)
+    assert {r.doc_id: r.n_passages for r in found if r.doc_id < 10} == {1: 1, 2: 1, 4: 1, 5: 2}
+    assert next(r for r in found if r.doc_id == 1)[3:] == (
+        1, "This work is licensed under the GNU General\nPublic License, version 3.")
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("just text", "just text"), ("<p>", ""), ("<nav>a</nav><footer>b</footer>", ""),
     ("<title>t</title><body><p>One &amp; two&nbsp;three<br>four<p>five</body>", "One & two three four five"),
