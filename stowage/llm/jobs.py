@@ -44,10 +44,10 @@ def _with_decision(scored: DataFrame, least: float) -> DataFrame:
 
 
 def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Log-probability of every document under a word-pair model of four fifths of them."""
+    """Log-probability of every document under a three-word model of four fifths of them."""
     held_out = fold_of(F.col("doc_id")) == LM_HELD_OUT
     docs = _read(spark, source_dir, "documents").select("doc_id", "text", (~held_out).alias("trains"))
-    return ngram_model.score_texts(docs).select(
+    return ngram_model.score_texts(docs, order=3).select(
         "doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -1,20 +1,21 @@
-"""Score texts with a word-pair language model learned from the same table.
+"""Score texts with an n-gram language model learned from the same table.
 
-The model is a weighted automaton.  Each word seen in training is a state; an
-arc leads from a state to the next word and carries the smoothed probability of
-that pair; a failure arc leads from each state to the root, which has an arc
-for every word.  A text is read once from left to right: the current state's
-arc is taken if there is one, else the failure arc and then the root's, and the
-log-probabilities add up.  With ``c`` for training counts and ``p0`` for the
-root's probabilities, pairs are smoothed by a Dirichlet prior:
+The model is a weighted automaton.  Each run of up to ``order`` - 1 words seen
+in training is a state; an arc leads from a state to the next word and carries
+its smoothed probability there; a failure arc leads from each state to that of
+the run without its first word, and at last to the root, which has an arc for
+every word.  A text is read once from left to right: failure arcs are followed
+until a state has an arc for the next word, and the log-probabilities add up.
+With ``c`` for training counts and ``h'`` for a run ``h`` without its first
+word, runs are smoothed by a Dirichlet prior:
 
-    p(w | v) = (c(v w) + prior * p0(w)) / (c(v) + prior)
+    p(w | h) = (c(h w) + prior * p(w | h')) / (c(h) + prior)
 
-so the failure arc of ``v`` weighs ``prior / (c(v) + prior)``.
+so the failure arc of ``h`` weighs ``prior / (c(h) + prior)``.
 
 The automaton grows with the corpus and is never held in one place.  Documents
 are dealt into blocks.  Each block asks for the counts of its own words and
-pairs, and gets just the part of the automaton that its texts can reach.  Keys
+runs, and gets just the part of the automaton that its texts can reach.  Keys
 are 64-bit hashes.  They travel as sorted arrays cut by value range, compressed
 as differences, and the answers hold only counts in the order of the keys asked.
 """
@@ -50,12 +51,15 @@ def _word_keys(texts: Iterable[bytes]) -> list[np.ndarray]:
     return out
 
 
-def _pair_keys(words: np.ndarray) -> np.ndarray:
-    """Hash of each word with the one before it; the first follows an end."""
-    before = np.concatenate(([END], words[:-1]))
-    mixed = (before ^ (before >> np.uint64(29))) * _MIX + words
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
-    return mixed ^ (mixed >> np.uint64(31))
+def _run_keys(words: np.ndarray, order: int) -> np.ndarray:
+    """Hash of each word with the ``order`` - 1 before it; one end stands before the first word."""
+    keys = words
+    for _ in range(order - 1):
+        before = np.concatenate(([END], keys[:-1]))
+        mixed = (before ^ (before >> np.uint64(29))) * _MIX + words
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
+        keys = mixed ^ (mixed >> np.uint64(31))
+    return keys[max(order - 2, 0):]
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -76,17 +80,18 @@ def _ranges(keys: np.ndarray, n: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(keys, bounds), [len(keys)]))
 
 
-def _asked(rows: pa.Table, n_ranges: int) -> pa.Table:
-    """One block's distinct words and pairs with their training counts, cut by range."""
+def _asked(rows: pa.Table, n_ranges: int, longest: int) -> pa.Table:
+    """One block's distinct words and runs with their training counts, cut by range."""
     texts = _word_keys(text_bytes(rows["text"].combine_chunks()))
     trains = rows["trains"].to_pylist()
     out = []
-    for order, keys_of in ((1, lambda x: x), (2, _pair_keys)):
-        every = np.concatenate([keys_of(x) for x in texts])
-        weight = np.repeat(np.array(trains, np.int64), [len(x) for x in texts])
+    for order in range(1, longest + 1):
+        runs = [_run_keys(x, order) for x in texts]
+        every = np.concatenate(runs)
+        weight = np.repeat(np.array(trains, np.int64), [len(x) for x in runs])
         keys, place = np.unique(every, return_inverse=True)
         counts = np.bincount(place, weight, len(keys))
-        del every, weight, place
+        del runs, every, weight, place
         cuts = _ranges(keys, n_ranges)
         out += [(order, k, _squeezed(np.diff(keys[a:b], prepend=np.uint64(0))), _squeezed(counts[a:b]))
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
@@ -113,52 +118,49 @@ def _answered(rows: pa.Table) -> pa.Table:
     })
 
 
-def traverse(arcs: list[float], roots: list[float], failures: list[float], start: float) -> float:
-    """Log-probability of one text: ``arcs`` are NaN where the current state has none.
+def traverse(roots: list[float], levels: list[tuple[list[float], list[float]]]) -> float:
+    """Log-probability of one text, by token.
 
-    ``failures`` holds, by token, the failure weight of the state it leads to;
-    ``start`` is that of the first state.
+    ``levels`` holds, longest runs first, the arcs from the state there (NaN
+    where it has none) and the weights of its failure arc.
     """
-    total, failure = 0.0, start
-    for arc, root, next_failure in zip(arcs, roots, failures):
-        if arc == arc:
-            total += arc
-        else:
-            total += failure + root
-        failure = next_failure
-    return total
+    steps = roots
+    for arcs, failures in reversed(levels):
+        steps = [arc if arc == arc else failure + lower for arc, failure, lower in zip(arcs, failures, steps)]
+    return sum(steps)
 
 
-def _scored(rows: pa.Table, answers: pa.Table, n: int, v: int, prior: float) -> pa.Table:
+def _scored(rows: pa.Table, answers: pa.Table, n: int, v: int, prior: float, longest: int) -> pa.Table:
     texts = _word_keys(text_bytes(rows["text"].combine_chunks()))
     lengths = np.array([len(x) for x in texts])
     words = np.concatenate(texts)
     answers = answers.sort_by([("order", "ascending"), ("range", "ascending")])
-    parts = {1: [], 2: []}
+    parts = {order: [np.zeros(0, np.uint64)] for order in range(1, longest + 1)}
     for order, totals in zip(answers["order"].to_pylist(), answers["totals"]):
         parts[order].append(_opened(totals.as_py()))
-    word_counts, pair_counts = (np.concatenate(parts[k]).astype(np.float64) for k in (1, 2))
 
     keys, word_at = np.unique(words, return_inverse=True)
-    root = np.log10((word_counts + 0.5) / (n + 0.5 * (v + 1)))
-    failure = np.log10(prior / (word_counts + prior))
-    start = failure[np.searchsorted(keys, END)]
-    pairs = np.concatenate([_pair_keys(x) for x in texts])
-    _, first, pair_at = np.unique(pairs, return_index=True, return_inverse=True)
-    before = np.concatenate(([0], word_at[:-1]))
-    before[np.concatenate(([0], np.cumsum(lengths)[:-1]))] = np.searchsorted(keys, END)
-    context = word_counts[before[first]]
-    with np.errstate(divide="ignore"):
-        arc = np.where(pair_counts > 0,
-                       np.log10((pair_counts + prior * 10 ** root[word_at[first]]) / (context + prior)), np.nan)
-
+    word_counts = np.concatenate(parts[1]).astype(np.float64)
+    counts = word_counts[word_at]
+    root = np.log10((counts + 0.5) / (n + 0.5 * (v + 1)))
     ends = np.cumsum(lengths)
+    place = np.arange(len(words)) - np.repeat(ends - lengths, lengths)
+    known_words, chance, levels = counts > 0, 10 ** root, []
+    for order in range(2, longest + 1):
+        context = np.concatenate(([0], counts[:-1]))
+        context[place == 0] = word_counts[np.searchsorted(keys, END)] if order == 2 else 0
+        context[place < order - 2] = 0
+        _, run_at = np.unique(np.concatenate([_run_keys(x, order) for x in texts]), return_inverse=True)
+        counts = np.zeros(len(words))
+        counts[place >= order - 2] = np.concatenate(parts[order]).astype(np.float64)[run_at]
+        chance = (counts + prior * chance) / (context + prior)
+        levels.insert(0, (np.where(counts > 0, np.log10(chance), np.nan), np.log10(prior / (context + prior))))
+
     known, base, score = [], [], []
     for a, b in zip(ends - lengths, ends):
-        w = word_at[a:b]
-        known.append(int((word_counts[w] > 0).sum()))
-        base.append(float(root[w].sum()))
-        score.append(traverse(arc[pair_at[a:b]].tolist(), root[w].tolist(), failure[w].tolist(), start))
+        known.append(int(known_words[a:b].sum()))
+        base.append(float(root[a:b].sum()))
+        score.append(traverse(root[a:b].tolist(), [(x[a:b].tolist(), y[a:b].tolist()) for x, y in levels]))
     return pa.table({"doc_id": rows["doc_id"], "trains": rows["trains"], "n_tokens": pa.array(lengths, pa.int64()),
                      "n_known": pa.array(known, pa.int64()), "train_tokens": pa.array([n] * len(texts), pa.int64()),
                      "base_score": pa.array(base, pa.float64()), "score": pa.array(score, pa.float64())})
@@ -168,11 +170,12 @@ SCORES = ("doc_id long, trains boolean, n_tokens long, n_known long, train_token
           "base_score double, score double")
 
 
-def score_texts(docs: DataFrame, trains: str = "trains", prior: float = 300.0) -> DataFrame:
+def score_texts(docs: DataFrame, trains: str = "trains", prior: float = 300.0, order: int = 2) -> DataFrame:
     """Score every row of ``docs`` with a model of those where column ``trains`` is true; see ``SCORES``.
 
     ``docs`` needs ``doc_id``, ``text`` and the boolean ``trains`` (null:
-    false); other columns are ignored.  ``score`` is the model's log10
+    false); other columns are ignored.  Each word's probability depends on the
+    ``order`` - 1 words before it.  ``score`` is the model's log10
     probability of the text, ``base_score`` that of its single words alone.  A
     null or empty text is an end alone.  With no training text, every word has
     the probability of an unknown one.  Repeated rows count and are scored as
@@ -184,9 +187,9 @@ def score_texts(docs: DataFrame, trains: str = "trains", prior: float = 300.0) -
         F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(F.col(trains), F.lit(False)).alias("trains"),
         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int").alias("block"))
     asked = rows.groupBy("block").applyInArrow(
-        lambda t: _asked(t, n_ranges), "block int, `order` int, `range` int, keys binary, counts binary")
+        lambda t: _asked(t, n_ranges, order), "block int, `order` int, `range` int, keys binary, counts binary")
     answers = saved(asked.groupBy("order", "range").applyInArrow(
         _answered, "block int, `order` int, `range` int, totals binary, tokens long, distinct long"))
     n, v = answers.where("`order` = 1").agg(F.sum("tokens"), F.sum("distinct")).first()
     return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        lambda t, a: _scored(t, a, n or 0, v or 0, prior), SCORES)
+        lambda t, a: _scored(t, a, n or 0, v or 0, prior, order), SCORES)

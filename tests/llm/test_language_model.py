@@ -1,4 +1,4 @@
-"""The word-pair model against a plain count of the same texts."""
+"""The n-gram model against a plain count of the same texts."""
 
 import math
 import re
@@ -39,6 +39,26 @@ def test_scores_match_a_plain_count(spark, monkeypatch):
         assert math.isclose(f[4], w[4], rel_tol=1e-9) and math.isclose(f[5], w[5], rel_tol=1e-9)
 
 
+def test_longer_context_matches_a_plain_count(spark):
+    texts = ["a b c a b d", "a b c", "", "x b c a", "b c a b c"]
+    one, two, three = Counter(), Counter(), Counter()
+    for text in texts:
+        w = [None, *text.split(), None]
+        one.update(w[1:])
+        two.update(zip(w, w[1:]))
+        three.update(zip(w, w[1:], w[2:]))
+    docs = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "doc_id long, text string, trains boolean")
+    for row in ngram_model.score_texts(docs, prior=2.0, order=3).collect():
+        w, score = [None, *texts[row.doc_id].split(), None], 0
+        for i in range(1, len(w)):
+            chance = (one[w[i]] + 0.5) / (sum(one.values()) + 0.5 * (len(one) + 1))
+            chance = (two[w[i - 1], w[i]] + 2 * chance) / (one[w[i - 1]] + 2)
+            if i > 1:
+                chance = (three[w[i - 2], w[i - 1], w[i]] + 2 * chance) / (two[w[i - 2], w[i - 1]] + 2)
+            score += math.log10(chance)
+        assert math.isclose(row.score, score, rel_tol=1e-9)
+
+
 def test_empty_and_untrained_tables(spark):
     docs = spark.createDataFrame([(1, "a b", False)], "doc_id long, text string, trains boolean")
     row = ngram_model.score_texts(docs).first()
