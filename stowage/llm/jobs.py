@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stowage.llm import (
     embedding_dedup, html_text, license_scan, ngram_model, packing, quality_model, quality_rules, simhash,
-    subword_sampling, toxicity,
+    source_mix, subword_sampling, toxicity, whitening,
 )
 from stowage.llm.common import fold_of
 from stowage.sources.tables import table_path
@@ -110,3 +110,13 @@ def rate_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate links and components of all embeddings."""
     return embedding_dedup.near_vectors(_read(spark, source_dir, "embeddings"), least=0.98)
+
+
+def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 5, 2 and 1 in turn, takes from every document."""
+    return source_mix.mix_sources(_read(spark, source_dir, "documents"), pattern=(5, 2, 1))
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings on their first four principal components, with unit variance."""
+    return whitening.whiten(_read(spark, source_dir, "embeddings"), scale=256, components=4)
