@@ -8,9 +8,8 @@ The result is the same as a one-at-a-time loop, but the work is set-based:
    call depends only on the earlier adds and deletes of that key: a valid add
    always leaves the key present and a valid delete always leaves it absent,
    so the state before a call is the kind of the last such call (an as-of
-   lookup).  ``add_disk_and_photo`` couples a disk key with a photo key; it is
-   resolved in rounds (``_resolve_pairs``), each round deciding every such call
-   whose two keys have no undecided earlier call.
+   lookup).  ``add_disk_and_photo`` couples a disk key with a photo key, so such
+   calls are settled first, along their chains of clashes (``pair_inserts``).
 3. **Attachments.**  With the timelines known, a pair (module, disk) is attached
    just before a call iff its last attach/detach was an attach that happened
    after both entities' current versions began.  This is again an as-of lookup.
@@ -37,6 +36,7 @@ from pyspark.sql import types as T
 from stowage import schema as S
 from stowage.functions.checks import argument_reason
 from stowage.operators.integrity import distinct_calls
+from stowage.operators.pair_inserts import settle_pair_inserts
 from stowage.operators.scan import DEFAULT_BUCKET_WIDTH, asof_join, order_bucket, prefix_sum
 from stowage.session import checkpoint_root, materialize
 from stowage.sources.tables import Inventory
@@ -120,50 +120,6 @@ def _entity_events(valid: DataFrame, table: DataFrame, entity: str) -> DataFrame
     return init.unionByName(calls)
 
 
-def _resolve_pairs(photo_ev: DataFrame, disk_ev: DataFrame, bucket_width: int) -> DataFrame:
-    """(seq, pair_ok) for every add_disk_and_photo call.
-
-    A pair call succeeds iff neither key is present just before it.  Its own
-    effect depends on earlier pair calls on either key, so calls are decided in
-    rounds: a key's state is known when its last add/delete (or successful pair
-    call) says present, or says absent with no undecided pair call since.
-    """
-    pair_calls = photo_ev.where("op = 'pair'").select("seq", F.col("key").alias("p_key")) \
-        .join(disk_ev.where("op = 'pair'").select("seq", F.col("key").alias("d_key")), "seq")
-    status = pair_calls.select("seq", F.lit(None).cast("boolean").alias("ok")).transform(materialize)
-    p_keys = pair_calls.select(F.col("p_key").alias("key")).distinct()
-    d_keys = pair_calls.select(F.col("d_key").alias("key")).distinct()
-    p_ev = photo_ev.join(p_keys, "key", "left_semi").select("key", "seq", "op").transform(materialize)
-    d_ev = disk_ev.join(d_keys, "key", "left_semi").select("key", "seq", "op").transform(materialize)
-
-    def side(ev: DataFrame, st: DataFrame) -> DataFrame:
-        e = ev.join(st, "seq", "left")
-        setters = (e.where((F.col("op") != "pair") | F.col("ok"))
-                   .select("key", "seq", (F.col("op") != "del").alias("present")))
-        blockers = e.where((F.col("op") == "pair") & F.col("ok").isNull()).select("key", "seq")
-        probes = e.where((F.col("op") == "pair") & F.col("ok").isNull()).select("key", "seq")
-        looked = asof_join(probes, setters.withColumn("at", F.col("seq")), ["key"], ["present", "at"], "s_",
-                           bucket_width=bucket_width)
-        looked = asof_join(looked, blockers.withColumn("at", F.col("seq")), ["key"], ["at"], "b_",
-                           bucket_width=bucket_width)
-        known_present = F.coalesce(F.col("s_present"), F.lit(False))
-        known_absent = (~known_present) & (F.col("b_at").isNull()
-                                           | (F.col("b_at") < F.coalesce(F.col("s_at"), F.lit(INIT_VERSION - 1))))
-        return looked.select("seq", known_present.alias("present"), known_absent.alias("absent"))
-
-    while True:
-        undecided = status.where(F.col("ok").isNull())
-        if undecided.isEmpty():
-            return status.select("seq", F.col("ok").alias("pair_ok"))
-        ps = side(p_ev, status).withColumnsRenamed({"present": "pp", "absent": "pa"})
-        ds = side(d_ev, status).withColumnsRenamed({"present": "dp", "absent": "da"})
-        decided = (ps.join(ds, "seq")
-                   .select("seq", F.when(F.col("pp") | F.col("dp"), F.lit(False))
-                           .when(F.col("pa") & F.col("da"), F.lit(True)).alias("new_ok")))
-        status = (status.join(decided, "seq", "left")
-                  .select("seq", F.coalesce("ok", "new_ok").alias("ok")).transform(materialize))
-
-
 def _entity_outcomes(events: DataFrame, pair_ok: DataFrame, bucket_width: int) -> tuple[DataFrame, DataFrame]:
     """Statuses of add/delete calls and the timeline of state changes of one entity.
 
@@ -337,7 +293,7 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
     disk_ev = _entity_events(valid, inv.disk, S.DISK)
     ram_ev = _entity_events(valid, inv.ram, S.RAM)
     if S.ADD_DISK_AND_PHOTO in kinds:
-        pair_ok = _resolve_pairs(photo_ev, disk_ev, bucket_width)
+        pair_ok = settle_pair_inserts(*(ev.select("key", "seq", "op") for ev in (photo_ev, disk_ev)), bucket_width)
     else:
         pair_ok = spark.createDataFrame([], "seq bigint, pair_ok boolean")
     all_ev = (photo_ev.withColumn("ent", F.lit(S.PHOTO))
