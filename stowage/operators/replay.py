@@ -14,11 +14,10 @@ The result is the same as a one-at-a-time loop, but the work is set-based:
    just before a call iff its last attach/detach was an attach that happened
    after both entities' current versions began.  This is again an as-of lookup.
 4. **Placements.**  The same holds for (photo, disk) pairs, except that a
-   placement also needs room.  For a disk version whose starting free space
-   covers every placement ever requested on it, room never runs out and
-   placements follow the as-of rule; free space is a running total.  Only the
-   remaining disk versions, where room can run out, are folded call by call,
-   one disk version per group (``_fold_tight_disk``).
+   placement also needs room.  Room can run out only on a disk whose starting
+   free space doesn't cover every placement requested on it; ``capacity`` finds
+   the placements refused there.  All others follow the as-of rule, and free
+   space is a running total.
 
 Every stage is a join, an aggregate or a bucketed window (``scan``), so a hot
 key such as a shared archive disk is spread over many tasks.
@@ -28,13 +27,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stowage import schema as S
 from stowage.functions.checks import argument_reason
+from stowage.operators.capacity import refused_placements
 from stowage.operators.integrity import distinct_calls
 from stowage.operators.pair_inserts import settle_pair_inserts
 from stowage.operators.scan import DEFAULT_BUCKET_WIDTH, asof_join, order_bucket, prefix_sum
@@ -171,74 +169,6 @@ def _pair_state(probes: DataFrame, pair_setters: DataFrame, ent: str, at: str,
     return looked.withColumn("linked", F.coalesce(linked, F.lit(False))).drop("l_linked", "l__lseq")
 
 
-_FOLD_OUT = T.StructType([
-    T.StructField("disk_id", T.LongType()),
-    T.StructField("d_epoch", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("ev", T.StringType()),
-    T.StructField("photo_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("free_after", T.LongType()),
-    T.StructField("n", T.LongType()),
-])
-
-
-def _fold_tight_disk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one disk version's placement calls in seq order, where room can run out.
-
-    Rows: ev in 'init' (placed in the snapshot), 'place', 'remove', 'refund'
-    (a successful delete of a photo that may be on this disk), 'end' (the disk
-    is deleted).  Emits a row per call, per refund, the count at 'end' with a
-    row per copy 'dropped' there, and the final placements and free space if
-    the version is still alive.
-    """
-    pdf = pdf.sort_values(["seq"], kind="stable")
-    disk_id = int(pdf["disk_id"].iloc[0])
-    epoch = int(pdf["d_epoch"].iloc[0])
-    free = int(pdf["f0"].iloc[0])
-    placed: dict[int, int] = {}
-    out = []
-    ended = False
-    for seq, ev, pid, size, p_present in zip(pdf["seq"], pdf["ev"], pdf["photo_id"], pdf["size"],
-                                             pdf["p_present"]):
-        pid = None if pd.isna(pid) else int(pid)
-        if ev == "init":
-            placed[pid] = int(size)
-        elif ev == "place":
-            if not p_present:
-                status = S.NOT_EXISTS
-            elif pid in placed:
-                status = S.ALREADY_EXISTS
-            elif int(size) > free:
-                status = S.BAD_PARAMS
-            else:
-                status = S.OK
-                free -= int(size)
-                placed[pid] = int(size)
-            out.append((disk_id, epoch, int(seq), ev, pid, status, free, 0))
-        elif ev == "remove":
-            if pid in placed:
-                free += placed.pop(pid)
-                status = S.OK
-            else:
-                status = S.NOT_EXISTS
-            out.append((disk_id, epoch, int(seq), ev, pid, status, free, 0))
-        elif ev == "refund":
-            hit = pid in placed
-            if hit:
-                free += placed.pop(pid)
-            out.append((disk_id, epoch, int(seq), ev, pid, None, free, int(hit)))
-        elif ev == "end":
-            out.append((disk_id, epoch, int(seq), ev, None, None, free, len(placed)))
-            out += [(disk_id, epoch, int(seq), "dropped", pid, None, None, 0) for pid in placed]
-            ended = True
-    if not ended:
-        for pid in placed:
-            out.append((disk_id, epoch, None, "final_place", pid, None, None, 0))
-        out.append((disk_id, epoch, None, "final_free", None, None, free, 0))
-    return pd.DataFrame(out, columns=[f.name for f in _FOLD_OUT.fields])
-
-
 def _link_probes(calls: DataFrame, pairs: DataFrame, ent: str, del_entities: DataFrame, del_disks: DataFrame,
                  e_tl: DataFrame, d_tl: DataFrame, attrs: list[str], bucket_width: int) -> DataFrame:
     """All questions about one link table's pairs, with the state of both entities at that time.
@@ -256,6 +186,25 @@ def _link_probes(calls: DataFrame, pairs: DataFrame, ent: str, del_entities: Dat
                      bucket_width=bucket_width)
 
 
+def _refused(pl: DataFrame, versions: DataFrame, held: DataFrame, bucket_width: int) -> DataFrame:
+    """``seq`` of the placements for which a disk has no room.
+
+    ``pl`` has all placement calls and deletes with the state of photo and disk,
+    and ``held`` the copies of the snapshot with their photos.
+    """
+    stay = ["disk_id", "d_epoch"]
+    event = (F.when(F.col("tag") == "deleted", "refund").when(F.col("tag") != "call", None)
+             .when(F.col("call") == S.ADD_PHOTO_TO_DISK, "place").otherwise("remove"))
+    events = pl.where(F.col("e_present") & F.col("d_present")).select(
+        *stay, "seq", "photo_id", "size", event.alias("event"), F.greatest("e_epoch", "d_epoch").alias("since"))
+    demand = events.where("event = 'place'").groupBy(*stay).agg(F.sum("size").alias("demand"))
+    crowded = versions.join(demand, stay).where("demand > f0").select(*stay, "f0").transform(materialize)
+    held = held.select("disk_id", F.lit(INIT_VERSION).cast("bigint").alias("d_epoch"), F.lit(INIT_LINK).cast("bigint").alias("seq"),
+                       "photo_id", F.col("disk_size_needed").cast("bigint").alias("size"), F.lit("held").alias("event"),
+                       F.lit(INIT_VERSION).cast("bigint").alias("since"))
+    return refused_placements(events.where("event is not null").unionByName(held).join(crowded, stay), bucket_width)
+
+
 def _current(timeline: DataFrame, key: str, epoch: str) -> DataFrame:
     """The keys present after the last call and when their current versions began."""
     return (timeline.groupBy("key").agg(F.max("seq").alias(epoch), F.max_by("present", "seq").alias("_present"))
@@ -356,106 +305,53 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
         pl = _link_probes(pl_calls, place_pairs, "photo_id", del_photos, del_disks, p_tl, d_tl, ["disk_size_needed"],
                           bucket_width)
         pl = pl.withColumn("size", F.col("e_disk_size_needed").cast("bigint")).transform(materialize)
-        # Demand on each disk version: every placement whose photo and disk exist.
+        is_call, adds = F.col("tag") == "call", F.col("call") == S.ADD_PHOTO_TO_DISK
+        both_present = F.col("e_present") & F.col("d_present")
         versions = d_tl.where("present").select(F.col("key").alias("disk_id"), F.col("seq").alias("d_epoch"),
                                                 F.col("free_space").cast("bigint").alias("f0"))
-        is_call = F.col("tag") == "call"
-        demand = (pl.where(is_call & (F.col("call") == S.ADD_PHOTO_TO_DISK) & F.col("e_present") & F.col("d_present"))
-                  .groupBy("disk_id", "d_epoch").agg(F.sum("size").alias("demand")))
-        versions = (versions.join(demand, ["disk_id", "d_epoch"], "left")
-                    .withColumn("tight", F.coalesce(F.col("demand"), F.lit(0)) > F.col("f0"))
-                    .select("disk_id", "d_epoch", "f0", "tight")).transform(materialize)
-        pl = (pl.join(versions.select("disk_id", "d_epoch", "tight"), ["disk_id", "d_epoch"], "left")
-              .withColumn("tight", F.coalesce("tight", F.lit(False))))
+        refused = _refused(pl, versions, init_pl.join(inv.photo, "photo_id"), bucket_width)
+        pl = pl.join(refused.withColumn("refused", F.lit(True)), "seq", "left").withColumn(
+            "refused", F.coalesce("refused", F.lit(False)))
         place_setters = (
-            pl.where(is_call & ~F.col("tight")
-                     & ((F.col("call") == S.REMOVE_PHOTO_FROM_DISK) | (F.col("e_present") & F.col("d_present"))))
-            .select("photo_id", "disk_id", "seq", (F.col("call") == S.ADD_PHOTO_TO_DISK).alias("linked"))
+            pl.where(is_call & ~F.col("refused") & (~adds | both_present))
+            .select("photo_id", "disk_id", "seq", adds.alias("linked"))
             .unionByName(init_pl.select("photo_id", "disk_id", F.lit(INIT_LINK).cast("bigint").alias("seq"),
                                         F.lit(True).alias("linked")))
-        )
-        place_setters = place_setters.transform(materialize)
+        ).transform(materialize)
         pl = _pair_state(pl, place_setters, "photo_id", "seq", bucket_width).transform(materialize)
 
-        # Fast disk versions: status from pair state, free space as a running total.
-        fast_calls = pl.where(is_call & ~F.col("tight"))
-        fast_calls = fast_calls.withColumn("status", (
-            F.when(F.col("call") == S.ADD_PHOTO_TO_DISK,
-                   F.when(~(F.col("e_present") & F.col("d_present")), S.NOT_EXISTS)
-                   .when(F.col("linked"), S.ALREADY_EXISTS).otherwise(S.OK))
+        pl_calls = pl.where(is_call).withColumn("status", (
+            F.when(adds, F.when(~both_present, S.NOT_EXISTS).when(F.col("linked"), S.ALREADY_EXISTS)
+                   .when(F.col("refused"), S.BAD_PARAMS).otherwise(S.OK))
             .otherwise(F.when(F.col("linked"), S.OK).otherwise(S.NOT_EXISTS))))
-        delta = (F.when(F.col("status") != S.OK, F.lit(0))
-                 .when(F.col("call") == S.ADD_PHOTO_TO_DISK, -F.col("size")).otherwise(F.col("size")))
-        fast_deltas = fast_calls.where(F.col("d_present")).select("disk_id", "d_epoch", "seq", delta.alias("delta"))
-        fast_refunds = pl.where((F.col("tag") == "deleted") & ~F.col("tight") & F.col("linked")).select(
-            "disk_id", "d_epoch", "seq", F.col("size").alias("delta"))
-        all_deltas = fast_deltas.unionByName(fast_refunds)
-        running = prefix_sum(all_deltas, "delta", "acc", ["seq"], order_bucket(F.col("seq"), bucket_width),
-                             ["disk_id", "d_epoch"])
-        running = running.join(versions.select("disk_id", "d_epoch", "f0"), ["disk_id", "d_epoch"])
-        fast_free = running.select("seq", "disk_id", (F.col("f0") + F.col("acc")).alias("free_after"))
-        fast_out = (fast_calls.join(fast_free, ["seq", "disk_id"], "left")
-                    .select("seq", "status", F.when(F.col("d_present"), F.col("free_after")).alias("free_space_after")))
-
-        # Tight disk versions: fold in seq order, one group per disk version.
-        tight = versions.where("tight")
-        init_rows = (init_pl.join(inv.photo.select("photo_id", "disk_size_needed"), "photo_id")
-                     .select("disk_id", F.lit(INIT_VERSION).cast("bigint").alias("d_epoch"),
-                             F.lit(INIT_LINK).cast("bigint").alias("seq"), F.lit("init").alias("ev"), "photo_id",
-                             F.col("disk_size_needed").cast("bigint").alias("size"), F.lit(True).alias("p_present")))
-        in_tight = F.col("tight") & F.col("d_present")
-        tight_calls = pl.where(is_call & in_tight).select(
-            "disk_id", "d_epoch", "seq",
-            F.when(F.col("call") == S.ADD_PHOTO_TO_DISK, "place").otherwise("remove").alias("ev"),
-            "photo_id", "size", F.col("e_present").alias("p_present"))
-        tight_refunds = pl.where((F.col("tag") == "deleted") & in_tight).select(
-            "disk_id", "d_epoch", "seq", F.lit("refund").alias("ev"), "photo_id", "size",
-            F.lit(True).alias("p_present"))
-        tight_ends = pl.where((F.col("tag") == "disk_deleted") & in_tight).select(
-            "disk_id", "d_epoch", "seq").distinct().select(
-            "disk_id", "d_epoch", "seq", F.lit("end").alias("ev"), F.lit(None).cast("bigint").alias("photo_id"),
-            F.lit(None).cast("bigint").alias("size"), F.lit(True).alias("p_present"))
-        fold_in = (init_rows.unionByName(tight_calls).unionByName(tight_refunds).unionByName(tight_ends)
-                   .join(tight.select("disk_id", "d_epoch", "f0"), ["disk_id", "d_epoch"]))
-        folded = fold_in.groupBy("disk_id", "d_epoch").applyInPandas(_fold_tight_disk, _FOLD_OUT) \
-            .transform(materialize)
-        tight_out = folded.where(F.col("ev").isin("place", "remove")).select(
-            "seq", "status", F.col("free_after").alias("free_space_after"))
-        pl_out = fast_out.unionByName(tight_out)
+        delta = F.when(F.col("status") != S.OK, F.lit(0)).when(adds, -F.col("size")).otherwise(F.col("size"))
+        deltas = (pl_calls.where("d_present").select("disk_id", "d_epoch", "seq", delta.alias("delta"))
+                  .unionByName(pl.where((F.col("tag") == "deleted") & F.col("linked")).select(
+                      "disk_id", "d_epoch", "seq", F.col("size").alias("delta"))))
+        free_history = (prefix_sum(deltas, "delta", "acc", ["seq"], order_bucket(F.col("seq"), bucket_width),
+                                   ["disk_id", "d_epoch"])
+                        .join(versions, ["disk_id", "d_epoch"])
+                        .select("disk_id", "seq", (F.col("f0") + F.col("acc")).alias("free_after")))
+        pl_out = (pl_calls.join(free_history, ["seq", "disk_id"], "left")
+                  .select("seq", "status", F.when(F.col("d_present"), F.col("free_after")).alias("free_space_after")))
 
         # -- counts removed by successful deletes
-        n_copies = (pl.where((F.col("tag") == "deleted") & ~F.col("tight") & F.col("linked")).select("seq")
-                    .unionByName(folded.where("ev = 'refund' AND n > 0").select("seq"))
-                    .groupBy("seq").agg(F.count(F.lit(1)).alias("n_copies")))
-        disk_placements = (pl.where((F.col("tag") == "disk_deleted") & ~F.col("tight") & F.col("linked"))
-                           .groupBy("seq").agg(F.count(F.lit(1)).alias("n"))
-                           .unionByName(folded.where("ev = 'end'").select("seq", F.col("n")))
-                           .groupBy("seq").agg(F.sum("n").alias("n_placements")))
+        def removed(tag: str, out: str) -> DataFrame:
+            return pl.where((F.col("tag") == tag) & F.col("linked")).groupBy("seq").agg(F.count(F.lit(1)).alias(out))
+
+        n_copies, disk_placements = removed("deleted", "n_copies"), removed("disk_deleted", "n_placements")
 
         alive = _current(d_tl, "disk_id", "d_epoch")
-        roomy = alive.join(versions.where("NOT tight").select("disk_id", "d_epoch"), ["disk_id", "d_epoch"])
-        final_placed = (_final_links(place_setters, "photo_id", _current(p_tl, "photo_id", "e_epoch"), roomy)
-                        .unionByName(folded.where("ev = 'final_place'").select("photo_id", "disk_id")))
-        fast_totals = all_deltas.groupBy("disk_id", "d_epoch").agg(F.sum("delta").alias("acc"))
-        fold_free = folded.where("ev IN ('final_free', 'end')").select("disk_id", "d_epoch",
-                                                                      F.col("free_after").alias("fold_free"))
-        version_free = (versions.join(fast_totals, ["disk_id", "d_epoch"], "left")
-                        .join(fold_free, ["disk_id", "d_epoch"], "left")
-                        .select("disk_id", "d_epoch", "f0", F.when(F.col("tight"), F.col("fold_free"))
-                                .otherwise(F.col("f0") + F.coalesce("acc", F.lit(0))).alias("free_space")))
+        final_placed = _final_links(place_setters, "photo_id", _current(p_tl, "photo_id", "e_epoch"), alive)
+        totals = deltas.groupBy("disk_id", "d_epoch").agg(F.sum("delta").alias("acc"))
+        version_free = versions.join(totals, ["disk_id", "d_epoch"], "left").select(
+            "disk_id", "d_epoch", "f0", (F.col("f0") + F.coalesce("acc", F.lit(0))).alias("free_space"))
         free_final = alive.join(version_free, ["disk_id", "d_epoch"]).select("disk_id", "free_space")
-        free_history = fast_free.select("disk_id", "seq", "free_after").unionByName(
-            folded.where("ev IN ('place', 'remove', 'refund')").select("disk_id", "seq", "free_after"))
-        fold_call = (F.when(F.col("ev") == "place", S.ADD_PHOTO_TO_DISK)
-                     .when(F.col("ev") == "remove", S.REMOVE_PHOTO_FROM_DISK)
-                     .when(F.col("ev") == "refund", S.DELETE_PHOTO).otherwise(S.DELETE_DISK))
         placements = (
-            fast_calls.where(F.col("status") == S.OK).select("photo_id", "disk_id", "seq", "call")
-            .unionByName(pl.where(~is_call & ~F.col("tight") & F.col("linked")).select(
+            pl_calls.where(F.col("status") == S.OK).select("photo_id", "disk_id", "seq", "call")
+            .unionByName(pl.where(~is_call & F.col("linked")).select(
                 "photo_id", "disk_id", "seq",
-                F.when(F.col("tag") == "deleted", S.DELETE_PHOTO).otherwise(S.DELETE_DISK).alias("call")))
-            .unionByName(folded.where((F.col("status") == S.OK) | F.expr("ev = 'dropped' OR ev = 'refund' AND n > 0"))
-                         .select("photo_id", "disk_id", "seq", fold_call.alias("call"))))
+                F.when(F.col("tag") == "deleted", S.DELETE_PHOTO).otherwise(S.DELETE_DISK).alias("call"))))
     else:
         placements = spark.createDataFrame([], "photo_id bigint, disk_id bigint, seq bigint, call string")
         pl_out = spark.createDataFrame([], "seq bigint, status string, free_space_after bigint")

@@ -56,6 +56,37 @@ def prefix_sum(
     )
 
 
+def running(
+    df: DataFrame,
+    values: dict[str, tuple[str, Column]],
+    keys: Sequence[str],
+    order: str,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Add running aggregates over the rows of the same ``keys`` strictly before each row in ``order``.
+
+    ``values`` maps each new column to ``"sum"`` or ``"max"`` and what it takes;
+    nulls are left out, and with nothing before a row a sum is 0 and a maximum
+    null.  All of them share one shuffle, on (keys, bucket).
+    """
+    keys = list(keys)
+    part = keys + ["_bkt"]
+    aggregate = {"sum": F.sum, "max": F.max}
+    joined = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "max": F.greatest}
+    df = df.withColumn("_bkt", order_bucket(F.col(order), bucket_width)).withColumns(
+        {f"_in_{out}": value for out, (_, value) in values.items()})
+    totals = df.groupBy(*part).agg(*[aggregate[how](f"_in_{out}").alias(f"_all_{out}") for out, (how, _) in values.items()])
+    earlier = (Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(*earlier)
+    offsets = totals.select(*part, *[aggregate[how](f"_all_{out}").over(across).alias(f"_off_{out}")
+                                     for out, (how, _) in values.items()])
+    within = Window.partitionBy(*part).orderBy(order).rowsBetween(*earlier)
+    local = df.withColumns({f"_run_{out}": aggregate[how](f"_in_{out}").over(within) for out, (how, _) in values.items()})
+    return local.join(offsets, part).withColumns({
+        out: joined[how](F.col(f"_off_{out}"), F.col(f"_run_{out}")) for out, (how, _) in values.items()}).drop(
+        "_bkt", *[f"_{kind}_{out}" for out in values for kind in ("in", "off", "run")])
+
+
 def asof_join(
     probes: DataFrame,
     setters: DataFrame,
