@@ -14,7 +14,11 @@ no call is open.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,22 +29,30 @@ OPEN_CALLS = 50_000
 UNDECIDED = "event = 'place' and fits is null"
 
 
-def _apply_open_calls(calls: pd.DataFrame) -> pd.DataFrame:
-    """Decide one disk's open calls in order; ``room`` has everything but the open calls themselves."""
-    used, placed, decided = 0, {}, []
-    for seq, event, photo, size, linked, maybe, fits, room in calls.sort_values("seq")[
-            ["seq", "event", "photo_id", "size", "linked", "maybe", "fits", "room"]].itertuples(index=False, name=None):
-        there = linked or maybe and placed.get(photo, False)
-        if event == "place":
-            fits = size <= room - used if fits is None else fits
-            decided.append((seq, photo, bool(fits)))
-            if fits and not there:
-                used += size
-            placed[photo] = there or fits
-        else:
-            used -= size if there else 0
-            placed[photo] = False
-    return pd.DataFrame(decided, columns=["seq", "photo_id", "found"])
+def _decisions(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """``seq``, ``photo_id`` and whether it fits, for the open placements of each stay in order.
+
+    ``room`` is the free space before a call as far as it doesn't depend on open calls.
+    """
+    for _, calls in groupby(rows, itemgetter(0, 1)):
+        used, placed = 0, {}
+        for _, _, seq, event, photo, size, linked, maybe, fits, room in calls:
+            there = linked or maybe and placed.get(photo, False)
+            if event == "place":
+                fits = size <= room - used if fits is None else fits
+                yield seq, photo, fits
+                if fits and not there:
+                    used += size
+                placed[photo] = there or fits
+            else:
+                used -= size if there else 0
+                placed[photo] = False
+
+
+def _apply_open_calls(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decisions = _decisions(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    while some := list(islice(decisions, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*some)], ["seq", "photo_id", "found"])
 
 
 def _with_links(events: DataFrame, bucket_width: int) -> DataFrame:
@@ -88,7 +100,8 @@ def refused_placements(events: DataFrame, bucket_width: int, open_calls: int = O
             judged = judged.where(F.col("open") & (F.col("nth") < open_calls))
         found = (judged.select(*stay, "seq", "event", "photo_id", "size", "linked", "maybe", "fits",
                                (F.col("f0") + F.col("sure")).alias("room"))
-                 .groupBy(*stay).applyInPandas(_apply_open_calls, "seq long, photo_id long, found boolean"))
+                 .repartition(*stay).sortWithinPartitions(*stay, "seq")
+                 .mapInArrow(_apply_open_calls, "seq long, photo_id long, found boolean"))
         events = _with_fits(events, found)
 
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from stowage import schema as S
 from stowage.operators import analytics as A
-from stowage.operators import closeness, fitting, history, integrity, lookups, requests
+from stowage.operators import closeness, fitting, history, integrity, lookups, replication, requests
 from stowage.operators.clean import clean_attachments, clean_inventory, clean_placements
 from stowage.operators.replay import replay
+from stowage.operators.snapshot import snapshot_counts, split_snapshot
 from stowage.session import new_run_dir, stage_scope
 from stowage.sources.tables import Inventory, read_change_log, read_inventory, read_lookups, write_inventory
 from stowage.streaming.replay_stream import resume_change_log
@@ -321,6 +322,12 @@ def lookups_at_request_time(spark, src):
         read_lookups(spark, src), log, replay(clean_inventory(_inv(spark, src)), log)))
 
 
+def plan_second_copies(spark, src):
+    """A disk with room for every copy that a photo of the clean tables lacks to have two."""
+    return _stored_result(spark, "plan_second_copies", lambda: replication.plan_second_copies(
+        split_snapshot(_inv(spark, src)).clean))
+
+
 def last_copy_losses(spark, src):
     """Each time a photo lost its last stored copy while the log was applied."""
     inv = clean_inventory(_inv(spark, src))
@@ -332,8 +339,6 @@ def last_copy_losses(spark, src):
 # loading, saving and the store
 
 def load_inventory_snapshot(spark, src):
-    from stowage.operators.snapshot import snapshot_counts, split_snapshot
-
     split = split_snapshot(_inv(spark, src))
     out = new_run_dir(spark, "load_inventory_snapshot")
     paths = write_inventory(split.clean, os.path.join(out, "clean"))
@@ -359,7 +364,6 @@ def _store(spark, label):
 
 def create_inventory_tables(spark, src):
     """Create the five tables empty, then import the rows that pass validation."""
-    from stowage.operators.snapshot import split_snapshot
     from stowage.sources.catalog import create_tables, describe_import
 
     database, location = _store(spark, "create_inventory_tables")
@@ -386,7 +390,6 @@ def drop_inventory_tables(spark, src):
 def jdbc_roundtrip(spark, src):
     import uuid
 
-    from stowage.operators.snapshot import split_snapshot
     from stowage.sources.jdbc import roundtrip
 
     clean = split_snapshot(_inv(spark, src)).clean
@@ -422,7 +425,6 @@ def ingest_change_requests(spark, src, work: str | None = None):
 
 
 def nightly_inventory_report(spark, src):
-    from stowage.operators.snapshot import split_snapshot
 
     out = new_run_dir(spark, "nightly_inventory_report")
     split = split_snapshot(_inv(spark, src))
