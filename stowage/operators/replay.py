@@ -52,7 +52,8 @@ class ReplayResult:
     of the snapshot and every change of an entity; ``free_space`` (disk_id, seq,
     free_after) every call that may have changed a disk's room; ``disk_versions``
     one row per unbroken stay of a disk.  ``placements`` (photo_id, disk_id, seq,
-    call) has every copy of a photo that a call placed or took away.
+    call) has every copy of a photo that a call placed or took away, and
+    ``attachments`` (ram_id, disk_id, seq) every module attached or detached.
     """
 
     outcomes: DataFrame
@@ -61,6 +62,7 @@ class ReplayResult:
     free_space: DataFrame
     disk_versions: DataFrame
     placements: DataFrame
+    attachments: DataFrame
 
 
 # ---------------------------------------------------------------------------
@@ -283,6 +285,8 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
                           F.when(~(F.col("e_present") & F.col("d_present")), S.NOT_EXISTS)
                           .when(F.col("linked"), S.ALREADY_EXISTS).otherwise(S.OK))
             .otherwise(F.when(F.col("linked"), S.OK).otherwise(S.NOT_EXISTS)).alias("status"))
+        attached = att.where(F.col("linked") != ((F.col("tag") == "call") & (F.col("call") == S.ADD_RAM_TO_DISK)))
+        attachments = attached.where(F.col("linked") | F.col("e_present") & F.col("d_present")).select("ram_id", "disk_id", "seq")
         att_counts = (att.where(F.col("tag").isin("disk_deleted", "deleted") & F.col("linked"))
                       .groupBy("seq").agg(F.count(F.lit(1)).alias("n_attachments")))
 
@@ -291,6 +295,7 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
     else:
         att_status = spark.createDataFrame([], "seq bigint, status string")
         att_counts = spark.createDataFrame([], "seq bigint, n_attachments bigint")
+        attachments = spark.createDataFrame([], "ram_id bigint, disk_id bigint, seq bigint")
         final_attached = init_att
 
     if touches_placements:
@@ -410,4 +415,4 @@ def replay(inv: Inventory, log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
         "disk_id", F.col("version").cast("int").alias("version"),
         F.when(F.col("d_epoch") != INIT_VERSION, F.col("d_epoch")).alias("added_seq"), "deleted_seq",
         F.col("f0").alias("start_free_space"), F.col("free_space").alias("final_free_space"))
-    return ReplayResult(outcomes, final, ent_tl, free_history, disk_versions, placements)
+    return ReplayResult(outcomes, final, ent_tl, free_history, disk_versions, placements, attachments)

@@ -262,10 +262,15 @@ def detach_rams(spark, src):
     return _replay_job(spark, src, "detach_rams", (S.REMOVE_RAM_FROM_DISK,), ["seq", "status"])
 
 
-def replay_change_log(spark, src, work: str | None = None):
-    """Outcome of every logged call; with a lasting ``work`` folder a stopped run goes on where it was."""
-    outcomes, _ = resume_change_log(spark, read_change_log(spark, src), work or new_run_dir(spark, "replay_change_log"),
-                                    clean_inventory(_inv(spark, src)))
+def replay_change_log(spark, src, work: str | None = None, calls_per_step: int | None = None):
+    """Outcome of every logged call; with a lasting ``work`` folder a stopped run goes on where it was.
+
+    Without one nothing could go on, so the log is applied in one step.
+    """
+    log = read_change_log(spark, src)
+    if work is None:
+        work, calls_per_step = new_run_dir(spark, "replay_change_log"), log.count() + 1
+    outcomes, _ = resume_change_log(spark, log, work, clean_inventory(_inv(spark, src)), calls_per_step)
     return outcomes.select("seq", "call", "status")
 
 
@@ -409,10 +414,12 @@ GROUP BY d.disk_id, d.speed
 
 
 def run_sql(spark, src, text: str = EXAMPLE_SQL, params: dict | None = None):
+    """Rows of a statement over the inventory tables, each with the ``row_count`` of all."""
     from stowage.plans.sql import register_inventory, run_sql as run
 
     register_inventory(_inv(spark, src))
-    return run(spark, text, params if params is not None else {"min_speed": 5400})
+    rows, n = run(spark, text, params if params is not None else {"min_speed": 5400})
+    return rows.withColumn("row_count", F.lit(n).cast("bigint"))
 
 
 def ingest_change_requests(spark, src, work: str | None = None):

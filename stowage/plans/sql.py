@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowage.session import checkpoint_root, materialize
 from stowage.sources.tables import Inventory
 
 
@@ -16,6 +17,11 @@ def register_inventory(inv: Inventory, prefix: str = "") -> None:
         df.createOrReplaceTempView(prefix + name)
 
 
-def run_sql(spark: SparkSession, text: str, params: dict | None = None) -> DataFrame:
-    """Rows of the statement; ``count()`` on the result gives their number."""
-    return spark.sql(text, args=params or {})
+def run_sql(spark: SparkSession, text: str, params: dict | None = None) -> tuple[DataFrame, int]:
+    """Rows of the statement, and how many there are.
+
+    The statement runs once: its rows are stored and counted there.  Its columns need different names.
+    """
+    checkpoint_root(spark)
+    rows = materialize(spark.sql(text, args=params or {}), "sql")
+    return rows, rows.count()

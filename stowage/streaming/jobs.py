@@ -20,6 +20,7 @@ neither growing state nor a limit on how late a call may arrive.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +69,13 @@ def _stored_calls(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table)
 
 
-def store_calls(spark: SparkSession, src: str, work: str, files_per_trigger: int | None = None) -> DataFrame:
+def store_calls(spark: SparkSession, src: str, work: str, files_per_trigger: int | None = None,
+                count: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every call exactly once, however late or often it is delivered.
 
+    ``count``, if given, is applied to the new calls of each batch; its rows go to
+    ``counts`` below ``work``, one folder a batch.
+
     The table below ``work`` is partitioned by batch, by whether the call's
     arguments are malformed (``reason`` says why) and by day.  A later run with
     the same ``work`` goes on where the last one stopped.
@@ -80,12 +85,15 @@ def store_calls(spark: SparkSession, src: str, work: str, files_per_trigger: int
     def add(df: DataFrame, batch_id: int) -> None:
         new = df.dropDuplicates(["seq"]).withColumn("day", utc_day(F.col("requested_at")))
         if fs.exists(spark, table):
-            days = [r.day for r in new.select("day").distinct().collect()]
-            known = _stored_calls(df.sparkSession, table).where(
-                (F.col("batch_id") != batch_id) & F.col("day").isin(days)).select("seq")
+            days = {r.day for r in new.select("day").distinct().collect()}
+            same_day = F.col("day").isin(days - {None}) | (F.col("day").isNull() & F.lit(None in days))
+            known = _stored_calls(df.sparkSession, table).where((F.col("batch_id") != batch_id) & same_day).select("seq")
             new = new.join(known, "seq", "left_anti")
         judged = new.withColumn("reason", argument_reason()).withColumn("malformed", F.col("reason").isNotNull())
         judged.write.mode("overwrite").partitionBy("malformed", "day").parquet(os.path.join(table, f"batch_id={batch_id}"))
+        if count is not None:
+            stored = _stored_calls(df.sparkSession, table).where(F.col("batch_id") == batch_id)
+            count(stored).write.mode("overwrite").parquet(os.path.join(work, "counts", f"batch_id={batch_id}"))
 
     _run(read_log_stream(spark, src, files_per_trigger=files_per_trigger).writeStream.foreachBatch(add),
          os.path.join(work, "checkpoint"))
@@ -103,19 +111,25 @@ def run_validate_requests(spark: SparkSession, src: str, work: str, files_per_tr
 
 def run_request_counts(spark: SparkSession, src: str, work: str, files_per_trigger: int | None = None
                        ) -> DataFrame:
-    """(window_start, call, n_calls) per UTC hour; late calls count in their hour."""
-    calls = store_calls(spark, src, work, files_per_trigger)
-    return (calls.groupBy(F.window("requested_at", "1 hour"), "call").agg(F.count(F.lit(1)).alias("n_calls"))
-            .select(F.col("window.start").alias("window_start"), "call", "n_calls"))
+    """(window_start, call, n_calls) per UTC hour; late calls count in their hour.
+
+    Each batch adds the counts of its own calls, so old calls are never read again.
+    """
+    store_calls(spark, src, work, files_per_trigger, lambda calls: calls.groupBy(
+        F.window("requested_at", "1 hour").start.alias("window_start"), "call").agg(F.count(F.lit(1)).alias("n_calls")))
+    return (_read_batches(spark, os.path.join(work, "counts"), "window_start timestamp, call string, n_calls bigint")
+            .groupBy("window_start", "call").agg(F.sum("n_calls").alias("n_calls")))
 
 
 def run_disk_call_counts(spark: SparkSession, src: str, work: str, files_per_trigger: int | None = None
                          ) -> DataFrame:
-    """(disk_id, day, n_calls, n_placements) for every disk named by a call."""
-    calls = store_calls(spark, src, work, files_per_trigger)
-    return (calls.withColumn("disk_id", call_disk_id()).where(F.col("disk_id").isNotNull()).groupBy("disk_id", "day")
-            .agg(F.count(F.lit(1)).alias("n_calls"),
-                 F.count(F.when(F.col("call") == S.ADD_PHOTO_TO_DISK, 1)).alias("n_placements")))
+    """(disk_id, day, n_calls, n_placements) for every disk named by a call, added up batch by batch."""
+    store_calls(spark, src, work, files_per_trigger, lambda calls: (
+        calls.withColumn("disk_id", call_disk_id()).where(F.col("disk_id").isNotNull()).groupBy("disk_id", "day")
+        .agg(F.count(F.lit(1)).alias("n_calls"), F.count_if(F.col("call") == S.ADD_PHOTO_TO_DISK).alias("n_placements"))))
+    schema = "disk_id bigint, day date, n_calls bigint, n_placements bigint"
+    return (_read_batches(spark, os.path.join(work, "counts"), schema).groupBy("disk_id", "day")
+            .agg(F.sum("n_calls").alias("n_calls"), F.sum("n_placements").alias("n_placements")))
 
 
 def run_lookups(spark: SparkSession, src: str, work: str, photo: DataFrame, disk: DataFrame, ram: DataFrame,

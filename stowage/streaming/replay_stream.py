@@ -1,40 +1,35 @@
 """Apply the change log as it streams in, with the batch replay's outcomes and tables.
 
 Each micro-batch is applied by the set-based replay (``operators.replay``) to
-the inventory left by the previous batch.  State lives in versioned folders
-below the job's work folder:
+the inventory left by the previous batch.  The job's work folder holds
 
-    state/v=<batch_id>/<table>   the five tables after the batch
-    state/v=<batch_id>/_APPLIED  written last: the highest seq applied so far
-    outcomes/batch_id=<n>        one row per call applied in the batch
+    state/                  the tables after each batch (``streaming.state``)
+    outcomes/batch_id=<n>   one row per call applied in the batch
 
-A version counts only once its ``_APPLIED`` marker exists, so a batch that
-stops half-way is simply re-run over the same previous version, and its
-folders are overwritten.  Calls enter the log in ascending seq; a delivery
+A batch that stops half-way is simply run again over the same previous version,
+and its folders are overwritten.  Calls enter the log in ascending seq; a delivery
 whose seq is not above the last applied one is a repeat and is skipped,
 after checking that it was indeed applied before.
 
-``resume_change_log`` applies a log that is already complete in the same way,
-in steps of ``SEQS_PER_STEP``, so that a stopped run goes on after its last step.
+``resume_change_log`` applies a log that is already complete in the same way, in
+steps, so that a stopped run goes on after its last step.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage import schema as S
 from stowage.operators.replay import replay
 from stowage.session import stage_scope
-from stowage.sources import fs
-from stowage.sources.tables import Inventory, write_inventory
+from stowage.sources.tables import Inventory
 from stowage.streaming.jobs import _read_batches, _run, read_log_stream
+from stowage.streaming.state import InventoryState
 
-_MARK = "_APPLIED"
-SEQS_PER_STEP = 1_000_000_000
+# A resumable run takes at most this many steps, of at least this many calls.
+STEPS, LEAST_CALLS = 16, 5_000
 _OUTCOMES = ("seq bigint, call string, requested_at timestamp, status string, n_copies bigint, "
              "n_placements bigint, n_attachments bigint, free_space_after bigint")
 
@@ -43,82 +38,62 @@ class OutOfOrderCall(RuntimeError):
     """A call arrived after a call with a higher seq had been applied."""
 
 
-def _versions(spark: SparkSession, state: str) -> list[int]:
-    found = []
-    for name in fs.list_names(spark, state):
-        if name.startswith("v=") and fs.exists(spark, os.path.join(state, name, _MARK)):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
-def _load(spark: SparkSession, state: str, version: int) -> tuple[Inventory, int]:
-    folder = os.path.join(state, f"v={version}")
-    applied = json.loads(fs.read_text(spark, os.path.join(folder, _MARK)))["max_seq"]
-    inv = Inventory(**{n: spark.read.parquet(os.path.join(folder, n)) for n in S.INVENTORY_TABLES})
-    return inv, applied
-
-
-def _commit(spark: SparkSession, inv: Inventory, state: str, version: int, max_seq: int) -> None:
-    folder = os.path.join(state, f"v={version}")
-    write_inventory(inv, folder, mode="overwrite")
-    fs.publish_text(spark, os.path.join(folder, _MARK), json.dumps({"max_seq": max_seq}))
-
-
 def run_change_log(spark: SparkSession, src: str, work: str, start: Inventory,
                    calls: tuple[str, ...] | None = None, files_per_trigger: int | None = None
                    ) -> tuple[DataFrame, Inventory]:
     """Apply the streamed log to ``start`` (a clean inventory); returns (outcomes, current tables)."""
-    state = os.path.join(work, "state")
-    outcomes_dir = os.path.join(work, "outcomes")
-    if not _versions(spark, state):
-        _commit(spark, start, state, -1, -1)
+    state = InventoryState(spark, os.path.join(work, "state"))
+    if not state.versions():
+        state.commit(start, -1, -1)
     stream = read_log_stream(spark, src, files_per_trigger=files_per_trigger)
     if calls is not None:
         stream = stream.where(F.col("call").isin(*calls))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _versions(spark, state):
+        if batch_id in state.versions():
             return  # applied before a restart; its version is already published
-        earlier = [v for v in _versions(spark, state) if v < batch_id]
-        inv, applied = _load(spark, state, earlier[-1])
+        base = max(v for v in state.versions() if v < batch_id)
+        inv, applied = state.load(base)
         batch = batch.persist()
-        _check_repeats(spark, outcomes_dir, batch, applied)
+        _check_repeats(spark, os.path.join(work, "outcomes"), batch, applied)
         new = batch.where(F.col("seq") > applied)
         top = new.agg(F.max("seq")).first()[0]
-        if top is None:
-            _commit(spark, inv, state, batch_id, applied)
-            batch.unpersist()
-            return
-        _apply_calls(spark, work, inv, new, batch_id, int(top))
+        if top is not None:
+            _apply_calls(state, work, inv, new, batch_id, int(top), base)
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(work, "checkpoint"))
-    return _applied_so_far(spark, work)
+    return _applied_so_far(state, work)
 
 
 def resume_change_log(spark: SparkSession, log: DataFrame, work: str, start: Inventory,
-                      seqs_per_step: int = SEQS_PER_STEP) -> tuple[DataFrame, Inventory]:
+                      calls_per_step: int | None = None) -> tuple[DataFrame, Inventory]:
     """Apply the calls of ``log`` that ``work`` doesn't hold yet; returns (all outcomes, current tables).
 
-    ``start``, a clean inventory, is where the first run begins.
+    ``start``, a clean inventory, is where the first run begins.  A stop loses
+    the step it hits, of about ``calls_per_step`` calls: by default a sixteenth
+    of the log, but at least 5,000 calls.
     """
-    state = os.path.join(work, "state")
-    versions = _versions(spark, state)
+    # Nearly every step changes every bucket, so there is only one.
+    state = InventoryState(spark, os.path.join(work, "state"), buckets=1)
     version, inv, applied = -1, start, -1
-    if versions:
-        version = versions[-1]
-        inv, applied = _load(spark, state, version)
+    if state.versions():
+        version = state.versions()[-1]
+        inv, applied = state.load(version)
         _check_repeats(spark, os.path.join(work, "outcomes"), log, applied)
+    if calls_per_step is None:
+        calls_per_step = max(LEAST_CALLS, -(-log.count() // STEPS))
     while True:
-        first = log.where(F.col("seq") > applied).agg(F.min("seq")).first()[0]
-        if first is None and version >= 0:
-            return _applied_so_far(spark, work)
-        first = 0 if first is None else first  # an empty log is one empty step
-        step = log.where((F.col("seq") >= first) & (F.col("seq") < first + seqs_per_step))
-        applied = max(applied, step.agg(F.max("seq")).first()[0] or 0)
+        left = log.where(F.col("seq") > applied)
+        n = left.count()
+        if not n and version >= 0:
+            return _applied_so_far(state, work)
+        share = min(1.0, calls_per_step / max(n, 1))
+        top = left.agg(F.percentile_approx("seq", share) if share < 1 else F.max("seq")).first()[0]
+        top = applied if top is None else int(top)  # an empty log is one empty step
         version += 1
-        _apply_calls(spark, work, inv, step, version, applied)
-        inv, _ = _load(spark, state, version)
+        _apply_calls(state, work, inv, left.where(F.col("seq") <= top), version, top)
+        inv, applied = state.load(version)
 
 
 def _check_repeats(spark: SparkSession, outcomes_dir: str, calls: DataFrame, applied: int) -> None:
@@ -130,23 +105,24 @@ def _check_repeats(spark: SparkSession, outcomes_dir: str, calls: DataFrame, app
             raise OutOfOrderCall("a call arrived below the last applied seq")
 
 
-def _apply_calls(spark: SparkSession, work: str, inv: Inventory, calls: DataFrame, version: int, top: int) -> None:
-    """Apply ``calls``, the highest of which is ``top``, to ``inv`` and publish the result as ``version``."""
-    with stage_scope(spark):
+def _apply_calls(state: InventoryState, work: str, inv: Inventory, calls: DataFrame, version: int, top: int,
+                 base: int | None = None) -> None:
+    """Apply ``calls``, the highest of which is ``top``, to ``inv`` and publish the result as ``version``.
+
+    Given the version ``base`` that ``inv`` is, only the buckets that changed are written.
+    """
+    with stage_scope(state.spark):
         result = replay(inv, calls)
         result.outcomes.select("seq", "call", "requested_at", "status", "n_copies", "n_placements",
                                "n_attachments", "free_space_after") \
             .write.mode("overwrite").parquet(os.path.join(work, "outcomes", f"batch_id={version}"))
-        _commit(spark, result.inventory, os.path.join(work, "state"), version, top)
+        changed = None if base is None else state.changed_buckets(result)
+        state.commit(result.inventory, version, top, base, changed)
 
 
-def _applied_so_far(spark: SparkSession, work: str) -> tuple[DataFrame, Inventory]:
+def _applied_so_far(state: InventoryState, work: str) -> tuple[DataFrame, Inventory]:
     """The outcomes of all published versions, and the tables of the last."""
-    state = os.path.join(work, "state")
-    versions = _versions(spark, state)
-    inv, _ = _load(spark, state, versions[-1])
-    committed = [v for v in versions if v >= 0]
-    outcomes = _read_batches(spark, os.path.join(work, "outcomes"), _OUTCOMES)
-    if committed:
-        outcomes = outcomes.where(F.col("batch_id").isin(committed))
-    return outcomes.drop("batch_id"), inv
+    versions = state.versions()
+    inv, _ = state.load(versions[-1])
+    outcomes = _read_batches(state.spark, os.path.join(work, "outcomes"), _OUTCOMES)
+    return outcomes.where(F.col("batch_id").isin([v for v in versions if v >= 0])).drop("batch_id"), inv

@@ -13,6 +13,7 @@ from stowage.plans import batch
 from stowage.sources import catalog
 from stowage.sources.tables import read_change_log, read_inventory
 from stowage.streaming import replay_stream
+from stowage.streaming.state import InventoryState
 
 
 def _photo(i, size=4):
@@ -91,18 +92,19 @@ def test_stopped_replay_goes_on_after_its_last_step(spark, source, scratch, monk
     calls, start = read_change_log(spark, source), clean_inventory(read_inventory(spark, source))
     whole = rows(batch.replay_change_log(spark, source), "seq", "status")
     assert len(whole) == 7
-    publish = replay_stream._commit
+    publish = InventoryState.commit
 
-    def stop_at_second(spark, inv, state, version, max_seq):
+    def stop_at_second(state, inv, version, *rest):
         if version == 1:
             raise KeyboardInterrupt
-        publish(spark, inv, state, version, max_seq)
+        publish(state, inv, version, *rest)
 
-    monkeypatch.setattr(replay_stream, "_commit", stop_at_second)
+    monkeypatch.setattr(InventoryState, "commit", stop_at_second)
     with pytest.raises(KeyboardInterrupt):
-        replay_stream.resume_change_log(spark, calls, scratch, start, seqs_per_step=4)
-    monkeypatch.setattr(replay_stream, "_commit", publish)
-    outcomes, inv = replay_stream.resume_change_log(spark, calls, scratch, start, seqs_per_step=4)
+        replay_stream.resume_change_log(spark, calls, scratch, start, calls_per_step=4)
+    monkeypatch.setattr(InventoryState, "commit", publish)
+    assert InventoryState(spark, os.path.join(scratch, "state"), 1).versions() == [0]
+    outcomes, inv = replay_stream.resume_change_log(spark, calls, scratch, start, calls_per_step=4)
     assert rows(outcomes, "seq", "status") == whole
     assert rows(inv.disk, "disk_id", "free_space") == [(10, 50), (11, 5)]
     assert rows(batch.replay_change_log(spark, source, scratch), "seq", "status") == whole

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from inventory_builder import call, inventory, log, rows
 from stowage import schema as S
 from stowage.operators.clean import clean_inventory
 from stowage.operators.replay import replay
@@ -114,3 +115,38 @@ def test_calls_count_however_late_they_arrive(spark, scratch):
     assert sorted((r.window_start.day, r.n_calls) for r in counts["hours"]) == [(5, 1), (25, 1), (26, 1)]
     assert sorted((r.disk_id, r.day.day, r.n_calls) for r in counts["disks"]) == [(7, 5, 1), (7, 25, 1), (7, 26, 1)]
     assert sorted(r.seq for r in counts["calls"]) == [1, 2, 3]
+
+
+def test_a_batch_rewrites_only_what_it_touches(spark, scratch):
+    """Made-up calls on a small inventory: each file places or deletes one thing."""
+    start = inventory(spark, photo=[(p, "scan", 4) for p in range(1, 40)], disk=[(d, "Norvale", 1, 50, 1) for d in range(1, 40)],
+                      ram=[(r, 8, "Norvale") for r in range(1, 40)], pod=[(p, p) for p in range(1, 30)], rod=[(5, 6), (7, 8)])
+    files = [[call(1, "add_photo_to_disk", photo={"photo_id": 3, "description": "", "disk_size_needed": 0}, disk_id=9)],
+             [call(2, "delete_ram", ram_id=5)], [call(3, "delete_disk", disk_id=77)]]
+    paths = []
+    for i, calls in enumerate(files):
+        paths.append(os.path.join(scratch, f"file-{i}"))
+        log(spark, calls).coalesce(1).write.parquet(paths[-1])
+    inbox = os.path.join(scratch, "in", S.CHANGE_REQUESTS)
+    _arrive(paths, inbox, 3)
+    for i in range(3):  # files are read in order of their age
+        os.utime(os.path.join(inbox, f"file-{i}"), (1_000_000 + i, 1_000_000 + i))
+    work = os.path.join(scratch, "work")
+    outcomes, tables = run_change_log(spark, os.path.join(scratch, "in"), work, start, files_per_trigger=1)
+    assert rows(outcomes, "seq", "status") == [(1, "OK"), (2, "OK"), (3, "NOT_EXISTS")]
+    assert rows(tables.photo_on_disk, "photo_id", "disk_id") == sorted([(p, p) for p in range(1, 30)] + [(3, 9)])
+    assert rows(tables.ram_on_disk, "ram_id", "disk_id") == [(7, 8)]
+    assert rows(tables.disk.where("disk_id in (8, 9)"), "disk_id", "free_space") == [(8, 50), (9, 46)]
+    assert tables.ram.count() == 38
+
+    def written(batch):
+        found = {}
+        for table in S.INVENTORY_TABLES:
+            path = os.path.join(work, "state", table, f"v={batch}")
+            found[table] = sum(n.startswith("bucket=") for n in os.listdir(path)) if os.path.exists(path) else 0
+        return found
+
+    nothing = dict.fromkeys(S.INVENTORY_TABLES, 0)
+    assert written(0) == nothing | {S.DISK: 1, S.PHOTO_ON_DISK: 1}
+    assert written(1)[S.RAM] <= 1 and written(1) | {S.RAM: 0, S.RAM_ON_DISK: 0} == nothing
+    assert written(2) == nothing
