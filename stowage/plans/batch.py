@@ -361,6 +361,22 @@ def save_inventory_version(spark, src, root: str | None = None):
     return version_counts(spark, current_version(spark, root))
 
 
+def build_lookup_store(spark, src, max_rows: int | None = None):
+    """Store the clean entity tables by key range and answer all lookups from it; one row per file."""
+    from stowage.sources.lookup_store import answer_from_store, build_store, locate
+
+    clean = split_snapshot(_inv(spark, src)).clean
+    max_rows = max_rows or max(1, -(-clean.photo.count() // 16))
+    out = new_run_dir(spark, "build_lookup_store")
+    ranges = build_store(clean, os.path.join(out, "store"), max_rows)
+    located = _write(locate(read_lookups(spark, src), ranges), os.path.join(out, "located"))
+    for entity in S.ENTITY_TABLES:
+        _write(answer_from_store(spark, os.path.join(out, "store"), located, entity), os.path.join(out, "answers", entity))
+    asked = located.groupBy(F.col("entity").alias("table_name"), "part").agg(F.count(F.lit(1)).alias("n"))
+    return ranges.join(asked, ["table_name", "part"], "left").select(
+        "table_name", "min_id", "max_id", "n_rows", F.coalesce("n", F.lit(0)).alias("n_lookups"))
+
+
 def _store(spark, label):
     out = new_run_dir(spark, label)
     database = os.path.basename(out).replace("-", "_")
