@@ -24,6 +24,7 @@ from stowage.sources.tables import Inventory
 BUCKET_WIDTH = 1 << 16
 # Offers to one disk are taken in 1024 groups, so a disk that gets most offers is split.
 OFFER_ORDERS = 1 << 26
+DRAWS = 4
 
 
 def _by_room(disks: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def _offers(waiting: DataFrame, disks: DataFrame, n_disks: int, turn: int) -> Da
     taken = F.when(F.col("taken") > F.col("low"), F.col("taken"))
     choices = F.lit(n_disks) - F.col("low") - F.when(taken.isNotNull(), 1).otherwise(0)
     draw = lambda salt, n: F.pmod(F.xxhash64("photo_id", F.lit(turn), F.lit(salt)), n)
-    first = draw(0, F.col("choices"))
+    # The highest of several draws: roomier disks get more offers.
+    first = F.greatest(*(draw(salt, F.col("choices")) for salt in range(2, 2 + DRAWS)))
     second = F.pmod(first + 1 + draw(1, F.greatest(F.col("choices") - 1, F.lit(1))), F.col("choices"))
     drawn = F.when(F.col("choices") < 1, F.array().cast("array<bigint>")).when(
         (F.col("lacks") == 2) & (F.col("choices") > 1), F.array(first, second)).otherwise(F.array(first))
