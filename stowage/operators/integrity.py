@@ -107,20 +107,23 @@ def check_foreign_key(inv: Inventory) -> DataFrame:
     return out
 
 
-def _dangling_flag(inv: Inventory, name: str) -> DataFrame:
-    """The link table with ``_dangling``: some non-null id names no entity row."""
+def _dangling_flag(inv: Inventory, name: str, entities: Inventory) -> DataFrame:
+    """The link table with ``_dangling``: some non-null id names no row of ``entities``."""
     df = inv.table(name)
     flags = []
     for i, fk in enumerate(S.TABLES[name].foreign_keys):
-        parent = inv.table(fk.parent).select(F.col(fk.parent_key).alias(fk.column)).distinct() \
+        parent = entities.table(fk.parent).select(F.col(fk.parent_key).alias(fk.column)).distinct() \
             .withColumn(f"_hit{i}", F.lit(True))
         df = df.join(parent, fk.column, "left")
         flags.append(F.col(fk.column).isNotNull() & F.col(f"_hit{i}").isNull())
     return df.withColumn("_dangling", flags[0] | flags[1])
 
 
-def integrity_report(inv: Inventory) -> DataFrame:
-    """(table_name, rule, n_rows): offending rows per table for each of the four rules."""
+def integrity_report(inv: Inventory, entities: Inventory | None = None) -> DataFrame:
+    """(table_name, rule, n_rows): offending rows per table for each of the four rules.
+
+    If ``inv`` holds only some rows, ``entities`` are the whole tables that its links refer to.
+    """
     parts = []
     for name, df in inv.items():
         decl = S.TABLES[name]
@@ -136,7 +139,7 @@ def integrity_report(inv: Inventory) -> DataFrame:
         basic = _stack(basic, [], [("not_null", F.col("not_null")), ("check", F.col("check"))],
                        "rule", "n_rows")
         if decl.is_link:
-            fk = _dangling_flag(inv, name).agg(F.count(F.when(F.col("_dangling"), 1)).alias("n_rows"))
+            fk = _dangling_flag(inv, name, entities or inv).agg(F.count(F.when(F.col("_dangling"), 1)).alias("n_rows"))
         else:
             fk = df.sparkSession.range(1).select(F.lit(0).alias("n_rows"))
         fk = fk.select(F.lit("foreign_key").alias("rule"), "n_rows")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stowage import schema as S
 from stowage.operators import analytics as A
-from stowage.operators import closeness, fitting, history, integrity, lookups, replication, requests
+from stowage.operators import closeness, fitting, history, integrity, lookups, maintained, replication, requests
 from stowage.operators.clean import clean_attachments, clean_inventory, clean_placements
 from stowage.operators.replay import replay
 from stowage.operators.snapshot import snapshot_counts, split_snapshot
@@ -320,6 +320,43 @@ def export_inventory_changes(spark, src):
         inv, replay(inv, read_change_log(spark, src)).inventory))
 
 
+def _exported_changes(spark: SparkSession, src: str, path: str) -> DataFrame:
+    inv = clean_inventory(_inv(spark, src))
+    with stage_scope(spark):
+        return _write(history.net_changes(inv, replay(inv, read_change_log(spark, src)).inventory), path)
+
+
+def refresh_inventory_reports(spark, src):
+    """Store the storage reports of the clean snapshot, update them from the exported changes, and compare."""
+    out = new_run_dir(spark, "refresh_inventory_reports")
+    paths = write_inventory(clean_inventory(_inv(spark, src)), os.path.join(out, "snapshot"))
+    before = Inventory(**{n: spark.read.parquet(p) for n, p in paths.items()})
+
+    def store(totals: maintained.Totals, label: str) -> tuple[maintained.Totals, DataFrame]:
+        stored = maintained.Totals(_write(totals.disk, os.path.join(out, label, "disk_totals")),
+                                   _write(totals.description, os.path.join(out, label, "description_totals")))
+        return stored, _write(maintained.storage_reports(stored), os.path.join(out, label, "reports"), ["report"])
+
+    totals, old = store(maintained.storage_totals(before), "stored")
+    changes = _exported_changes(spark, src, os.path.join(out, "changes"))
+    with stage_scope(spark):
+        _, new = store(maintained.updated_totals(totals, before, changes), "updated")
+    return (old.withColumnRenamed("value", "old_value")
+            .join(new.withColumnRenamed("value", "new_value"), ["report", "item"], "full")
+            .select("report", "item", "old_value", "new_value"))
+
+
+def refresh_integrity_report(spark, src):
+    """Apply the exported changes to the tables as given, and update their stored integrity report."""
+    out, given = new_run_dir(spark, "refresh_integrity_report"), _inv(spark, src)
+    stored = _write(integrity.integrity_report(given), os.path.join(out, "stored"))
+    changes = _exported_changes(spark, src, os.path.join(out, "changes"))
+    paths = write_inventory(history.apply_changes(given, changes), os.path.join(out, "tables"))
+    changed = Inventory(**{n: spark.read.parquet(p) for n, p in paths.items()})
+    with stage_scope(spark):
+        return _write(maintained.updated_integrity(stored, given, changed, changes), os.path.join(out, "updated"))
+
+
 def lookups_at_request_time(spark, src):
     """Every lookup's answer as of the moment it was made."""
     log = read_change_log(spark, src)
