@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import e, log
 
@@ -46,17 +47,26 @@ ASIDE_NAMES = frozenset(
     "widget widgets cookie cookies consent gdpr notice notices alert popup modal dialog overlay newsletter subscribe "
     "subscription signup login search share sharing social related recommended comment comments respond replies disqus "
     "toolbar".split())
+#: Words that say where or what kind of box a part is.  Beside any other word, as in ``social-policy``, a name tells
+#: what the text is about, and its density decides.
+LAYOUT_NAMES = frozenset(
+    "area article bar block body bottom box button buttons center col column container content entry form global group "
+    "holder icon icons inner item items left link links list main mobile module outer page panel post posts primary "
+    "reader readers right row secondary section site slot sticky story text thread top unit user wrap wrapper zone".split())
 #: An open element of the second kind ends when one of the first kind begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("ul ol dl table td th body html article main section div".split())
+_LANDMARKS = _SCOPES | {"p"} | ENDS.keys()
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "landmark", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: "Node | None"):
         self.tag, self.parent, self.parts = tag, parent, []
+        #: The nearest element, this one included, that can end by itself or keeps others from ending.
+        self.landmark: Node = self if parent is None or tag in _LANDMARKS else parent.landmark
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -71,7 +81,8 @@ def _is_aside(tag: str, attributes: str) -> bool:
     for _, *values in _NAMES.findall(attributes):
         for name in "".join(values).lower().split():
             words = re.split(r"[-_]+", name)
-            if words[0] in ("has", "with", "no", "without"):
+            if words[0] in ("has", "with", "no", "without") or not all(
+                    w in ASIDE_NAMES or w in LAYOUT_NAMES or not w or w.isdigit() for w in words):
                 continue
             if words[0] in ASIDE_NAMES or words[-1] in ASIDE_NAMES:
                 if tag not in ("main", "article") or "comment" in name:
@@ -80,10 +91,23 @@ def _is_aside(tag: str, attributes: str) -> bool:
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
-    """The page's tree without its asides, and its nodes, parents first."""
+    """The page's tree without its asides, and its nodes, parents first.
+
+    An element is left once, and no tag looks further up than the elements that it
+    closes, so the time is linear however deep a broken page nests.
+    """
     body = Node("body", None)
     nodes, at, cut, place = [body], body, None, 0
+    opened: Counter[str] = Counter()
     lower = None
+
+    def leave_to(outer: Node) -> None:
+        nonlocal at, cut
+        while at is not outer:
+            opened[at.tag] -= 1
+            cut = None if at is cut else cut
+            at = at.parent
+
     while match := _TAG.search(page, place):
         if match.start() > place and cut is None:
             at.parts.append(html.unescape(page[place:match.start()]))
@@ -94,16 +118,14 @@ def parse(page: str) -> tuple[Node, list[Node]]:
         tag = tag.lower()
         if tag in ("html", "body"):
             if tag == "body" and not closing:
-                at, cut = body, None
+                leave_to(body)
             continue
         if closing:
-            node = at
-            while node is not None and node.tag != tag:
-                node = node.parent
-            if node is not None and node is not body:
-                if cut is not None and _within(cut, node):
-                    cut = None
-                at = node.parent
+            if opened[tag]:
+                node = at
+                while node.tag != tag:
+                    node = node.parent
+                leave_to(node.parent)
             elif tag == "p" and cut is None:
                 at.parts.append(" ")
             continue
@@ -116,9 +138,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             if cut is None and tag in ("br", "hr"):
                 at.parts.append(" ")
             continue
-        at = _implied(at, tag)
-        if cut is not None and not _within(at, cut):
-            cut = None
+        leave_to(_implied(at, tag))
         node = Node(tag, at)
         if cut is None:
             if _is_aside(tag, attributes):
@@ -129,6 +149,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                 nodes.append(node)
         if not attributes.endswith("/") or tag in ("p", "div", "a", "span"):
             at = node
+            opened[tag] += 1
         elif cut is node:
             cut = None
     if place < len(page) and cut is None:
@@ -136,21 +157,20 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     return body, nodes
 
 
-def _within(node: Node | None, outer: Node) -> bool:
-    while node is not None and node is not outer:
-        node = node.parent
-    return node is outer
-
-
 def _implied(at: Node, tag: str) -> Node:
     """Where a new element goes once the elements that it ends are closed."""
-    ended = ENDS.get(tag) or (() if tag in INLINE else {"p"})
-    node = at
+    if tag in INLINE:
+        return at
+    ended = ENDS.get(tag, {"p"})
+    node = at.landmark
     while node.parent is not None and node.tag not in ended:
         if node.tag in _SCOPES:
             return at
-        node = node.parent
-    return node.parent if node.parent is not None else at
+        node = node.parent.landmark
+    if node.parent is None:
+        return at
+    # A new row ends the last row together with its cell.
+    return node.parent.parent if tag == node.parent.tag == "tr" else node.parent
 
 
 def _count(nodes: list[Node]) -> None:
@@ -183,20 +203,15 @@ def _without_small_forms(nodes: list[Node]) -> list[Node]:
         return nodes
     gone, left = set(), []
     for node in nodes:
-        if node.parent in gone:
-            gone.add(node)
-        elif node in small:
+        if node in small or node.parent in gone:
             gone.add(node)
-            up = node.parent
-            up.parts[up.parts.index(node)] = " "
-            while up is not None:
-                up.chars -= node.chars
-                up.tags -= node.tags + 1
-                up.link_chars -= node.link_chars
-                up.link_tags -= node.link_tags
-                up = up.parent
         else:
             left.append(node)
+    for up in {node.parent for node in small}:
+        up.parts = [" " if isinstance(x, Node) and x in small else x for x in up.parts]
+    for node in left:
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
+    _count(left)
     return left
 
 

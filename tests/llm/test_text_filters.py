@@ -1,6 +1,7 @@
 """Quality rules, licence scan and page text against small cases built here."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import types as T
@@ -124,3 +125,20 @@ def test_pages_with_odd_rows(spark):
     found = html_text.extract_text(pages).collect()
     assert sorted((r.page_id or 0, r.n_chars) for r in found) == [(0, 3999), (1, 3), (1, 3), (2, 0)]
     assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_class_names_about_a_topic_keep_their_text():
+    opening = f"<p>{'A long sentence of the article. ' * 20}</p>"
+    policy = f"<section class='social-policy'><p>{'Wages rose again. ' * 9}</p></section>"
+    comments = f"<div class='comments-area'><p>{'I disagree. ' * 40}</p></div>"  # made-up reader comments
+    found = html_text.main_text(f"<body><article>{opening}{policy}{comments}</article></body>")
+    assert found == " ".join(["A long sentence of the article."] * 20 + ["Wages rose again."] * 9)
+
+
+@pytest.mark.parametrize("page", [
+    "<font>x " * 200_000, "<table>" + "<tr><td>x " * 100_000, "<b>x" * 100_000 + "<h2>y</h2>" * 100_000,
+    "<b>x" * 100_000 + "</i>" * 100_000, "<b>" * 100_000 + "<form>a</form>" * 100_000])
+def test_broken_pages_take_linear_time(page):
+    start = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - start < 60  # quadratic work would take many minutes
