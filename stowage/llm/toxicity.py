@@ -3,9 +3,10 @@
 A bidirectional gated recurrent network reads overlapping windows of words.
 Each word enters as the sum of a word vector and its character n-gram vectors,
 so inflected and glued forms of a known insult are caught as well.  Attention
-pools the states of a window into one logit, and a text is as toxic as its
-windows together: ``log sum exp`` of their logits.  Training sees whole texts
-too, so only document labels are needed.
+pools the states of a window into one logit.  Training sees whole texts, so only
+document labels are needed; it pools their windows softly (``log sum exp`` of the
+logits), so that every window learns.  A finished score is that of the most toxic
+window, which doesn't grow with the length of a clean text.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ WIDTH, UNITS = 12, 8
 WORD_ROWS, CHAR_ROWS = 1 << 14, 1 << 16
 NGRAMS = (3, 5, 7)
 BATCH_WORDS = 60_000
+#: Long texts are scored in pieces of this many window starts.
+PIECE_WINDOWS = 2_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -182,21 +185,37 @@ class ToxicityNet:
                     self.weights[name] -= pace * m / (np.sqrt(v) + 1e-6)
 
     def scores(self, texts: Iterator[bytes]) -> np.ndarray:
-        """Toxicity of whole texts, in batches of about ``BATCH_WORDS`` words."""
-        out, waiting, n = [np.empty(0)], [], 0
+        """Toxicity of whole texts, in batches of about ``BATCH_WORDS`` words.
+
+        A long text is cut into pieces that hold the same windows, so the memory of a
+        batch is bounded.
+        """
+        best: list[float] = []
+        waiting: list[list[bytes]] = []
+        owners: list[int] = []
+
+        def score_waiting() -> None:
+            if waiting:
+                batch = Windows(waiting)
+                logits = np.maximum.reduceat(self.forward(batch).astype(np.float64), batch.first)
+                for owner, logit in zip(owners, logits):
+                    best[owner] = max(best[owner], logit)
+                waiting.clear()
+                owners.clear()
+
+        n, step = 0, PIECE_WINDOWS * STRIDE
         for text in texts:
-            waiting.append(words_of(text))
-            n += len(waiting[-1])
-            if n >= BATCH_WORDS:
-                out.append(self._score(waiting))
-                waiting, n = [], 0
-        if waiting:
-            out.append(self._score(waiting))
-        return np.concatenate(out)
-
-    def _score(self, texts: list[list[bytes]]) -> np.ndarray:
-        batch = Windows(texts)
-        return _sigmoid(self.text_logits(batch, self.forward(batch).astype(np.float64)))
+            words = words_of(text)
+            best.append(-np.inf)
+            for start in range(0, max(1, len(words) - WINDOW + STRIDE), step):
+                waiting.append(words[start:start + step - STRIDE + WINDOW])
+                owners.append(len(best) - 1)
+                n += len(waiting[-1])
+                if n >= BATCH_WORDS:
+                    score_waiting()
+                    n = 0
+        score_waiting()
+        return _sigmoid(np.array(best, np.float64))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 6_000, epochs: int = 6) -> ToxicityNet:

@@ -44,3 +44,22 @@ def test_toxicity(spark):
     untaught = toxicity.fit_toxicity(docs, labels.limit(0))
     assert max(r.score for r in toxicity.score_toxicity(docs, untaught).collect()) < 0.5
     assert toxicity.score_toxicity(docs.limit(0), net).count() == 0
+
+
+def test_a_text_is_as_toxic_as_its_worst_window(monkeypatch):
+    net, rng = toxicity.ToxicityNet(), np.random.default_rng(6)
+    net.weights["out"] *= 50  # an untaught network whose windows differ widely
+    texts = [b" ".join(b"w%d" % k for k in rng.integers(0, 300, n)) for n in (0, 1, 31, 32, 33, 56, 57, 500, 2_000)]
+    whole = net.scores(iter(texts))
+    for text, score in zip(texts, whole):
+        words = text.split()
+        starts = range(0, max(1, len(words) - toxicity.WINDOW + toxicity.STRIDE), toxicity.STRIDE)
+        windows = [b" ".join(words[k:k + toxicity.WINDOW]) for k in starts]
+        assert np.isclose(score, max(net.scores(iter(windows))), atol=1e-5)
+    monkeypatch.setattr(toxicity, "PIECE_WINDOWS", 3)
+    monkeypatch.setattr(toxicity, "BATCH_WORDS", 200)
+    assert np.allclose(net.scores(iter(texts)), whole, atol=1e-5)
+    # Repeating a text adds windows but no new kind of passage.
+    period = b" ".join(texts[7].split()[:480])
+    twice, often = net.scores(iter([b" ".join([period] * n) for n in (2, 200)]))
+    assert np.isclose(twice, often, atol=1e-5)
