@@ -120,6 +120,16 @@ def _entity_events(valid: DataFrame, table: DataFrame, entity: str) -> DataFrame
     return init.unionByName(calls)
 
 
+def _effective(events: DataFrame, pair_ok: DataFrame) -> DataFrame:
+    """The events without the pair calls that failed.
+
+    Only pair calls are looked up by seq: all rows of the snapshot share one seq,
+    and a join on it would bring them together in one task.
+    """
+    succeeded = events.where(F.col("op") == "pair").join(pair_ok.where("pair_ok"), "seq", "left_semi")
+    return events.where(F.col("op") != "pair").unionByName(succeeded)
+
+
 def _entity_outcomes(events: DataFrame, pair_ok: DataFrame, bucket_width: int) -> tuple[DataFrame, DataFrame]:
     """Statuses of add/delete calls and the timeline of state changes of one entity.
 
@@ -129,8 +139,7 @@ def _entity_outcomes(events: DataFrame, pair_ok: DataFrame, bucket_width: int) -
     """
     keys = ["ent", "key"] if "ent" in events.columns else ["key"]
     attrs = [c for c in events.columns if c not in ("key", "seq", "op", "ent")]
-    ev = events.join(pair_ok, "seq", "left")
-    effective = ev.where((F.col("op") != "pair") | F.col("pair_ok"))
+    effective = _effective(events, pair_ok)
     setters = effective.select(*keys, "seq", (F.col("op") != "del").alias("present"))
     probes = effective.where(F.col("seq") > INIT_VERSION)
     looked = asof_join(probes, setters, keys, ["present"], "prior_", bucket_width=bucket_width)
