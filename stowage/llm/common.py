@@ -27,13 +27,30 @@ def fold_of(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    sc = df.sparkSession.sparkContext
-    root = checkpoint_root(df.sparkSession)
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saved(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    ``free_shuffles`` removes the shuffle files of this computation as soon as
+    the result is stored, so that they don't take disk beside those of later steps.
+    """
+    spark = df.sparkSession
+    sc, root = spark.sparkContext, checkpoint_root(spark)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
-    return df.checkpoint()
+    if not free_shuffles:
+        return df.checkpoint()
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # a new query, since a query takes the setting when it is made
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
 
 
 def spread(df: DataFrame, text: str, megabytes: int) -> int:

@@ -16,7 +16,7 @@ so the failure arc of ``h`` weighs ``prior / (c(h) + prior)``.
 The automaton grows with the corpus and is never held in one place.  Documents
 are dealt into blocks.  Each block asks for the counts of its own words and
 runs, and gets just the part of the automaton that its texts can reach.  Keys
-are 64-bit hashes.  They travel as sorted arrays cut by value range, compressed
+are hashes, of 64 bits for words and 56 for runs.  They travel as sorted arrays cut by value range, compressed
 as differences, and the answers hold only counts in the order of the keys asked.
 """
 
@@ -36,6 +36,9 @@ BLOCK_MEGABYTES = 12
 RANGE_MEGABYTES = 16
 END = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+# Runs far outnumber words, and their lowest byte would be a fifth of all that is sent.  Without it,
+# among ten thousand million runs one in seven million still shares its key with another.
+_RUN_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 
 
 def _word_keys(texts: Iterable[bytes]) -> list[np.ndarray]:
@@ -59,6 +62,8 @@ def _run_keys(words: np.ndarray, order: int) -> np.ndarray:
         mixed = (before ^ (before >> np.uint64(29))) * _MIX + words
         mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
         keys = mixed ^ (mixed >> np.uint64(31))
+    if order > 1:
+        keys = keys & _RUN_BITS
     return keys[max(order - 2, 0):]
 
 
@@ -189,7 +194,7 @@ def score_texts(docs: DataFrame, trains: str = "trains", prior: float = 300.0, o
     asked = rows.groupBy("block").applyInArrow(
         lambda t: _asked(t, n_ranges, order), "block int, `order` int, `range` int, keys binary, counts binary")
     answers = saved(asked.groupBy("order", "range").applyInArrow(
-        _answered, "block int, `order` int, `range` int, totals binary, tokens long, distinct long"))
+        _answered, "block int, `order` int, `range` int, totals binary, tokens long, distinct long"), free_shuffles=True)
     n, v = answers.where("`order` = 1").agg(F.sum("tokens"), F.sum("distinct")).first()
     return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lambda t, a: _scored(t, a, n or 0, v or 0, prior, order), SCORES)

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from stowage.llm import ngram_model
+from stowage.llm.common import FREE_SHUFFLES
 
 
 def plain_scores(rows, prior):
@@ -64,3 +65,19 @@ def test_empty_and_untrained_tables(spark):
     row = ngram_model.score_texts(docs).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.score == row.base_score
     assert ngram_model.score_texts(docs.limit(0)).count() == 0
+
+
+def test_shuffle_files_are_freed_once_the_result_is_stored(spark, monkeypatch):
+    used, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args):
+        used.append(spark.conf.get(FREE_SHUFFLES, None))
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    docs = spark.createDataFrame([(1, "made up text", True), (2, "made up", False)], "doc_id long, text string, trains boolean")
+    assert ngram_model.score_texts(docs, order=3).count() == 2
+    assert used == ["true"]
+    assert spark.conf.get(FREE_SHUFFLES, None) == before
