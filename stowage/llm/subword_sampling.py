@@ -75,13 +75,17 @@ class Lattices:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.vocab_size())
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.pieces = [b"" if model.is_control(i) or model.is_unknown(i) else model.id_to_piece(i).encode() for i in ids]
+        pieces = [b"" if model.is_control(i) or model.is_unknown(i) else model.id_to_piece(i).encode() for i in ids]
         self.byte_ids = np.zeros(256, np.int64)
         for i in ids:
             if model.is_byte(i):
                 byte = int(model.id_to_piece(i)[1:-1], 16)
-                self.byte_ids[byte], self.pieces[i] = i, bytes([byte])
-        self.pieces = [p.replace(BLANK.encode(), b" ") for p in self.pieces]
+                self.byte_ids[byte], pieces[i] = i, bytes([byte])
+        pieces = [p.replace(BLANK.encode(), b" ") for p in pieces]
+        # All pieces' bytes in a row, with each piece's length and where it begins.
+        self.spelled = np.frombuffer(b"".join(pieces), np.uint8)
+        self.piece_length = np.array([len(p) for p in pieces])
+        self.piece_start = np.cumsum(self.piece_length) - self.piece_length
         # Merges score minus their rank; unused pieces score far below all of them.
         usable = {model.id_to_piece(i): (i, max(-np.log(2 - model.get_score(i)), -12.0)) for i in plain
                   if model.get_score(i) > -1e8 or not model.id_to_piece(i).strip(BLANK)}
@@ -231,7 +235,11 @@ class Lattices:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that piece ids stand for."""
-        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+        lengths = self.piece_length[ids]
+        ends = np.cumsum(lengths)
+        at = np.repeat(self.piece_start[ids] - ends + lengths, lengths)
+        at += np.arange(len(at))
+        return self.spelled[at].tobytes().decode("utf-8", "replace").removeprefix(" ")
 
 
 def units(text: str) -> list[str]:
@@ -244,7 +252,14 @@ def _cut_gumbel(log_mass: float, most: float, u: float) -> float:
     return float(log_mass - np.logaddexp(log_mass - most, np.log(-np.log(u))))
 
 
-def search(lattices: Lattices, drawn: list[tuple[np.ndarray, np.ndarray]], key: int, seed: int):
+def search_noise(keys: np.ndarray, seed: int, samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``search`` draws from, a row for each text: numbers in (0, 1), and a hash for every path after the first."""
+    keys = keys[:, None]
+    return (_uniform(_mixed(keys, seed, 1 << 41, np.arange(8 * samples))),
+            _mixed(keys, seed, np.arange(1, samples), 1 << 42))
+
+
+def search(lattices: Lattices, drawn: list[tuple[np.ndarray, np.ndarray]], numbers: np.ndarray, hashes: np.ndarray):
     """Best-first search for as many different segmentations as there are paths ``drawn``.
 
     ``drawn`` holds independent paths through all words of one text, and where
@@ -254,8 +269,9 @@ def search(lattices: Lattices, drawn: list[tuple[np.ndarray, np.ndarray]], key:
     an edge drawn by their shares, the path goes on freely from there, and
     what is left of the part is cut into smaller ones.  Returns the edges and
     log-probability of each segmentation, and the value of the next best one.
+    ``numbers`` and ``hashes`` are the text's rows of ``search_noise``.
     """
-    noise = map(float, _uniform(_mixed(key, seed, 1 << 41, np.arange(8 * len(drawn)))))
+    noise = iter(numbers.tolist())
     value = float(-np.log(-np.log(next(noise))))
     found: list[tuple[np.ndarray, float]] = []
     logs: list[tuple[np.ndarray, np.ndarray]] = []  # of each path: log-probability before each step, words' first steps
@@ -297,7 +313,7 @@ def search(lattices: Lattices, drawn: list[tuple[np.ndarray, np.ndarray]], key:
         pick = left[min(int(np.searchsorted(share, next(noise) * share[-1])), len(left) - 1)]
         offer(path, step, step + 1, (*used, pick))
         word = int(np.searchsorted(words, step, side="right"))  # the first word after the step
-        tail, _ = lattices.walk(lattices.edge_to[[pick]], _mixed(key, seed, len(found), 1 << 42))
+        tail, _ = lattices.walk(lattices.edge_to[[pick]], hashes[len(found) - 1:len(found)])
         later, later_words = drawn[len(found)]
         edges = np.concatenate([old[:step], [pick], tail, later[later_words[word]:]])
         words = np.concatenate([words[:word], later_words[word:] + (step + 1 + len(tail) - later_words[word])])
@@ -348,6 +364,7 @@ def _sampled(own: Lattices, doc_ids: list, texts: list, samples: int, seed: int)
     flat, starts = np.concatenate(nodes), np.concatenate(([0], np.cumsum(lengths)))
     word = (np.arange(len(flat)) - np.repeat(starts[:-1], lengths)).astype(np.uint64) * _STEP
     drawn = [own.walk(flat, _scrambled(np.repeat(_mixed(keys, seed, k), lengths) + word)) for k in range(samples)]
+    numbers, hashes = search_noise(keys, seed, samples)
     rows = []
     for d, (doc_id, text) in enumerate(zip(doc_ids, texts)):
         if not text:
@@ -357,7 +374,7 @@ def _sampled(own: Lattices, doc_ids: list, texts: list, samples: int, seed: int)
         for path, begins in drawn:
             words = begins[starts[d]:starts[d + 1] + 1]
             paths.append((path[words[0]:words[-1]], words - words[0]))
-        found, threshold = search(own, paths, int(keys[d]), seed)
+        found, threshold = search(own, paths, numbers[d], hashes[d])
         for k, (edges, log_prob) in enumerate(found):
             ids = own.ids_of(edges)
             inclusion = float(np.log(-np.expm1(-np.exp(log_prob - threshold)))) if log_prob - threshold > -30 \

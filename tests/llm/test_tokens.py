@@ -50,6 +50,15 @@ def test_all_segmentations_are_found_before_the_search_ends():
         assert abs(sum(exp(r["log_prob"]) for r in rows) - 1) < 1e-9
 
 
+def test_noise_is_drawn_for_all_texts_of_a_batch_at_once(monkeypatch):
+    own, calls, mixed = subword_sampling.Lattices(PIECES), [], subword_sampling._mixed
+    monkeypatch.setattr(subword_sampling, "_mixed", lambda *parts: calls.append(parts) or mixed(*parts))
+    subword_sampling._sampled(own, [1, 2], ["on it"] * 2, 3, 5)
+    few = len(calls)
+    subword_sampling._sampled(own, list(range(40)), ["on it"] * 40, 3, 5)
+    assert len(calls) == 2 * few
+
+
 def test_packing_places_every_token_once(spark, monkeypatch):
     monkeypatch.setattr(packing, "spread", lambda *_: 3)
     rng = np.random.default_rng(0)
